@@ -1,12 +1,23 @@
 """Streaming view counts and top-N rankings per sliding window.
 
-Pipeline per micro-batch: parse lines -> keep accepted lines -> watermark on
-event time -> keep views -> count per (window, item) in append mode. Each
-(item, window) count is emitted once, when the watermark passes the window
-end, and its state is dropped. All items of a window are emitted in the same
-micro-batch, so rankings, lists and reports are computed per micro-batch
-with batch operators (``WindowGroupLimit`` top-N) and written through
-:class:`~trendwise.streaming.sinks.BatchTables`, replay-safe by batch id.
+Counting query, one landed file per micro-batch: parse lines -> keep
+accepted lines -> watermark on event time -> keep views -> count per
+(window, item) in append mode. Each (item, window) count is emitted once,
+when the watermark passes the window end, and its state is dropped.
+
+All items of a window are emitted in the same micro-batch, so a window's
+ranking can be computed from that batch alone with batch operators
+(``WindowGroupLimit`` top-N), never holding a window's item list in state.
+Two ways to publish:
+
+* ``chained`` (default): the counting query writes the counts table through
+  Spark's exactly-once Parquet file sink; a second, stateless query reads
+  the committed count files and writes rankings, lists and reports. A
+  commit of the counting query holds whole windows, so the second query can
+  take any number of files per micro-batch.
+* ``per_batch``: one ``foreachBatch`` writes the counts and the derived
+  tables from the same micro-batch output, through
+  :class:`~trendwise.streaming.sinks.BatchTables`, replay-safe by batch id.
 
 Event time: every accepted line moves the watermark, views or not; rejected
 lines do not. Spark drops a late row from a window when the window end is at
@@ -23,6 +34,7 @@ with no-data batches enabled, which emits every remaining window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +43,7 @@ from pyspark.sql import functions as F
 from trendwise.operators.ranking import ordering, top_n, top_list
 from trendwise.functions.text import leaderboard_text
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_TOP_N, DEFAULT_WINDOWS, WindowSpec, new_run_dir
+from trendwise.sources import kafka
 from trendwise.sources.lines import LINE_KEYS, accepted, parse_lines, rejected
 from trendwise.streaming.files import ensure_folder, read_landed_lines, write_end_of_input
 from trendwise.streaming.sinks import BatchTables
@@ -86,14 +99,18 @@ class HotItemsStream:
     n: int = DEFAULT_TOP_N
     delay: str = "0 seconds"
     quarantine: bool = True
+    state_partitions: int | None = None
+    publish: str = "chained"
     tables: BatchTables | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
         schemas = {"counts": COUNTS_SCHEMA, "ranking": RANKING_SCHEMA,
                    "lists": LIST_SCHEMA, "reports": REPORT_SCHEMA}
-        self.tables = BatchTables(self.spark, f"{self.folder}/tables",
-                                  {name: schemas[name] for name in self.outputs})
+        if self.publish not in ("chained", "per_batch"):
+            raise ValueError("publish is 'chained' or 'per_batch'")
+        derived = [name for name in self.outputs if self.publish == "per_batch" or name != "counts"]
+        self.tables = BatchTables(self.spark, f"{self.folder}/tables", {name: schemas[name] for name in derived})
         self.tables.create()
         ensure_folder(self.spark, self.control)
 
@@ -109,50 +126,73 @@ class HotItemsStream:
         lines = read_landed_lines(self.spark, self.landing, self.control, files_per_trigger)
         return parse_lines(lines)
 
+    def events_stream(self) -> DataFrame:
+        """Accepted events, one landed file per micro-batch."""
+        return accepted(self._parsed(1), LINE_KEYS, quarantine=self.quarantine)
+
+    def rejects_stream(self) -> DataFrame:
+        return rejected(self._parsed(None), LINE_KEYS)
+
     def counts_stream(self) -> DataFrame:
-        events = accepted(self._parsed(1), LINE_KEYS, quarantine=self.quarantine)
-        return windowed_view_counts(events, self.behavior, self.spec, self.delay)
+        return windowed_view_counts(self.events_stream(), self.behavior, self.spec, self.delay)
+
+    def _derived(self, counts: DataFrame) -> dict[str, DataFrame]:
+        out: dict[str, DataFrame] = {}
+        if "counts" in self.tables.schemas:
+            out["counts"] = counts
+        ranked = rank_batch(counts, self.n)
+        if "ranking" in self.tables.schemas:
+            out["ranking"] = ranked
+        if {"lists", "reports"} & set(self.tables.schemas):
+            lists = top_list(ranked)
+            if "lists" in self.tables.schemas:
+                out["lists"] = lists
+            if "reports" in self.tables.schemas:
+                out["reports"] = lists.select(
+                    "window_end", leaderboard_text("window_end", "top").alias("report"))
+        return out
 
     def _write_batch(self, counts: DataFrame, batch_id: int) -> None:
         if self.tables.committed(batch_id):
+            # Consume the replayed batch so the state store can commit.
+            counts.write.format("noop").mode("overwrite").save()
             return
         counts = counts.persist()
         try:
-            # Materialise every partition once: the state store commits only
-            # when the whole micro-batch output has been consumed.
-            if counts.count() == 0:
+            # An empty check reads every partition when there are no rows; when
+            # there are, the writes below read them all.
+            if counts.isEmpty():
                 return
-            out: dict[str, DataFrame] = {}
-            if "counts" in self.outputs:
-                out["counts"] = counts
-            ranked = rank_batch(counts, self.n)
-            if "ranking" in self.outputs:
-                out["ranking"] = ranked
-            if {"lists", "reports"} & set(self.outputs):
-                lists = top_list(ranked)
-                if "lists" in self.outputs:
-                    out["lists"] = lists
-                if "reports" in self.outputs:
-                    out["reports"] = lists.select(
-                        "window_end", leaderboard_text("window_end", "top").alias("report"))
-            self.tables.write(batch_id, out)
+            self.tables.write(batch_id, self._derived(counts))
         finally:
             counts.unpersist()
 
+    @property
+    def counts_path(self) -> str:
+        return f"{self.folder}/counts"
+
     def _run(self, no_data_batches: bool) -> None:
         conf = self.spark.conf
-        previous = conf.get(NO_DATA_BATCHES)
-        conf.set(NO_DATA_BATCHES, "true" if no_data_batches else "false")
+        settings = {NO_DATA_BATCHES: "true" if no_data_batches else "false"}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        previous = {key: conf.get(key) for key in settings}
+        for key, value in settings.items():
+            conf.set(key, value)
         try:
-            counting = (self.counts_stream().writeStream.outputMode("append")
-                        .option("checkpointLocation", f"{self.folder}/checkpoints/counts")
-                        .foreachBatch(self._write_batch)
-                        .trigger(availableNow=True).start())
+            writer = (self.counts_stream().writeStream.outputMode("append")
+                      .option("checkpointLocation", f"{self.folder}/checkpoints/counts")
+                      .trigger(availableNow=True))
+            if self.publish == "per_batch":
+                counting = writer.foreachBatch(self._write_batch).start()
+            else:
+                counting = writer.format("parquet").option("path", self.counts_path).start()
         finally:
-            conf.set(NO_DATA_BATCHES, previous)
+            for key, value in previous.items():
+                conf.set(key, value)
         queries = [counting]
         if self.quarantine:
-            rejects = (rejected(self._parsed(None), LINE_KEYS).writeStream.format("parquet")
+            rejects = (self.rejects_stream().writeStream.format("parquet")
                        .option("checkpointLocation", f"{self.folder}/checkpoints/rejects")
                        .option("path", self.rejects_path)
                        .trigger(availableNow=True).start())
@@ -161,6 +201,18 @@ class HotItemsStream:
             query.awaitTermination()
             if query.exception():
                 raise query.exception()
+        if self.publish == "chained" and self.tables.schemas:
+            self._publish_counts()
+
+    def _publish_counts(self) -> None:
+        """Rank the newly committed count files into the derived tables."""
+        counts = self.spark.readStream.schema(COUNTS_SCHEMA).parquet(self.counts_path)
+        query = (counts.writeStream.foreachBatch(self._write_batch)
+                 .option("checkpointLocation", f"{self.folder}/checkpoints/publish")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
 
     def run_available(self) -> None:
         """Process every file landed so far, one per micro-batch, then stop."""
@@ -173,10 +225,51 @@ class HotItemsStream:
 
     def table(self, name: str) -> DataFrame:
         """Rows written so far to output ``name``."""
+        if name == "counts" and self.publish == "chained":
+            return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
         return self.tables.read(name)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(REJECTS_SCHEMA).parquet(self.rejects_path)
+        return self.spark.read.schema(self.rejects_schema).parquet(self.rejects_path)
+
+    rejects_schema = REJECTS_SCHEMA
+
+
+@dataclass
+class TopicHotItemsStream(HotItemsStream):
+    """The hot-items job fed by topic records instead of landed files.
+
+    ``records`` returns a streaming DataFrame in Kafka's shape (see
+    :func:`trendwise.sources.kafka.read_topic_stream`). Records of several
+    partitions interleave out of event-time order, so ``delay`` should cover
+    the spread between partitions. A live topic has no end, so windows are
+    emitted as the watermark passes them.
+    """
+
+    records: Callable[[], DataFrame] | None = None
+    max_ahead_of_broker: str | None = "1 day"
+
+    def events_stream(self) -> DataFrame:
+        """Accepted events; events stamped far ahead of their broker time are not counted.
+
+        A record whose time was written in milliseconds parses as a date tens
+        of thousands of years ahead and would move the watermark past every
+        real window; ``max_ahead_of_broker`` (None to disable) bounds how far
+        an event may be ahead of its broker append time.
+        """
+        events = kafka.accepted_records(self.records(), quarantine=self.quarantine)
+        if self.max_ahead_of_broker:
+            limit = F.col("broker_time") + F.expr(f"INTERVAL {self.max_ahead_of_broker}")
+            events = events.where(F.col("event_time") <= limit)
+        return events
+
+    def rejects_stream(self) -> DataFrame:
+        return kafka.rejected_records(self.records())
+
+    rejects_schema = "partition int, offset bigint, value string, reason string, broker_time timestamp"
+
+    def close_input(self) -> None:
+        raise NotImplementedError("a topic stream has no end of input")
 
 
 def run_to_end(spark: SparkSession, landing: str, outputs: tuple[str, ...], folder: str | None = None,

@@ -11,6 +11,7 @@ again also gives no rows.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,17 @@ class BatchTables:
         if self.committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
-        for name, rows in tables.items():
+
+        def write_table(item: tuple[str, DataFrame]) -> None:
+            name, rows = item
             (rows.select(F.lit(batch_id).cast("bigint").alias("_batch_id"),
                          F.lit(attempt).alias("_attempt"), "*")
              .write.mode("append").parquet(self._data(name)))
+
+        # The tables are independent Spark jobs; submitting them together lets
+        # them share the cluster instead of queueing one after another.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(write_table, tables.items()))
         (self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self._commits))
