@@ -78,3 +78,12 @@ def test_whole_table_matches_reference_parser(spark, scale):
         else:
             assert got_bad[key] == reason, r.value
     assert len(got_ok) + len(got_bad) == lines.count()
+
+
+def test_plain_text_files(spark, scratch):
+    from trendwise.sources.lines import read_text_lines
+    with open(f"{scratch}/a.csv", "w") as handle:
+        handle.write("1,2,3,pv,5\n\nheader\n1,2,3,cart,7")
+    lines = read_text_lines(spark, f"{scratch}/a.csv").orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in lines] == [(1, "1,2,3,pv,5"), (2, ""), (3, "header"), (4, "1,2,3,cart,7")]
+    assert lines[0].file_name.endswith("a.csv") and lines[0].file_mtime is not None

@@ -119,3 +119,23 @@ def test_non_views_move_event_time(spark, scratch):
     job = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/job", ("ranking",), state_partitions=2)
     job.run_available()
     assert job.table("counts").count() == 12
+
+
+def test_plain_text_files_and_changelog_output(spark, scratch):
+    import os
+    landing = f"{scratch}/text"
+    os.makedirs(landing)
+    for seq, values in enumerate(MIXED_FILES):
+        path = f"{landing}/{seq:04d}.csv"
+        with open(path, "w") as handle:
+            handle.write("".join(v + "\n" for v in values))
+        os.utime(path, (1_700_000_000 + seq, 1_700_000_000 + seq))
+    job = HotItemsStream(spark, landing, f"{scratch}/job", ("counts", "ranking", "changelog"),
+                         state_partitions=2, landing_format="text")
+    job.run_available()
+    job.close_input()
+    model = lateness.stream_counts(_all_lines(spark))
+    assert sorted(job.table("counts").collect()) == sorted(model.collect())
+    changelog = job.table("changelog")
+    assert changelog.where(~F.col("is_add")).count() == 0
+    assert sorted(changelog.drop("is_add").collect()) == sorted(job.table("ranking").collect())

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def epoch_to_time(epoch_s: Column | str) -> Column:
-    """Epoch seconds as a timestamp (an instant; no time zone is applied)."""
-    return F.timestamp_seconds(F.col(epoch_s) if isinstance(epoch_s, str) else epoch_s)
+    """Epoch seconds as a timestamp (an instant; no time zone is applied).
+
+    Seconds too large for a timestamp give null instead of failing the job.
+    """
+    epoch_s = F.col(epoch_s) if isinstance(epoch_s, str) else epoch_s
+    return F.timestamp_micros(F.try_multiply(epoch_s, F.lit(1_000_000)))
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendwise.functions.time import epoch_to_time
 from trendwise.settings import DEFAULT_BEHAVIOR
 
 EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "epoch_s"]
@@ -28,7 +29,7 @@ def line_quality(parsed: DataFrame, behavior: str = DEFAULT_BEHAVIOR) -> DataFra
     ``parsed`` comes from :func:`trendwise.sources.lines.parse_lines`.
     """
     ok = F.col("_event.reason").isNull()
-    event_time = F.when(ok, F.timestamp_seconds("_event.epoch_s"))
+    event_time = F.when(ok, epoch_to_time("_event.epoch_s"))
     return parsed.groupBy("file_name").agg(
         F.max("file_mtime").alias("file_mtime"),
         F.count(F.lit(1)).alias("lines"),
@@ -51,4 +52,4 @@ def partition_progress(parsed_records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if(ok).alias("accepted"),
         F.max("broker_time").alias("max_broker_time"),
-        F.max(F.when(ok, F.timestamp_seconds("_event.epoch_s"))).alias("max_event_time"))
+        F.max(F.when(ok, epoch_to_time("_event.epoch_s"))).alias("max_event_time"))

@@ -68,9 +68,15 @@ def panes_to_windows(panes: DataFrame, keys: list[str], measures: list[str],
                      spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Sum pane counts into every sliding window that covers the pane.
 
-    Returns ``keys, window_end, measures``; rows whose measures are all zero
-    are dropped.
+    Pane rows are hash-partitioned by the keys alone, so the windows of a key
+    are summed where its panes are, without a shuffle of the expanded rows
+    (about ``size / slide`` times more). A key holds at most one row per
+    pane, so even the hottest item adds only (time span / slide) rows to its
+    task. Returns ``keys, window_end, measures``; rows whose measures are
+    all zero are dropped.
     """
+    if keys:
+        panes = panes.repartition(*keys)
     expanded = panes.select(
         *keys, *measures,
         F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end"))

@@ -85,3 +85,25 @@ def run_line_ingest(spark: SparkSession, input_path: str, events_path: str,
     result.events.write.mode("errorifexists").parquet(events_path)
     if quarantine:
         result.rejects.write.mode("errorifexists").parquet(rejects_path)
+
+
+def text_files_as_lines(files: DataFrame) -> DataFrame:
+    """Raw lines, numbered from 1, of files read with ``wholetext`` (one row per file).
+
+    ``files`` has ``value`` (the whole text) and Spark's ``_metadata`` column.
+    A line end is ``\\n``; the empty piece after a final line end is not a line.
+    Each file is split by the task that read it, so no shuffle is needed.
+    """
+    split = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("_pos", "value"),
+        F.length("value").alias("_chars"))
+    return split.where(F.col("_chars") > 0).select(
+        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "file_mtime", "value")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of plain-text log files (``file_name, line_no, file_mtime, value``)."""
+    files = spark.read.text(path, wholetext=True).select("value", "_metadata")
+    return text_files_as_lines(files)

@@ -40,6 +40,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendwise.operators.changelog import ranking_changelog
 from trendwise.operators.ranking import ordering, top_n, top_list
 from trendwise.functions.text import leaderboard_text
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_TOP_N, DEFAULT_WINDOWS, WindowSpec, new_run_dir
@@ -53,6 +54,7 @@ RANKING_SCHEMA = "item_id bigint, window_end timestamp, cnt bigint, row_num int"
 LIST_SCHEMA = "window_end timestamp, top array<struct<item_id:bigint,cnt:bigint>>"
 REPORT_SCHEMA = "window_end timestamp, report string"
 REJECTS_SCHEMA = "file_name string, line_no bigint, value string, reason string"
+CHANGELOG_SCHEMA = "is_add boolean, item_id bigint, window_end timestamp, cnt bigint, row_num int"
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -101,12 +103,14 @@ class HotItemsStream:
     quarantine: bool = True
     state_partitions: int | None = None
     publish: str = "chained"
+    landing_format: str = "parquet"
+    console: bool = False
     tables: BatchTables | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
         schemas = {"counts": COUNTS_SCHEMA, "ranking": RANKING_SCHEMA,
-                   "lists": LIST_SCHEMA, "reports": REPORT_SCHEMA}
+                   "lists": LIST_SCHEMA, "reports": REPORT_SCHEMA, "changelog": CHANGELOG_SCHEMA}
         if self.publish not in ("chained", "per_batch"):
             raise ValueError("publish is 'chained' or 'per_batch'")
         derived = [name for name in self.outputs if self.publish == "per_batch" or name != "counts"]
@@ -123,7 +127,8 @@ class HotItemsStream:
         return f"{self.folder}/rejects"
 
     def _parsed(self, files_per_trigger: int | None) -> DataFrame:
-        lines = read_landed_lines(self.spark, self.landing, self.control, files_per_trigger)
+        lines = read_landed_lines(self.spark, self.landing, self.control, files_per_trigger,
+                                  landing_format=self.landing_format)
         return parse_lines(lines)
 
     def events_stream(self) -> DataFrame:
@@ -143,6 +148,9 @@ class HotItemsStream:
         ranked = rank_batch(counts, self.n)
         if "ranking" in self.tables.schemas:
             out["ranking"] = ranked
+        if "changelog" in self.tables.schemas:
+            # Windows close once, so every message adds a final ranked row.
+            out["changelog"] = ranking_changelog(ranked.limit(0), ranked)
         if {"lists", "reports"} & set(self.tables.schemas):
             lists = top_list(ranked)
             if "lists" in self.tables.schemas:
@@ -163,7 +171,11 @@ class HotItemsStream:
             # there are, the writes below read them all.
             if counts.isEmpty():
                 return
-            self.tables.write(batch_id, self._derived(counts))
+            derived = self._derived(counts)
+            self.tables.write(batch_id, derived)
+            if self.console:
+                for name, rows in derived.items():
+                    rows.withColumn("output", F.lit(name)).show(20, truncate=False)
         finally:
             counts.unpersist()
 
