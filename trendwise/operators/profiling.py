@@ -53,3 +53,25 @@ def partition_progress(parsed_records: DataFrame) -> DataFrame:
         F.count_if(ok).alias("accepted"),
         F.max("broker_time").alias("max_broker_time"),
         F.max(F.when(ok, epoch_to_time("_event.epoch_s"))).alias("max_event_time"))
+
+
+def category_conflicts(events: DataFrame) -> DataFrame:
+    """Items written with more than one category, and their usual one.
+
+    ``usual_category`` has the most rows of the item (ties: smallest id);
+    ``conflicting_rows`` counts the item's rows with another non-null
+    category. Per-category rankings count such rows under the category
+    written on each row, so these items can appear in two categories.
+    """
+    from pyspark.sql import Window
+
+    per_pair = (events.where(F.col("item_id").isNotNull() & F.col("category_id").isNotNull())
+                .groupBy("item_id", "category_id").agg(F.count(F.lit(1)).alias("_rows")))
+    usual = Window.partitionBy("item_id").orderBy(F.col("_rows").desc(), F.col("category_id").asc())
+    ranked = per_pair.withColumn("_rank", F.row_number().over(usual))
+    return (ranked.groupBy("item_id").agg(
+                F.max(F.when(F.col("_rank") == 1, F.col("category_id"))).alias("usual_category"),
+                F.count(F.lit(1)).alias("categories"),
+                F.sum("_rows").alias("rows"),
+                F.sum(F.when(F.col("_rank") > 1, F.col("_rows")).otherwise(0)).alias("conflicting_rows"))
+            .where(F.col("categories") > 1))

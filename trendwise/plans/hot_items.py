@@ -206,3 +206,9 @@ def approx_hot_items(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N,
     """Approximate top items per window from mergeable bounded summaries."""
     from trendwise.operators.sketches import approx_top_items
     return approx_top_items(windows.views(behavior_log(spark, folder)), n, eps, spec)
+
+
+def item_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose rows disagree on the category, with the usual category."""
+    from trendwise.operators.profiling import category_conflicts
+    return category_conflicts(behavior_log(spark, folder))

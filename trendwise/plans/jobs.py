@@ -64,6 +64,12 @@ def _ingest(spark: SparkSession, input_path: str, quarantine: bool, run: str) ->
     return parsed
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and continue from the written table (no recomputation)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _console(df: DataFrame, label: str) -> None:
     df.withColumn("label", F.lit(label)).show(20, truncate=False)
 
@@ -103,9 +109,8 @@ def counts_with_sql_ranking_job(spark: SparkSession, input_path: str, output: st
     window_counts(events, behavior, spec).write.mode("errorifexists").parquet(f"{run}/counts")
     counts = spark.read.parquet(f"{run}/counts")
     counts.createOrReplaceTempView(counts_view)
-    ranking = spark.sql(RANK_COUNTS_SQL.format(counts_view=counts_view, n=int(n)))
-    empty = ranking.limit(0)
-    ranking_changelog(empty, ranking).write.mode("errorifexists").parquet(f"{run}/ranking_changelog")
+    ranking = _written(spark.sql(RANK_COUNTS_SQL.format(counts_view=counts_view, n=int(n))), f"{run}/ranking")
+    ranking_changelog(ranking.limit(0), ranking).write.mode("errorifexists").parquet(f"{run}/ranking_changelog")
     if console:
         _console(counts, "agg")
         _console(ranking, "result")
@@ -123,9 +128,9 @@ def sql_hot_items_job(spark: SparkSession, input_path: str, output: str | None =
     run = output or new_run_dir(spark, "sql_hot_items")
     events = _ingest(spark, input_path, quarantine, run).events
     events.select("item_id", "behavior", "event_time").createOrReplaceTempView(events_view)
-    ranking = spark.sql(HOT_ITEMS_SQL.format(
+    ranking = _written(spark.sql(HOT_ITEMS_SQL.format(
         events_view=events_view, behavior=behavior.replace("'", "\\'"),
-        size=spec.size, slide=spec.slide, n=int(n)))
+        size=spec.size, slide=spec.slide, n=int(n))), f"{run}/ranking")
     ranking_changelog(ranking.limit(0), ranking).write.mode("errorifexists").parquet(f"{run}/changelog")
     return JobOutput(run, ranking)
 
