@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--outputs", default="counts,ranking,reports")
     stream.add_argument("--delay", default="0 seconds", help="watermark delay")
     stream.add_argument("--close", action="store_true", help="input is complete: emit all open windows")
+    stream.add_argument("--landing-format", default="parquet", choices=["parquet", "text"])
     _window_args(stream)
     args = parser.parse_args(argv)
 
@@ -49,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "stream":
         from trendwise.streaming.hot_items import HotItemsStream
         job = HotItemsStream(spark, args.landing, args.output, tuple(args.outputs.split(",")),
-                             behavior=args.behavior, spec=spec, n=args.top, delay=args.delay)
+                             behavior=args.behavior, spec=spec, n=args.top, delay=args.delay,
+                             landing_format=args.landing_format)
         job.run_available()
         if args.close:
             job.close_input()

@@ -68,18 +68,17 @@ def cutoff_ties(counts: DataFrame, n: int = 5, group: str = "window_end",
     """Groups whose n-th and (n+1)-th ranked rows tie on ``value``.
 
     Returns ``group, cnt, tied_items`` (rows of the group with that value) and
-    ``ranked_in`` (how many of them rank within n).
+    ``ranked_in`` (how many of them rank within n). Built from a histogram of
+    values per group (one row per distinct value, far fewer than rows): the
+    rows ahead of a value bucket are a running sum, and ranks n and n+1 tie
+    exactly when one bucket spans both.
     """
-    head = top_n(counts, [group], ordering(value, key), n + 1)
-    edges = head.groupBy(group).agg(
-        F.max(F.when(F.col("row_num") == n, F.col(value))).alias("_nth"),
-        F.max(F.when(F.col("row_num") == n + 1, F.col(value))).alias("_next"))
-    ties = edges.where(F.col("_nth") == F.col("_next")).select(group, F.col("_nth").alias(value))
-    ranked_in = (head.where(F.col("row_num") <= n).join(ties, [group, value])
-                 .groupBy(group).agg(F.count(F.lit(1)).alias("ranked_in")))
-    tied = counts.join(ties, [group, value]).groupBy(group, value).agg(
-        F.count(F.lit(1)).alias("tied_items"))
-    return tied.join(ranked_in, [group]).select(group, value, "tied_items", "ranked_in")
+    histogram = counts.groupBy(group, value).agg(F.count(F.lit(1)).alias("tied_items"))
+    ahead = Window.partitionBy(group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = histogram.withColumn("_ahead", F.coalesce(F.sum("tied_items").over(ahead), F.lit(0)))
+    spans = (F.col("_ahead") < n) & (F.col("_ahead") + F.col("tied_items") > n)
+    return buckets.where(spans).select(
+        group, value, "tied_items", (F.lit(n) - F.col("_ahead")).cast("long").alias("ranked_in"))
 
 
 def rank_history(ranked: DataFrame, key: str = "item_id") -> DataFrame:

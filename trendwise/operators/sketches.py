@@ -6,22 +6,22 @@ sketches of its panes. Only one sketch per pane is shuffled, however many
 views or items there are.
 
 Heavy hitters per window: Misra-Gries summaries with ``k`` counters, which are
-mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012). Every task
-summarises its own rows per window and keeps at most ``k`` counters per
-window; the summaries are merged by adding counters and subtracting the
-(k+1)-th largest. Each estimate undercounts by at most V / (k + 1) for a
-window of V views, so with ``k >= 1 / eps`` the estimates are within eps * V
-and the top N by estimate differs from the exact top N only among items
-within 2 * eps * V of the N-th count. Windows with at most k items are exact.
+mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012). Each pane's
+exact counts are reduced to a summary of at most ``k`` counters by
+subtracting the (k+1)-th largest count; a window's summary is the sum of the
+summaries of its panes, reduced the same way. Each estimate undercounts by at
+most V / (k + 1) for a window of V views, so with ``k >= 1 / eps`` estimates
+are within eps * V and the top N by estimate differs from the exact top N
+only among items within 2 * eps * V of the N-th count. Windows with at most
+k items are exact. Every reduction is a ``WindowGroupLimit`` of k + 1 rows,
+so at most k + 1 rows per pane and task cross the network, and no step holds
+more than k counters of a pane or window.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,35 +52,20 @@ def counters_for(eps: float) -> int:
     return int(math.ceil(1.0 / eps))
 
 
-def _summarise_partition(slide_s: int, panes: int, k: int):
-    """mapInPandas function: one Misra-Gries summary per window of this task's rows."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pane_parts = []
-        for batch in batches:
-            if len(batch):
-                pane = np.floor_divide(batch["epoch_s"].to_numpy(), slide_s)
-                frame = pd.DataFrame({"pane": pane, "item_id": batch["item_id"].to_numpy()})
-                pane_parts.append(frame.value_counts(["pane", "item_id"]).rename("cnt").reset_index())
-        if not pane_parts:
-            return
-        pane_counts = pd.concat(pane_parts).groupby(["pane", "item_id"], sort=False)["cnt"].sum().reset_index()
-        ends = np.repeat(pane_counts["pane"].to_numpy(), panes) + np.tile(np.arange(1, panes + 1), len(pane_counts))
-        expanded = pd.DataFrame({
-            "window_end_idx": ends,
-            "item_id": np.repeat(pane_counts["item_id"].to_numpy(), panes),
-            "cnt": np.repeat(pane_counts["cnt"].to_numpy(), panes),
-        })
-        counts = expanded.groupby(["window_end_idx", "item_id"], sort=False)["cnt"].sum().reset_index()
-        counts = counts.sort_values(["window_end_idx", "cnt"], ascending=[True, False], kind="stable")
-        position = counts.groupby("window_end_idx").cumcount()
-        # The (k+1)-th largest count of each window is subtracted from all its counters.
-        threshold = counts["cnt"].where(position == k, 0).groupby(counts["window_end_idx"]).transform("max")
-        counts = counts.assign(est=counts["cnt"] - threshold)
-        kept = counts[(position < k) & (counts["est"] > 0)]
-        yield kept[["window_end_idx", "item_id", "est"]].astype("int64")
-
-    return summarise
+def _head_and_cut(counts: DataFrame, group: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """The k + 1 largest counts per group, and each group's (k+1)-th count (0 if none)."""
+    head = top_n(counts, [group], ordering("cnt", "item_id"), k + 1)
+    cut = head.groupBy(group).agg(
+        F.coalesce(F.max(F.when(F.col("row_num") == k + 1, F.col("cnt"))), F.lit(0)).alias("_cut"))
+    return head, cut
+
+
+def misra_gries(counts: DataFrame, group: str, k: int) -> DataFrame:
+    """Reduce ``item_id, cnt`` per ``group`` to a Misra-Gries summary of at most k counters."""
+    head, cut = _head_and_cut(counts, group, k)
+    reduced = head.where(F.col("row_num") <= k).join(cut, [group])
+    return (reduced.select(group, "item_id", (F.col("cnt") - F.col("_cut")).alias("cnt"))
+            .where(F.col("cnt") > 0))
 
 
 def approx_top_items(view_rows: DataFrame, n: int = 5, eps: float = 0.001,
@@ -90,14 +75,14 @@ def approx_top_items(view_rows: DataFrame, n: int = 5, eps: float = 0.001,
     ``view_rows`` holds one row per view with ``item_id`` and ``epoch_s``.
     """
     k = max(counters_for(eps), n)
-    partial = view_rows.select("item_id", "epoch_s").mapInPandas(
-        _summarise_partition(spec.slide_s, spec.panes, k),
-        "window_end_idx long, item_id long, est long")
-    merged = partial.groupBy("window_end_idx", "item_id").agg(F.sum("est").alias("cnt"))
-    head = top_n(merged, ["window_end_idx"], ordering("cnt", "item_id"), k + 1)
-    cut = head.groupBy("window_end_idx").agg(
-        F.coalesce(F.max(F.when(F.col("row_num") == k + 1, F.col("cnt"))), F.lit(0)).alias("_cut"))
-    best = head.where(F.col("row_num") <= n).join(cut, ["window_end_idx"])
-    return (best.select(epoch_to_time(F.col("window_end_idx") * spec.slide_s).alias("window_end"),
+    panes = view_rows.groupBy("item_id", pane_index(spec=spec).alias("_pane")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    pane_summaries = misra_gries(panes, "_pane", k)
+    ends = pane_summaries.select(
+        "item_id", "cnt", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end"))
+    merged = ends.groupBy("_end", "item_id").agg(F.sum("cnt").alias("cnt"))
+    head, cut = _head_and_cut(merged, "_end", k)
+    best = head.where(F.col("row_num") <= n).join(cut, ["_end"])
+    return (best.select(epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"),
                         "row_num", "item_id", (F.col("cnt") - F.col("_cut")).alias("est_cnt"))
             .where(F.col("est_cnt") > 0))
