@@ -39,7 +39,8 @@ def test_late_view_dropped_from_some_windows(spark, scratch):
 
 def test_late_view_still_admitted(spark, scratch):
     land_files(f"{scratch}/landing", _views([(1, 0), (2, 900), (3, 10), (9, 20000)]))
-    job = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), state_partitions=2)
+    job = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), state_partitions=2,
+                         state_store="rocksdb")
     job.run_available()
     job.close_input()
     assert job.table("counts").where("item_id = 3").count() == 12

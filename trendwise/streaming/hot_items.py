@@ -57,6 +57,8 @@ REJECTS_SCHEMA = "file_name string, line_no bigint, value string, reason string"
 CHANGELOG_SCHEMA = "is_add boolean, item_id bigint, window_end timestamp, cnt bigint, row_num int"
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def view_after_watermark(behavior: str) -> Column:
@@ -105,6 +107,7 @@ class HotItemsStream:
     publish: str = "chained"
     landing_format: str = "parquet"
     console: bool = False
+    state_store: str | None = None
     tables: BatchTables | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
@@ -188,7 +191,11 @@ class HotItemsStream:
         settings = {NO_DATA_BATCHES: "true" if no_data_batches else "false"}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        previous = {key: conf.get(key) for key in settings}
+        if self.state_store == "rocksdb":
+            # Window state off the JVM heap, spilled to local disk and
+            # checkpointed incrementally: the choice for many open windows.
+            settings[STATE_STORE_PROVIDER] = ROCKSDB_PROVIDER
+        previous = {key: conf.get(key, None) for key in settings}
         for key, value in settings.items():
             conf.set(key, value)
         try:
@@ -201,7 +208,10 @@ class HotItemsStream:
                 counting = writer.format("parquet").option("path", self.counts_path).start()
         finally:
             for key, value in previous.items():
-                conf.set(key, value)
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
         queries = [counting]
         if self.quarantine:
             rejects = (self.rejects_stream().writeStream.format("parquet")
