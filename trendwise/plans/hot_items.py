@@ -212,3 +212,10 @@ def item_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose rows disagree on the category, with the usual category."""
     from trendwise.operators.profiling import category_conflicts
     return category_conflicts(behavior_log(spark, folder))
+
+
+def rising_items(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N,
+                 spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """Per window, the items whose views grew most against the previous non-overlapping window."""
+    counts = windows.window_counts(behavior_log(spark, folder), spec=spec)
+    return ranking.rising(counts, spec.size_s, n)
