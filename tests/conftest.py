@@ -94,7 +94,7 @@ def land_files(landing: str, files: list[list[str]], start: int = 0) -> None:
 
 
 def parse_line_python(value: str | None):
-    """Brute-force reference parser: (fields tuple or None, reason or None)."""
+    """Brute-force parser used as the expected result: (fields or None, reason or None)."""
     text = "" if value is None else value
     parts = text.split(",")
     while parts and parts[-1] == "":

@@ -79,7 +79,7 @@ def test_report_job_writes_reports(spark, scratch):
     lines_frame(spark, GOLDEN_LINES + ["not,a,line"]).write.parquet(f"{scratch}/lines")
     out = hot_items_report_job(spark, f"{scratch}/lines", f"{scratch}/job", quarantine=True)
     assert out.result.count() == 24
-    assert spark.read.parquet(f"{scratch}/job/rejects").count() == 1
+    assert spark.read.parquet(f"{scratch}/job/ingest/table=rejects").count() == 1
 
 
 def test_parameters(spark):

@@ -7,6 +7,7 @@ from tests.conftest import data_folder, lines_frame, parse_line_python
 from trendwise.sources.lines import ingest_lines, run_line_ingest
 from trendwise.sources.tables import behavior_lines
 
+# Made-up lines for the test, with the outcome the parsing rules give each.
 CASES = [
     # line, accepted, is a view, reason
     ("1,101,1,pv,1704067200,x", True, True, None),
@@ -53,18 +54,19 @@ def test_signs_and_leading_zeros(spark):
 def test_fail_fast_mode_raises_on_rejected_line(spark, scratch):
     lines_frame(spark, ["1,2,3,pv,5", "bad line"]).write.parquet(f"{scratch}/lines")
     with pytest.raises(Exception, match="rejected event line"):
-        run_line_ingest(spark, f"{scratch}/lines", f"{scratch}/events")
+        run_line_ingest(spark, f"{scratch}/lines", f"{scratch}/out")
 
 
 def test_quarantine_mode_writes_both_tables(spark, scratch):
     lines_frame(spark, ["1,2,3,pv,5", "bad line"]).write.parquet(f"{scratch}/lines")
-    run_line_ingest(spark, f"{scratch}/lines", f"{scratch}/events", f"{scratch}/rejects", quarantine=True)
-    assert spark.read.parquet(f"{scratch}/events").count() == 1
-    assert spark.read.parquet(f"{scratch}/rejects").first()["reason"] == "user_id"
+    result = run_line_ingest(spark, f"{scratch}/lines", f"{scratch}/out", quarantine=True)
+    assert result.events.count() == 1
+    assert result.rejects.first()["reason"] == "user_id"
+    assert spark.read.parquet(f"{scratch}/out/table=rejects").count() == 1
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_whole_table_matches_reference_parser(spark, scale):
+def test_whole_table_matches_brute_force_parser(spark, scale):
     lines = behavior_lines(spark, data_folder(scale))
     result = ingest_lines(lines)
     got_ok = {(r.file_name, r.line_no): (r.user_id, r.item_id, r.category_id, r.behavior, r.epoch_s)

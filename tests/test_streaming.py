@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import GOLDEN_LINES, T0, land_files, lines_frame
 from trendwise.streaming import lateness
-from trendwise.streaming.hot_items import HotItemsStream
+from trendwise.streaming.hot_items import WindowRankingStream
 from trendwise.streaming.ingest import file_ingest
 
 
@@ -15,7 +15,7 @@ def _views(pairs):
 
 def test_golden_one_line_per_file(spark, scratch):
     land_files(f"{scratch}/landing", [[line] for line in GOLDEN_LINES])
-    job = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts", "ranking", "reports"),
+    job = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts", "ranking", "reports"),
                          state_partitions=2)
     job.run_available()
     # Without an end of input only the windows the last event closed are out.
@@ -30,7 +30,7 @@ def test_golden_one_line_per_file(spark, scratch):
 
 def test_late_view_dropped_from_some_windows(spark, scratch):
     land_files(f"{scratch}/landing", _views([(1, 0), (2, 900), (2, 901), (3, 10), (9, 20000)]))
-    job = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), state_partitions=2)
+    job = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), state_partitions=2)
     job.run_available()
     job.close_input()
     ends = sorted(int(r.window_end.timestamp()) - T0 for r in job.table("counts").where("item_id = 3").collect())
@@ -39,7 +39,7 @@ def test_late_view_dropped_from_some_windows(spark, scratch):
 
 def test_late_view_still_admitted(spark, scratch):
     land_files(f"{scratch}/landing", _views([(1, 0), (2, 900), (3, 10), (9, 20000)]))
-    job = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), state_partitions=2,
+    job = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), state_partitions=2,
                          state_store="rocksdb")
     job.run_available()
     job.close_input()
@@ -67,11 +67,11 @@ def _all_lines(spark):
 
 def test_stream_equals_lateness_model_and_survives_restarts(spark, scratch):
     land_files(f"{scratch}/a", MIXED_FILES)
-    straight = HotItemsStream(spark, f"{scratch}/a", f"{scratch}/ja", ("counts", "ranking"), state_partitions=2)
+    straight = WindowRankingStream(spark, f"{scratch}/a", f"{scratch}/ja", ("counts", "ranking"), state_partitions=2)
     straight.run_available()
     straight.close_input()
 
-    restarted = HotItemsStream(spark, f"{scratch}/b", f"{scratch}/jb", ("counts", "ranking"), state_partitions=2)
+    restarted = WindowRankingStream(spark, f"{scratch}/b", f"{scratch}/jb", ("counts", "ranking"), state_partitions=2)
     for start, stop in ((0, 2), (2, 3), (3, 5), (5, len(MIXED_FILES))):
         land_files(f"{scratch}/b", MIXED_FILES[start:stop], start=start)
         restarted.run_available()
@@ -102,11 +102,11 @@ def test_file_ingest_exactly_once_across_restarts(spark, scratch):
 
 def test_per_batch_publishing_matches_chained(spark, scratch):
     land_files(f"{scratch}/landing", MIXED_FILES)
-    chained = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/c", ("counts", "ranking", "reports"),
+    chained = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/c", ("counts", "ranking", "reports"),
                              state_partitions=2)
     chained.run_available()
     chained.close_input()
-    per_batch = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/p", ("counts", "ranking", "reports"),
+    per_batch = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/p", ("counts", "ranking", "reports"),
                                state_partitions=2, publish="per_batch")
     per_batch.run_available()
     per_batch.close_input()
@@ -117,7 +117,7 @@ def test_per_batch_publishing_matches_chained(spark, scratch):
 def test_non_views_move_event_time(spark, scratch):
     # A view, then two carts an hour later: the first cart must close the view's windows.
     land_files(f"{scratch}/landing", [[f"1,5,1,pv,{T0}"], [f"1,6,1,cart,{T0 + 4000}"], [f"1,6,1,cart,{T0 + 4001}"]])
-    job = HotItemsStream(spark, f"{scratch}/landing", f"{scratch}/job", ("ranking",), state_partitions=2)
+    job = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("ranking",), state_partitions=2)
     job.run_available()
     assert job.table("counts").count() == 12
 
@@ -131,7 +131,7 @@ def test_plain_text_files_and_changelog_output(spark, scratch):
         with open(path, "w") as handle:
             handle.write("".join(v + "\n" for v in values))
         os.utime(path, (1_700_000_000 + seq, 1_700_000_000 + seq))
-    job = HotItemsStream(spark, landing, f"{scratch}/job", ("counts", "ranking", "changelog"),
+    job = WindowRankingStream(spark, landing, f"{scratch}/job", ("counts", "ranking", "changelog"),
                          state_partitions=2, landing_format="text")
     job.run_available()
     job.close_input()

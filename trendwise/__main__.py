@@ -26,8 +26,7 @@ def main(argv: list[str] | None = None) -> None:
         _window_args(job)
     ingest = commands.add_parser("ingest")
     ingest.add_argument("--input", required=True)
-    ingest.add_argument("--events", required=True)
-    ingest.add_argument("--rejects")
+    ingest.add_argument("--output", required=True, help="folder for the events and rejects tables")
     ingest.add_argument("--quarantine", action="store_true")
     stream = commands.add_parser("stream")
     stream.add_argument("--landing", required=True, help="folder where log files land")
@@ -44,12 +43,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"trendwise-{args.command}").getOrCreate()
     if args.command == "ingest":
         from trendwise.sources.lines import run_line_ingest
-        run_line_ingest(spark, args.input, args.events, args.rejects, quarantine=args.quarantine)
+        run_line_ingest(spark, args.input, args.output, quarantine=args.quarantine)
         return
     spec = WindowSpec(parse_duration(args.size), parse_duration(args.slide))
     if args.command == "stream":
-        from trendwise.streaming.hot_items import HotItemsStream
-        job = HotItemsStream(spark, args.landing, args.output, tuple(args.outputs.split(",")),
+        from trendwise.streaming.hot_items import WindowRankingStream
+        job = WindowRankingStream(spark, args.landing, args.output, tuple(args.outputs.split(",")),
                              behavior=args.behavior, spec=spec, n=args.top, delay=args.delay,
                              landing_format=args.landing_format)
         job.run_available()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendwise.operators.profiling import line_quality, partition_progress
 from trendwise.settings import new_run_dir
@@ -17,9 +18,7 @@ def ingest_lines(spark: SparkSession, folder: str, quarantine: bool = True) -> D
     checkpoint location; without quarantine the first rejected line fails it.
     """
     run = new_run_dir(spark, "ingest_lines")
-    lines.run_line_ingest(spark, table_path(folder, "behavior_lines"), f"{run}/events",
-                          f"{run}/rejects", quarantine=quarantine)
-    return spark.read.parquet(f"{run}/events")
+    return lines.run_line_ingest(spark, table_path(folder, "behavior_lines"), run, quarantine=quarantine).events
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,17 +31,18 @@ def line_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return line_quality(lines.parse_lines(behavior_lines(spark, folder)))
 
 
-def run_record_ingest(spark: SparkSession, records: DataFrame, events_path: str, rejects_path: str) -> None:
-    """Batch job: decode topic records, write accepted events and quarantined records."""
-    kafka.accepted_records(records).write.mode("errorifexists").parquet(events_path)
-    kafka.rejected_records(records).write.mode("errorifexists").parquet(rejects_path)
+def run_record_ingest(spark: SparkSession, records: DataFrame, output: str) -> lines.LineIngest:
+    """Batch job: decode topic records; write accepted events and quarantined records in one pass."""
+    parsed = lines.parse_lines(kafka.decode_records(records))
+    return lines.write_ingest(parsed, kafka.RECORD_KEYS + ["key"], "partition int, offset bigint, key string",
+                              output, quarantine=True, extra=[F.col("broker_time")],
+                              extra_schema="broker_time timestamp")
 
 
 def ingest_kafka_records(spark: SparkSession, folder: str) -> DataFrame:
     """Run the record ingest job on ``behavior_topic`` and return the events table."""
     run = new_run_dir(spark, "ingest_kafka_records")
-    run_record_ingest(spark, behavior_topic(spark, folder), f"{run}/events", f"{run}/rejects")
-    return spark.read.parquet(f"{run}/events")
+    return run_record_ingest(spark, behavior_topic(spark, folder), run).events
 
 
 def kafka_rejects(spark: SparkSession, folder: str) -> DataFrame:

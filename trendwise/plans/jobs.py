@@ -17,7 +17,7 @@ from trendwise.operators.changelog import ranking_changelog
 from trendwise.operators.windows import window_counts
 from trendwise.plans.hot_items import RANKED, reports_of, top_items_of
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_TOP_N, DEFAULT_WINDOWS, WindowSpec, new_run_dir
-from trendwise.sources.lines import LineIngest, ingest_lines, read_lines
+from trendwise.sources.lines import LineIngest, run_line_ingest
 from trendwise.sources.tables import table_path
 
 # Spark SQL that ranks a view of window counts (item_id, window_end, cnt).
@@ -58,10 +58,8 @@ class JobOutput:
 
 
 def _ingest(spark: SparkSession, input_path: str, quarantine: bool, run: str) -> LineIngest:
-    parsed = ingest_lines(read_lines(spark, input_path), quarantine=quarantine)
-    if quarantine:
-        parsed.rejects.write.mode("errorifexists").parquet(f"{run}/rejects")
-    return parsed
+    """Parse once; events and rejects are written below ``run/ingest`` and read back pruned."""
+    return run_line_ingest(spark, input_path, f"{run}/ingest", quarantine=quarantine)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

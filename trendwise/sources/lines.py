@@ -72,19 +72,48 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BEHAVIOR_LINES_SCHEMA).parquet(path)
 
 
-def run_line_ingest(spark: SparkSession, input_path: str, events_path: str,
-                    rejects_path: str | None = None, quarantine: bool = False) -> None:
-    """Batch job: parse the lines at ``input_path`` and write the events table.
+EVENT_SCHEMA = ("user_id bigint, item_id bigint, category_id int, behavior string, epoch_s bigint, "
+                "event_time timestamp")
+
+
+def write_ingest(parsed: DataFrame, keys: list[str], key_schema: str, output: str,
+                 quarantine: bool, extra: list[Column] | None = None, extra_schema: str = "",
+                 label: Column | None = None) -> LineIngest:
+    """Write accepted events and rejected input in one pass over ``parsed``.
+
+    Both tables are partitions of ``output`` (``table=events`` and
+    ``table=rejects``), so the raw input is scanned once; readers of either
+    table prune the other's columns and partition. Without quarantine the
+    first rejected row fails the write and only events are written.
+    """
+    reason = F.col("_event.reason")
+    behavior = F.col("_event.behavior") if quarantine else guard_accepted(
+        reason, F.col("_event.behavior"), label if label is not None else
+        F.concat_ws(":", *[F.col(k).cast("string") for k in keys]))
+    rows = parsed.select(
+        *[F.col(k) for k in keys], *event_columns("_event", behavior), *(extra or []),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"), reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("events")).otherwise(F.lit("rejects")).alias("table"))
+    rows.write.partitionBy("table").mode("errorifexists").parquet(output)
+    extra_part = f", {extra_schema}" if extra_schema else ""
+    stored = parsed.sparkSession.read.schema(
+        f"{key_schema}, {EVENT_SCHEMA}{extra_part}, value string, reason string, table string").parquet(output)
+    extra_names = [c.strip().split(" ")[0] for c in extra_schema.split(",")] if extra_schema else []
+    events = stored.where(F.col("table") == "events").select(
+        *keys, "user_id", "item_id", "category_id", "behavior", "epoch_s", "event_time", *extra_names)
+    rejects = stored.where(F.col("table") == "rejects").select(*keys, "value", "reason", *extra_names)
+    return LineIngest(events=events, rejects=rejects)
+
+
+def run_line_ingest(spark: SparkSession, input_path: str, output: str, quarantine: bool = False) -> LineIngest:
+    """Batch job: parse the lines at ``input_path`` into events and rejects below ``output``.
 
     Fails on the first rejected line unless ``quarantine``; in quarantine mode
-    rejected lines are written to ``rejects_path``.
+    rejected lines are written to the rejects table. Returns both tables as
+    written.
     """
-    if quarantine and not rejects_path:
-        raise ValueError("quarantine mode needs a rejects table path")
-    result = ingest_lines(read_lines(spark, input_path), quarantine=quarantine)
-    result.events.write.mode("errorifexists").parquet(events_path)
-    if quarantine:
-        result.rejects.write.mode("errorifexists").parquet(rejects_path)
+    parsed = parse_lines(read_lines(spark, input_path))
+    return write_ingest(parsed, LINE_KEYS, "file_name string, line_no bigint", output, quarantine)
 
 
 def text_files_as_lines(files: DataFrame) -> DataFrame:

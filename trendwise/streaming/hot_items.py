@@ -28,7 +28,7 @@ the greatest event time of files ``1..k-2``.
 Restarts: no-data micro-batches are disabled while files are processed, so a
 stop between files does not insert an extra watermark step and the late-row
 decisions are the same as in one uninterrupted run. Closing the input
-(:meth:`HotItemsStream.close_input`) lands the end-of-input marker and runs
+(:meth:`WindowRankingStream.close_input`) lands the end-of-input marker and runs
 with no-data batches enabled, which emits every remaining window.
 """
 
@@ -86,7 +86,7 @@ def rank_batch(counts: DataFrame, n: int) -> DataFrame:
 
 
 @dataclass
-class HotItemsStream:
+class WindowRankingStream:
     """Streaming hot-items job over log files landing in ``landing``.
 
     ``outputs`` chooses the tables written per micro-batch among ``counts``,
@@ -258,7 +258,7 @@ class HotItemsStream:
 
 
 @dataclass
-class TopicHotItemsStream(HotItemsStream):
+class TopicWindowRankingStream(WindowRankingStream):
     """The hot-items job fed by topic records instead of landed files.
 
     ``records`` returns a streaming DataFrame in Kafka's shape (see
@@ -295,9 +295,9 @@ class TopicHotItemsStream(HotItemsStream):
 
 
 def run_to_end(spark: SparkSession, landing: str, outputs: tuple[str, ...], folder: str | None = None,
-               **params) -> HotItemsStream:
+               **params) -> WindowRankingStream:
     """Run the stream over everything in ``landing`` and close the input."""
-    job = HotItemsStream(spark, landing, folder or new_run_dir(spark, "hot_items_stream"), outputs, **params)
+    job = WindowRankingStream(spark, landing, folder or new_run_dir(spark, "hot_items_stream"), outputs, **params)
     job.run_available()
     job.close_input()
     return job
