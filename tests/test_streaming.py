@@ -140,3 +140,18 @@ def test_plain_text_files_and_changelog_output(spark, scratch):
     changelog = job.table("changelog")
     assert changelog.where(~F.col("is_add")).count() == 0
     assert sorted(changelog.drop("is_add").collect()) == sorted(job.table("ranking").collect())
+
+
+def test_ordered_input_stream_equals_batch_however_split(spark, scratch):
+    from trendwise.plans.hot_items import top_items_of
+    from tests.conftest import events_frame
+    batch = sorted(top_items_of(events_frame(spark, GOLDEN_LINES)).collect())
+    for split in ((5, 12), (1, 2, 16)):
+        bounds = (0,) + split + (len(GOLDEN_LINES),)
+        files = [GOLDEN_LINES[a:b] for a, b in zip(bounds, bounds[1:])]
+        landing = f"{scratch}/landing-{len(files)}"
+        land_files(landing, files)
+        job = WindowRankingStream(spark, landing, f"{scratch}/job-{len(files)}", ("ranking",), state_partitions=2)
+        job.run_available()
+        job.close_input()
+        assert sorted(job.table("ranking").collect()) == batch

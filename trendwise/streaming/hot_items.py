@@ -87,11 +87,14 @@ def rank_batch(counts: DataFrame, n: int) -> DataFrame:
 
 @dataclass
 class WindowRankingStream:
-    """Streaming hot-items job over log files landing in ``landing``.
-
-    ``outputs`` chooses the tables written per micro-batch among ``counts``,
-    ``ranking``, ``lists`` and ``reports``. Everything the job owns
-    (checkpoints, control folder, tables) lives below ``folder``.
+    """Streaming window counts and top-N rankings over log files landing in ``landing``.
+
+    ``outputs`` chooses the tables among ``counts``, ``ranking``, ``lists``,
+    ``reports`` and ``changelog``; in ``chained`` mode the counts table is
+    always written, as the source of the others. Everything the job owns
+    (checkpoints, control folder, tables, rejects) lives below ``folder``.
+    ``state_partitions`` fixes the number of state partitions on the first
+    run (it is kept in the checkpoint afterwards).
     """
 
     spark: SparkSession
