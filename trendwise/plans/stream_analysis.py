@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwise.operators.changelog import ranking_changelog
-from trendwise.plans.hot_items import top_items_of
 from trendwise.settings import DEFAULT_TOP_N
-from trendwise.sources.lines import ingest_lines
 from trendwise.sources.tables import behavior_lines
 from trendwise.streaming import lateness
 
@@ -30,9 +28,7 @@ def stream_window_emission(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_batch_ranking_diff(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Ranked rows present in only one of the batch and the stream top lists."""
-    lines = behavior_lines(spark, folder)
-    batch = top_items_of(ingest_lines(lines).events, n)
-    stream = lateness.stream_ranking(lines, n)
+    batch, stream = lateness.batch_and_stream_rankings(behavior_lines(spark, folder), n)
     diff = ranking_changelog(batch, stream)
     return diff.select(F.when(F.col("is_add"), F.lit("stream")).otherwise(F.lit("batch")).alias("side"),
                        "window_end", "row_num", "item_id", "cnt")

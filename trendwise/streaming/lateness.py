@@ -105,23 +105,33 @@ def late_views(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, behavior: s
         epoch_to_time("epoch_s").alias("event_time"), epoch_to_time("threshold_s").alias("threshold"))
 
 
-def stream_counts(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, behavior: str = DEFAULT_BEHAVIOR,
-                  progress: DataFrame | None = None) -> DataFrame:
-    """``item_id, window_end, cnt`` as the stream counts them, late pairs dropped.
+def batch_and_stream_counts(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS,
+                            behavior: str = DEFAULT_BEHAVIOR, progress: DataFrame | None = None) -> DataFrame:
+    """``item_id, window_end, cnt, stream_cnt``: all views, and those the stream keeps.
 
     Views are counted per (file, item, pane) first, so a hot item or file
-    collapses before the windows are expanded.
+    collapses before the windows are expanded; pane rows are then grouped by
+    item so each item's windows are summed without another shuffle.
     """
     progress = progress if progress is not None else file_progress(lines, behavior)
     views = views_with_threshold(lines, progress, behavior)
     panes = views.groupBy("seq", "threshold_s", "item_id",
                           floor_div(F.col("epoch_s"), spec.slide_s).alias("_pane")).agg(
         F.count(F.lit(1)).alias("cnt"))
-    ends = panes.select("threshold_s", "item_id", "cnt", F.explode(
+    ends = panes.repartition("item_id").select("threshold_s", "item_id", "cnt", F.explode(
         F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end"))
-    kept = ends.where(F.col("threshold_s").isNull() | (F.col("_end") * spec.slide_s > F.col("threshold_s")))
-    return kept.groupBy("item_id", "_end").agg(F.sum("cnt").alias("cnt")).select(
-        "item_id", epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"), "cnt")
+    kept = F.col("threshold_s").isNull() | (F.col("_end") * spec.slide_s > F.col("threshold_s"))
+    summed = ends.groupBy("item_id", "_end").agg(
+        F.sum("cnt").alias("cnt"), F.sum(F.when(kept, F.col("cnt")).otherwise(0)).alias("stream_cnt"))
+    return summed.select("item_id", epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"),
+                         "cnt", "stream_cnt")
+
+
+def stream_counts(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, behavior: str = DEFAULT_BEHAVIOR,
+                  progress: DataFrame | None = None) -> DataFrame:
+    """``item_id, window_end, cnt`` as the stream counts them, late pairs dropped."""
+    both = batch_and_stream_counts(lines, spec, behavior, progress)
+    return both.where(F.col("stream_cnt") > 0).select("item_id", "window_end", F.col("stream_cnt").alias("cnt"))
 
 
 def lateness_by_file(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS,
@@ -174,3 +184,14 @@ def stream_ranking(lines: DataFrame, n: int = DEFAULT_TOP_N, spec: WindowSpec =
     """Top ``n`` per window of the stream's counts."""
     counts = stream_counts(lines, spec, behavior)
     return top_n(counts, ["window_end"], ordering(), n).select("item_id", "window_end", "cnt", "row_num")
+
+
+def batch_and_stream_rankings(lines: DataFrame, n: int = DEFAULT_TOP_N, spec: WindowSpec = DEFAULT_WINDOWS,
+                              behavior: str = DEFAULT_BEHAVIOR) -> tuple[DataFrame, DataFrame]:
+    """Top ``n`` per window of all accepted views (batch) and of the stream's counts, from one pass."""
+    both = batch_and_stream_counts(lines, spec, behavior)
+    columns = ["item_id", "window_end", "cnt", "row_num"]
+    batch = top_n(both.select("item_id", "window_end", "cnt"), ["window_end"], ordering(), n).select(*columns)
+    stream = top_n(both.where(F.col("stream_cnt") > 0).select("item_id", "window_end", F.col("stream_cnt").alias("cnt")),
+                   ["window_end"], ordering(), n).select(*columns)
+    return batch, stream
