@@ -43,3 +43,21 @@ def test_incremental_counts_rerun_replaces(spark, scratch):
     expected = window_counts(ingest_lines(chosen).events)
     assert sorted(table.counts().collect()) == sorted(expected.collect())
     assert table.applied().count() == 3
+
+
+def test_publish_job_is_idempotent_and_keeps_the_table_shape(spark, scratch):
+    from trendwise.plans.hot_items import top_items_of
+    from trendwise.plans.published import publish_merged
+    from trendwise.sources.tables import behavior_log, published_top_items
+
+    folder = data_folder("sf0.01")
+    fresh = top_items_of(behavior_log(spark, folder)).where(
+        F.col("window_end") < F.lit("2026-03-03 00:00:00").cast("timestamp")).select(
+        "window_end", "row_num", "item_id", "cnt")
+    published_top_items(spark, folder).write.parquet(f"{scratch}/v0")
+    first = publish_merged(spark, f"{scratch}/v0", fresh, f"{scratch}/v1", "2026-03-10 00:00:00")
+    second = publish_merged(spark, f"{scratch}/v1", fresh, f"{scratch}/v2", "2026-03-10 00:00:00")
+    assert sorted(first.collect()) == sorted(second.collect())
+    assert first.groupBy("window_end", "row_num").count().where("count > 1").count() == 0
+    stamped = first.where(F.col("published_at") == F.lit("2026-03-10 00:00:00").cast("timestamp"))
+    assert sorted(stamped.drop("published_at").collect()) == sorted(fresh.collect())

@@ -9,7 +9,8 @@ from trendwise.operators import merging
 from trendwise.operators.changelog import ranking_changelog
 from trendwise.plans.hot_items import rank_windows, top_items_of
 from trendwise.settings import DEFAULT_TOP_N
-from trendwise.sources.tables import behavior_log, published_top_items, view_counts_partial
+from trendwise.sources.tables import (PUBLISHED_TOP_ITEMS_SCHEMA, behavior_log, published_top_items,
+                                     view_counts_partial)
 
 
 def window_counts_merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,15 +54,23 @@ def upsert_published_top_items(spark: SparkSession, folder: str, n: int = DEFAUL
     return merging.upsert_windows(current, fresh)
 
 
-def publish_merged(spark: SparkSession, published_path: str, fresh: DataFrame, output_path: str) -> DataFrame:
-    """Job: merge ``fresh`` rankings into the table at ``published_path``, write ``output_path``.
+def publish_merged(spark: SparkSession, published_path: str, fresh: DataFrame, output_path: str,
+                   published_at: str) -> DataFrame:
+    """Job: merge ``fresh`` rankings into the published table, writing a new version.
 
-    The result depends only on the current table and the fresh rows, so
-    repeating the job with the same input writes the same table.
+    ``fresh`` holds ``window_end, row_num, item_id, cnt``. Windows present in
+    ``fresh`` are replaced whole and stamped ``published_at`` (UTC,
+    ``yyyy-MM-dd HH:mm:ss``); the other windows keep their latest version.
+    The output has the published table's columns, so it can be merged into
+    again, and merging the same rows with the same stamp reproduces it.
     """
-    current = merging.latest_version(
-        spark.read.schema("window_end timestamp, row_num int, item_id bigint, cnt bigint, "
-                          "published_at timestamp").parquet(published_path)).drop("published_at")
-    merged = merging.upsert_windows(current, fresh)
-    merged.write.mode("errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path)
+    current = merging.latest_version(spark.read.schema(PUBLISHED_TOP_ITEMS_SCHEMA).parquet(published_path))
+    stamp = F.to_utc_timestamp(F.to_timestamp(F.lit(published_at), "yyyy-MM-dd HH:mm:ss"),
+                               spark.conf.get("spark.sql.session.timeZone"))
+    merged = merging.upsert_windows(current.drop("published_at"), fresh)
+    kept_stamps = current.select("window_end", "row_num", F.col("published_at").alias("_kept_at"))
+    versioned = (merged.join(kept_stamps, ["window_end", "row_num"], "left")
+                 .select("window_end", "row_num", "item_id", "cnt",
+                         F.when(F.col("source") == "new", stamp).otherwise(F.col("_kept_at")).alias("published_at")))
+    versioned.write.mode("errorifexists").parquet(output_path)
+    return spark.read.schema(PUBLISHED_TOP_ITEMS_SCHEMA).parquet(output_path)
