@@ -1,7 +1,6 @@
 """Event-line parsing rules, fail-fast and quarantine ingest."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_folder, lines_frame, parse_line_python
 from trendwise.sources.lines import ingest_lines, run_line_ingest

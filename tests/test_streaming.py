@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.conftest import GOLDEN_LINES, T0, land_files, lines_frame
+from tests.conftest import GOLDEN_LINES, T0, land_files
 from trendwise.streaming import lateness
 from trendwise.streaming.hot_items import WindowRankingStream
 from trendwise.streaming.ingest import file_ingest

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trendwise.functions.parsing import event_columns, guard_accepted, parse_event_text
 from trendwise.sources.tables import BEHAVIOR_LINES_SCHEMA
 
+
 def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     """Add the parsed struct ``_event`` (typed fields and ``reason``) to ``lines``."""
     return lines.withColumn("_event", parse_event_text(F.col(text)))
