@@ -219,3 +219,29 @@ def rising_items(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N,
     """Per window, the items whose views grew most against the previous non-overlapping window."""
     counts = windows.window_counts(behavior_log(spark, folder), spec=spec)
     return ranking.rising(counts, spec.size_s, n)
+
+
+def bot_filtered_top_items(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N,
+                           max_user_views: int = 30, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """Top items per window after removing the views of users acting as bots there.
+
+    A user is a bot in a window when their page views in it (null items
+    included) exceed ``max_user_views``. Their views of items in that window
+    are subtracted from the item counts before ranking; ``bot_views`` says how
+    many were removed. Only users flagged in some window are re-counted per
+    (user, item), so the extra work follows bot traffic, not all traffic.
+    """
+    events = behavior_log(spark, folder)
+    user_counts = windows.sliding_counts(
+        events.where(windows.is_behavior() & F.col("user_id").isNotNull()), ["user_id"], spec=spec)
+    bots = user_counts.where(F.col("cnt") > max_user_views).select("user_id", "window_end")
+    bot_rows = windows.views(events).join(bots.select("user_id").distinct(), ["user_id"], "left_semi")
+    bot_pairs = windows.sliding_counts(bot_rows, ["user_id", "item_id"], spec=spec)
+    removed = (bot_pairs.join(bots, ["user_id", "window_end"], "left_semi")
+               .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("bot_views")))
+    clean = (windows.window_counts(events, spec=spec).join(removed, ["item_id", "window_end"], "left")
+             .withColumn("bot_views", F.coalesce("bot_views", F.lit(0)))
+             .withColumn("cnt", F.col("cnt") - F.col("bot_views"))
+             .where(F.col("cnt") > 0))
+    return (rank_windows(clean, n)
+            .select("window_end", "row_num", "item_id", "cnt", "bot_views"))
