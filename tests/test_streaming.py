@@ -155,3 +155,23 @@ def test_ordered_input_stream_equals_batch_however_split(spark, scratch):
         job.run_available()
         job.close_input()
         assert sorted(job.table("ranking").collect()) == batch
+
+
+def test_window_emission_names_the_file_before_the_emitting_batch(spark, scratch):
+    lines = _all_lines(spark)
+    emission = {int(r.window_end.timestamp()): r.closed_seq for r in lateness.window_emission(lines).collect()}
+    job = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("ranking",), state_partitions=2)
+    first_seen = {}
+    for seq, values in enumerate(MIXED_FILES, start=1):
+        land_files(f"{scratch}/landing", [values], start=seq - 1)
+        job.run_available()
+        for r in job.table("counts").select("window_end").distinct().collect():
+            first_seen.setdefault(int(r.window_end.timestamp()), seq)
+    job.close_input()
+    for r in job.table("counts").select("window_end").distinct().collect():
+        first_seen.setdefault(int(r.window_end.timestamp()), None)
+    assert first_seen.keys() == emission.keys()
+    for end, closed in emission.items():
+        # Spark evicts a window in the micro-batch after the one that moved time past it.
+        expected = closed + 1 if closed is not None and closed < len(MIXED_FILES) else None
+        assert first_seen[end] == expected, end
