@@ -26,8 +26,9 @@ FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
 
 
 def file_date(file_name: str = "file_name"):
-    """The ``YYYY-MM-DD`` folder of a log file's name."""
-    return F.regexp_extract(F.col(file_name), FILE_DATE, 1)
+    """The ``YYYY-MM-DD`` folder of a log file's name; ``undated`` when it has none."""
+    date = F.regexp_extract(F.col(file_name), FILE_DATE, 1)
+    return F.when(date == "", F.lit("undated")).otherwise(date)
 
 
 class IncrementalWindowCounts:
