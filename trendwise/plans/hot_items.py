@@ -245,3 +245,25 @@ def bot_filtered_top_items(spark: SparkSession, folder: str, n: int = DEFAULT_TO
              .where(F.col("cnt") > 0))
     return (rank_windows(clean, n)
             .select("window_end", "row_num", "item_id", "cnt", "bot_views"))
+
+
+def category_share_of_views(spark: SparkSession, folder: str, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """Per window and category, its share of all the window's views and the change in an hour.
+
+    ``share`` is the category's views over all views of the window (views
+    without a category included in the total); ``previous_share`` is the
+    same for the window ``spec.size`` earlier, 0 when the category had none.
+    """
+    view_rows = behavior_log(spark, folder).where(windows.is_behavior())
+    per_category = windows.sliding_counts(view_rows.where(F.col("category_id").isNotNull()),
+                                          ["category_id"], spec=spec).withColumnRenamed("cnt", "views")
+    totals = windows.sliding_counts(view_rows, [], spec=spec).withColumnRenamed("cnt", "_total")
+    shares = per_category.join(totals, ["window_end"]).select(
+        "window_end", "category_id", "views", (F.col("views") / F.col("_total")).alias("share"))
+    previous = shares.select(
+        (F.col("window_end") + F.expr(f"INTERVAL {spec.size_s} SECONDS")).alias("window_end"),
+        "category_id", F.col("share").alias("previous_share"))
+    return (shares.join(previous, ["window_end", "category_id"], "left")
+            .withColumn("previous_share", F.coalesce("previous_share", F.lit(0.0)))
+            .withColumn("change", F.col("share") - F.col("previous_share"))
+            .select("window_end", "category_id", "views", "share", "previous_share", "change"))
