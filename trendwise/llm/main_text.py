@@ -184,7 +184,8 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000, max_weights: int = 50
                     for name in around:
                         into[name] += words
         names = sorted(set(inside) | set(outside))
-        yield pd.DataFrame({"name": names, "inside": [inside[x] for x in names], "outside": [outside[x] for x in names]})
+        if names:
+            yield pd.DataFrame({"name": names, "inside": [inside[x] for x in names], "outside": [outside[x] for x in names]})
 
     counts = drawn.select(F.col(html).alias("html")).mapInPandas(count, "name string, inside long, outside long").groupBy(
         "name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).orderBy(
