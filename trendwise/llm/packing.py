@@ -1,6 +1,8 @@
 """Packing documents into fixed-length token sequences as a cutting-stock problem.
 
-Documents are cut into pieces of one full sequence each and a remainder. Only
+Documents are cut into pieces of one full sequence each and a remainder, which
+is cut in half if it would fill more than half a sequence: pieces that leave room
+for one another can be packed almost without padding. Only
 the histogram of piece lengths, in steps of a few tokens, reaches the driver.
 There a linear program over packing patterns is solved by column generation: a
 knapsack over the dual prices proposes the next pattern. Rounded patterns are
@@ -127,6 +129,17 @@ def _slots(patterns: list[tuple[dict[int, int], int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["size", "from_rank", "to_rank", "per_sequence", "first_sequence"])
 
 
+def _cuts(tokens: int, capacity: int, step: int) -> Iterator[tuple[int, int]]:
+    full = tokens // capacity * capacity
+    yield from ((start, start + capacity) for start in range(0, full, capacity))
+    middle = full + (tokens - full) // 2 // step * step
+    if 2 * (tokens - full) > capacity and middle > full:
+        yield full, middle
+        full = middle
+    if tokens > full:
+        yield full, tokens
+
+
 def cut_documents(docs: DataFrame, ranks: str, capacity: int, step: int, end_id: int, doc_id: str, text: str) -> DataFrame:
     """One row per piece of each document, numbered within its task and size.
 
@@ -141,8 +154,8 @@ def cut_documents(docs: DataFrame, ranks: str, capacity: int, step: int, end_id:
             for key, body in zip(batch["doc_id"], batch["text"]):
                 ids = encoding.encode_to_numpy(body or "", disallowed_special=()).astype("<u4")
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start:start + capacity]
+                for start, end in _cuts(len(ids), capacity, step):
+                    piece = ids[start:end]
                     size = -(-len(piece) // step)
                     rows.append((key, start, len(piece), zlib.crc32(piece), len(ids), size, task, seen[size]))
                     seen[size] += 1

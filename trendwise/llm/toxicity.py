@@ -67,17 +67,19 @@ class ToxicityModel:
         return score
 
 
-def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_texts: int = 5,
-                        min_lift: float = 2.0, penalty: float = 1e-4, steps: int = 400, rate: float = 0.05
+def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_evidence: float = 10.0,
+                        min_lift: float = 3.0, penalty: float = 3e-4, steps: int = 400, rate: float = 0.05
                         ) -> ToxicityModel:
     """Trains on the features of toxic and of unlabelled texts; ``prior`` is the toxic share of all text.
 
-    Features enter the model if ``min_texts`` toxic texts have them and they are
-    ``min_lift`` times as frequent there as in unlabelled text. Without toxic
-    examples every text scores the prior.
+    Features enter the model if they are ``min_lift`` times as frequent in toxic
+    as in unlabelled text and chance hardly explains that: the log-likelihood
+    ratio against the unlabelled rate must reach ``min_evidence``. Copies of an
+    example count once. Without toxic examples every text scores the prior.
     """
     prior = min(max(prior, 1e-3), 0.5)
     log_odds = float(np.log(prior / (1 - prior)))
+    positive = list({features.tobytes(): features for features in positive}.values())
     if not positive or not unlabelled:
         return ToxicityModel({}, log_odds)
 
@@ -88,8 +90,9 @@ def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray]
         return counts
 
     in_positive, in_unlabelled = frequency(positive), frequency(unlabelled)
-    lift = (in_positive / len(positive)) / ((in_unlabelled + 1) / len(unlabelled))
-    chosen = np.flatnonzero((in_positive >= min_texts) & (lift >= min_lift))
+    expected = (in_unlabelled + 1) * (len(positive) / len(unlabelled))
+    evidence = in_positive * np.log(np.maximum(in_positive, 1) / expected) - (in_positive - expected)
+    chosen = np.flatnonzero((in_positive >= min_lift * expected) & (evidence >= min_evidence))
     column = np.full(_BUCKETS, -1, dtype=np.int64)
     column[chosen] = np.arange(len(chosen))
     texts = [column[f] for f in [*positive, *unlabelled]]
