@@ -35,7 +35,7 @@ def test_measures_equal_a_plain_count(spark):
 def test_hosts_decide_for_their_documents(spark):
     good, symbols = " ".join(words(2, 60)), " ".join(w + "###" for w in words(3, 60))
     texts, source = {}, {}
-    for i in range(300):
+    for i in range(900):
         bad_host = i % 3 == 0
         texts[i], source[i] = (symbols if bad_host and i % 30 else good), "bad" if bad_host else "good"
     texts |= {1000: symbols, 1001: good, 1002: good, 1003: "short", 1004: None}

@@ -40,8 +40,8 @@ def ngram_profile(text: str | None) -> np.ndarray | None:
         is_letter = _letters()[points]
         letters += int(is_letter.sum())
         points = np.where(is_letter, points, np.uint32(32))
-        points = points[np.append(True, is_letter[1:] | is_letter[:-1])]
-        code = np.concatenate(([32], points, [32])).astype(np.uint32)
+        after_letter = np.append(False, is_letter[:-1])
+        code = np.concatenate(([32], points[is_letter | after_letter], [32] * bool(is_letter[-1]))).astype(np.uint32)
         pair = code[:-1] * np.uint32(0x01000193) ^ code[1:]
         triple = pair[:-1] * np.uint32(0x01000193) ^ code[2:]
         for grams in (code[1:-1], pair, triple):

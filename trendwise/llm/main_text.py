@@ -48,7 +48,7 @@ _TAG_SCORE = -0.05     # the least that a tag costs
 _LIMIT = 4.0           # weights stay between -4 and 4
 
 #: Used for surroundings that no labelled page has.
-DEFAULT_WEIGHTS = {"p": 1.0, "article": 2.0, "main": 1.0, "li": -0.5, "a": -1.0, "header": -2.0, "td": -0.2}
+DEFAULT_WEIGHTS = {"p": 1.0, "article": 2.0, "main": 1.0, "li": -0.2, "a": -1.0, "header": -2.0, "td": -0.2}
 
 
 @dataclass

@@ -67,8 +67,8 @@ class ToxicityModel:
         return score
 
 
-def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_evidence: float = 10.0,
-                        min_lift: float = 3.0, penalty: float = 3e-4, steps: int = 400, rate: float = 0.05
+def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_evidence: float = 7.0,
+                        min_lift: float = 3.0, penalty: float = 1e-4, steps: int = 400, rate: float = 0.05
                         ) -> ToxicityModel:
     """Trains on the features of toxic and of unlabelled texts; ``prior`` is the toxic share of all text.
 
@@ -105,16 +105,17 @@ def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray]
     first, second, bias_first, bias_second = np.zeros(len(chosen)), np.zeros(len(chosen)), 0.0, 0.0
     for step in range(1, steps + 1):
         margin = np.clip(np.bincount(row, weights[col], minlength=n_all) + bias, -30, 30)
-        toxic = 1 / (1 + np.exp(-margin))
-        # Logistic losses: taken as toxic log(1 + e^-m), taken as clean log(1 + e^m).
-        clean_risk = np.logaddexp(0, margin[n_pos:]).mean() - prior * np.logaddexp(0, margin[:n_pos]).mean()
-        slope = np.empty(n_all)
+        # The loss of taking a text as clean is its score, that of taking it as toxic the rest up
+        # to one. Bounded losses keep a prior that is somewhat off from inflating all scores.
+        score = 1 / (1 + np.exp(-margin))
+        clean_risk = score[n_pos:].mean() - prior * score[:n_pos].mean()
+        slope = score * (1 - score)
+        slope[:n_pos] *= prior / n_pos
+        slope[n_pos:] /= n_all - n_pos
         if clean_risk >= 0:
-            slope[:n_pos] = prior * (toxic[:n_pos] - 1) / n_pos - prior * toxic[:n_pos] / n_pos
-            slope[n_pos:] = toxic[n_pos:] / (n_all - n_pos)
+            slope[:n_pos] *= -2
         else:   # step back from the overfitted part
-            slope[:n_pos] = prior * toxic[:n_pos] / n_pos
-            slope[n_pos:] = -toxic[n_pos:] / (n_all - n_pos)
+            slope[n_pos:] *= -1
         gradient = np.bincount(col, slope[row], minlength=len(chosen)) + penalty * weights
         bias_gradient = float(slope.sum())
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
@@ -155,8 +156,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_positi
         F.lit(False).alias("positive"), features(text).alias("features"))
     sample = positive.union(unlabelled).toPandas()
     chosen = sample["positive"].astype(bool)
-    return fit_non_negative_pu([np.asarray(f) for f in sample["features"][chosen]],
-                               [np.asarray(f) for f in sample["features"][~chosen]], prior)
+    texts = [np.asarray(f, dtype=np.int64) for f in sample["features"]]
+    return fit_non_negative_pu([t for t, toxic in zip(texts, chosen) if toxic],
+                               [t for t, toxic in zip(texts, chosen) if not toxic], prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text",

@@ -15,7 +15,7 @@ from base64 import b32encode
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwise.llm.common import written
@@ -46,13 +46,12 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         F.col(page_id).alias("id"), F.coalesce(F.col(url), F.lit("")).alias("url"),
         F.coalesce(F.col(html), F.lit("")).alias("payload")).withColumns({
             "bytes": F.octet_length("payload"), "digest": base32_sha1(F.col("payload"))})
-    size = Observation()
     repeated = written(
-        rows.observe(size, F.sum(F.col("bytes").cast("long")).alias("bytes"))
-        .where(F.col("bytes") >= min_payload_bytes).groupBy("digest")
+        rows.where(F.col("bytes") >= min_payload_bytes).groupBy("digest")
         .agg(F.max("id").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "kept"),
         "repeated-payloads")
-    files = max(1, -(-(size.get["bytes"] or 0) // archive_bytes))
+    size = rows.agg(F.sum(F.col("bytes").cast("long"))).first()[0] or 0
+    files = max(1, -(-size // archive_bytes))
     revisit = F.col("kept").isNotNull() & ~F.col("id").eqNullSafe(F.col("kept"))
 
     def line(name: str, *value: Column | str) -> Column:
