@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendwise.functions.time import epoch_to_time
+from trendwise.functions.time import epoch_to_time, is_event_time
 
 # Field names of an event line, in the order they are written and checked.
 EVENT_FIELDS = ("user_id", "item_id", "category_id", "behavior", "epoch_s")
@@ -60,11 +60,13 @@ def event_columns(parsed: str = "_event", behavior: Column | None = None) -> lis
     """Typed event columns, plus ``event_time``, from a parsed struct column.
 
     ``behavior`` replaces the plain behaviour column (used for the fail-fast guard).
+    Times that no event can have leave ``event_time`` null, and so count in no window.
     """
     columns = [F.col(f"{parsed}.{name}").alias(name) for name in EVENT_FIELDS]
     if behavior is not None:
         columns[EVENT_FIELDS.index("behavior")] = behavior.alias("behavior")
-    return columns + [epoch_to_time(F.col(f"{parsed}.epoch_s")).alias("event_time")]
+    epoch_s = F.col(f"{parsed}.epoch_s")
+    return columns + [F.when(is_event_time(epoch_s), epoch_to_time(epoch_s)).alias("event_time")]
 
 
 def guard_accepted(reason: Column, value: Column, label: Column) -> Column:

@@ -6,10 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Seconds from the epoch that count as an event time, before or after 1970.
+# A timestamp holds a little more, which leaves room for window bounds.
+TIME_LIMIT_S = 9_223_000_000_000
+
+
+def is_event_time(epoch_s: Column | str) -> Column:
+    """Whether epoch seconds can be an event time (about 292,000 years around 1970)."""
+    epoch_s = F.col(epoch_s) if isinstance(epoch_s, str) else epoch_s
+    return epoch_s.between(-TIME_LIMIT_S, TIME_LIMIT_S)
+
+
 def epoch_to_time(epoch_s: Column | str) -> Column:
     """Epoch seconds as a timestamp (an instant; no time zone is applied).
 
-    Seconds too large for a timestamp give null instead of failing the job.
+    Seconds that a timestamp cannot hold give null instead of failing the job.
+    Rows with such times count in no window.
     """
     epoch_s = F.col(epoch_s) if isinstance(epoch_s, str) else epoch_s
     return F.timestamp_micros(F.try_multiply(epoch_s, F.lit(1_000_000)))
@@ -17,7 +29,8 @@ def epoch_to_time(epoch_s: Column | str) -> Column:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer floor division of a long column, negatives included."""
-    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    below = (value < 0) & (value % divisor != 0)
+    return F.call_function("div", value, F.lit(divisor)) - F.when(below, F.lit(1)).otherwise(F.lit(0))
 
 
 def utc_text(ts: Column | str, pattern: str) -> Column:

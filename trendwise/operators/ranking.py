@@ -9,7 +9,9 @@ task over the network.
 group in one task, which fails when one window holds a third of the data, so
 it range-partitions on (group, order) instead: a large group spans several
 tasks, each numbers its rows locally, and per-task offsets (one small row per
-task and group) are added back.
+task and group) are added back. The numbered rows are stored before the offsets
+are taken from them: two range shuffles of the same rows may draw their
+boundaries differently.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendwise.sources.tables import stored
+
 
 def ordering(value: str = "cnt", key: str = "item_id") -> list[Column]:
     """Descending value, then ascending key: a total order within a group."""
@@ -36,10 +40,10 @@ def rank_within(rows: DataFrame, group: str, order: list[Column], rank: str = "r
     spark = rows.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(group).asc()] + order
-    positioned = (rows.repartitionByRange(parts, *sort_keys)
-                  .sortWithinPartitions(*sort_keys)
-                  .withColumn("_task", F.spark_partition_id())
-                  .withColumn("_pos", F.monotonically_increasing_id()))
+    positioned = stored(
+        rows.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys)
+        .withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()),
+        "ranked_rows")
     spans = positioned.groupBy("_task", group).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

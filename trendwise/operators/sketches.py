@@ -5,17 +5,11 @@ map-side partial aggregation), and each window's estimate is the union of the
 sketches of its panes. Only one sketch per pane is shuffled, however many
 views or items there are.
 
-Heavy hitters per window: Misra-Gries summaries with ``k`` counters, which are
-mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012). Each pane's
-exact counts are reduced to a summary of at most ``k`` counters by
-subtracting the (k+1)-th largest count; a window's summary is the sum of the
-summaries of its panes, reduced the same way. Each estimate undercounts by at
-most V / (k + 1) for a window of V views, so with ``k >= 1 / eps`` estimates
-are within eps * V and the top N by estimate differs from the exact top N
-only among items within 2 * eps * V of the N-th count. Windows with at most
-k items are exact. Every reduction is a ``WindowGroupLimit`` of k + 1 rows,
-so at most k + 1 rows per pane and task cross the network, and no step holds
-more than k counters of a pane or window.
+Heavy hitters per window: one frequent-items sketch per pane, built as views are
+scanned and merged into the windows that hold the pane. A sketch tracks a fixed
+number of items, so no step counts every item. Its estimates are off by at most
+3.5 / (map size) of the views, merged sketches included, which gives the number
+of items to track for a wanted error. Windows with fewer items are exact.
 """
 
 from __future__ import annotations
@@ -25,8 +19,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendwise.functions.time import epoch_to_time
-from trendwise.operators.ranking import ordering, top_n
+from trendwise.functions.time import epoch_to_time, is_event_time
 from trendwise.operators.windows import pane_index
 from trendwise.settings import DEFAULT_WINDOWS, WindowSpec
 
@@ -38,7 +31,7 @@ def approx_distinct_per_window(rows: DataFrame, key: str = "item_id", spec: Wind
     ``lg_config_k`` = 14 gives a relative standard error near 0.8%, and small
     windows are counted exactly by the sketch's list mode.
     """
-    panes = rows.groupBy(pane_index(spec=spec).alias("_pane")).agg(
+    panes = rows.where(is_event_time("epoch_s")).groupBy(pane_index(spec=spec).alias("_pane")).agg(
         F.hll_sketch_agg(key, lg_config_k).alias("_sketch"))
     per_window = (panes.select(F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end"),
                                "_sketch")
@@ -47,25 +40,11 @@ def approx_distinct_per_window(rows: DataFrame, key: str = "item_id", spec: Wind
                              F.hll_sketch_estimate("_sketch").cast("double").alias("est_items"))
 
 
-def counters_for(eps: float) -> int:
-    """Counters per summary so that the undercount stays below eps * V."""
-    return int(math.ceil(1.0 / eps))
-
-
-def _head_and_cut(counts: DataFrame, group: str, k: int) -> tuple[DataFrame, DataFrame]:
-    """The k + 1 largest counts per group, and each group's (k+1)-th count (0 if none)."""
-    head = top_n(counts, [group], ordering("cnt", "item_id"), k + 1)
-    cut = head.groupBy(group).agg(
-        F.coalesce(F.max(F.when(F.col("row_num") == k + 1, F.col("cnt"))), F.lit(0)).alias("_cut"))
-    return head, cut
-
-
-def misra_gries(counts: DataFrame, group: str, k: int) -> DataFrame:
-    """Reduce ``item_id, cnt`` per ``group`` to a Misra-Gries summary of at most k counters."""
-    head, cut = _head_and_cut(counts, group, k)
-    reduced = head.where(F.col("row_num") <= k).join(cut, [group])
-    return (reduced.select(group, "item_id", (F.col("cnt") - F.col("_cut")).alias("cnt"))
-            .where(F.col("cnt") > 0))
+def tracked_items(eps: float) -> int:
+    """Items a sketch must track so that estimates stay well within ``eps`` of the views."""
+    # A sketch's map has a power of two as size and is filled to three quarters. Twice the size
+    # that the bound asks for halves the error, as merged panes bring their errors along.
+    return max(8, 2 ** math.ceil(math.log2(7 / eps))) * 3 // 4
 
 
 def approx_top_items(view_rows: DataFrame, n: int = 5, eps: float = 0.001,
@@ -74,15 +53,14 @@ def approx_top_items(view_rows: DataFrame, n: int = 5, eps: float = 0.001,
 
     ``view_rows`` holds one row per view with ``item_id`` and ``epoch_s``.
     """
-    k = max(counters_for(eps), n)
-    panes = view_rows.groupBy("item_id", pane_index(spec=spec).alias("_pane")).agg(
-        F.count(F.lit(1)).alias("cnt"))
-    pane_summaries = misra_gries(panes, "_pane", k)
-    ends = pane_summaries.select(
-        "item_id", "cnt", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end"))
-    merged = ends.groupBy("_end", "item_id").agg(F.sum("cnt").alias("cnt"))
-    head, cut = _head_and_cut(merged, "_end", k)
-    best = head.where(F.col("row_num") <= n).join(cut, ["_end"])
-    return (best.select(epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"),
-                        "row_num", "item_id", (F.col("cnt") - F.col("_cut")).alias("est_cnt"))
-            .where(F.col("est_cnt") > 0))
+    tracked = max(tracked_items(eps), n)
+    panes = view_rows.where(is_event_time("epoch_s")).groupBy(pane_index(spec=spec).alias("_pane")).agg(
+        F.expr(f"approx_top_k_accumulate(item_id, {tracked})").alias("_sketch"))
+    windows = panes.select("_sketch", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end")
+                           ).groupBy("_end").agg(F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"))
+    best = windows.select("_end", F.posexplode(F.array_sort(
+        F.expr(f"approx_top_k_estimate(_sketch, {int(n)})"),
+        lambda a, b: F.when(a["count"] > b["count"], -1).when(a["count"] < b["count"], 1)
+                      .when(a["item"] < b["item"], -1).when(a["item"] > b["item"], 1).otherwise(0))).alias("_at", "_best"))
+    return best.select(epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"), (F.col("_at") + 1).alias("row_num"),
+                       F.col("_best.item").alias("item_id"), F.col("_best.count").alias("est_cnt"))

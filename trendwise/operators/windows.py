@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwise.functions.time import epoch_to_time, floor_div
+from trendwise.functions.time import epoch_to_time, floor_div, is_event_time
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_WINDOWS, WindowSpec
 
 
@@ -42,9 +42,12 @@ def pane_index(epoch_s: Column | str = "epoch_s", spec: WindowSpec = DEFAULT_WIN
 
 def window_assign(view_rows: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS,
                   keep: tuple[str, ...] = ("item_id",)) -> DataFrame:
-    """One row per view and window holding it: ``keep``, event_time, window_start, window_end."""
+    """One row per view and window holding it: ``keep``, event_time, window_start, window_end.
+
+    Views whose time no timestamp can hold are in no window.
+    """
     end = F.explode(F.sequence(pane_index(spec=spec) + 1, pane_index(spec=spec) + spec.panes))
-    return (view_rows.select(*keep, "epoch_s", end.alias("_end"))
+    return (view_rows.where(is_event_time("epoch_s")).select(*keep, "epoch_s", end.alias("_end"))
             .select(*keep,
                     epoch_to_time("epoch_s").alias("event_time"),
                     epoch_to_time(F.col("_end") * spec.slide_s - spec.size_s).alias("window_start"),
@@ -56,12 +59,12 @@ def pane_counts(rows: DataFrame, keys: list[str], measures: dict[str, Column | N
     """Per key and pane, one count per measure; ``_pane`` is the pane index.
 
     A measure of ``None`` counts every row; otherwise it counts rows where the
-    given condition is true.
+    given condition is true. Rows whose time no timestamp can hold are left out.
     """
     aggregates = [
         (F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(name)
         for name, cond in measures.items()]
-    return rows.groupBy(*keys, pane_index(spec=spec).alias("_pane")).agg(*aggregates)
+    return rows.where(is_event_time("epoch_s")).groupBy(*keys, pane_index(spec=spec).alias("_pane")).agg(*aggregates)
 
 
 def panes_to_windows(panes: DataFrame, keys: list[str], measures: list[str],

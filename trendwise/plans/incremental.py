@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trendwise.operators.windows import window_counts
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_WINDOWS, WindowSpec, new_run_dir
 from trendwise.sources.lines import ingest_lines
-from trendwise.sources.tables import behavior_lines
+from trendwise.sources.tables import BEHAVIOR_LINES_SCHEMA, behavior_lines
 
 CONTRIBUTION_SCHEMA = "item_id bigint, window_end timestamp, cnt bigint, date string, run string"
 APPLIED_SCHEMA = "date string, run string, applied_at timestamp"
@@ -75,13 +75,14 @@ class IncrementalWindowCounts:
 def incremental_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts of all raw lines, built date by date in date order.
 
-    The dates are the distinct file dates of the lines (one small row per
-    date); each run reads only that date's files.
+    The lines are laid out by file date once, as landed logs are; each run then
+    reads only its date's partition.
     """
-    lines = behavior_lines(spark, folder)
-    dated = lines.withColumn("_date", file_date())
-    dates = [r["_date"] for r in dated.select("_date").distinct().orderBy("_date").collect()]
+    path = new_run_dir(spark, "lines_by_date")
+    behavior_lines(spark, folder).withColumn("file_date", file_date()).write.partitionBy("file_date").parquet(path)
+    dated = spark.read.schema(f"{BEHAVIOR_LINES_SCHEMA}, file_date string").parquet(path)
+    dates = [r["file_date"] for r in dated.select("file_date").distinct().orderBy("file_date").collect()]
     table = IncrementalWindowCounts(spark, new_run_dir(spark, "incremental_window_counts"))
     for date in dates:
-        table.apply_date(date, dated.where(F.col("_date") == date).drop("_date"))
+        table.apply_date(date, dated.where(F.col("file_date") == date).drop("file_date"))
     return table.counts()

@@ -34,9 +34,9 @@ def line_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def run_record_ingest(spark: SparkSession, records: DataFrame, output: str) -> lines.LineIngest:
     """Batch job: decode topic records; write accepted events and quarantined records in one pass."""
     parsed = lines.parse_lines(kafka.decode_records(records))
-    return lines.write_ingest(parsed, kafka.RECORD_KEYS + ["key"], "partition int, offset bigint, key string",
-                              output, quarantine=True, extra=[F.col("broker_time")],
-                              extra_schema="broker_time timestamp")
+    rows = lines.ingest_rows(parsed, kafka.INGEST_KEYS, extra=[F.col("broker_time")])
+    rows.write.partitionBy("table").mode("errorifexists").parquet(output)
+    return lines.read_ingest(parsed.sparkSession, kafka.INGEST_KEYS, kafka.INGEST_KEYS_SCHEMA, output, kafka.BROKER_SCHEMA)
 
 
 def ingest_kafka_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,12 @@ window size and slide, and N are parameters with the usual defaults.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from trendwise.functions.console import print_rows
 from trendwise.operators.changelog import ranking_changelog
 from trendwise.operators.windows import window_counts
 from trendwise.plans.hot_items import RANKED, reports_of, top_items_of
@@ -32,20 +33,26 @@ WHERE row_num <= {n}
 """
 
 # Spark SQL that counts and ranks in one statement over a view of parsed
-# events (item_id, behavior, event_time).
+# events (item_id, behavior, event_time). Views are counted per slide-long pane
+# before each pane is added to the windows that hold it.
 HOT_ITEMS_SQL = """
-SELECT item_id, window_end, cnt, row_num
-FROM (
+WITH panes AS (
+  SELECT item_id, window.end AS pane_end, count(*) AS cnt
+  FROM {events_view}
+  WHERE behavior = :behavior AND item_id IS NOT NULL
+  GROUP BY item_id, window(event_time, '{slide}')
+), counts AS (
+  SELECT item_id, window_end, sum(cnt) AS cnt
+  FROM panes
+  LATERAL VIEW explode(sequence(
+    pane_end, pane_end + INTERVAL '{later}' SECOND, INTERVAL '{slide_s}' SECOND)) AS window_end
+  GROUP BY item_id, window_end
+), ranked AS (
   SELECT item_id, window_end, cnt,
          CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS INT) AS row_num
-  FROM (
-    SELECT item_id, window.end AS window_end, count(item_id) AS cnt
-    FROM {events_view}
-    WHERE behavior = '{behavior}' AND item_id IS NOT NULL
-    GROUP BY item_id, window(event_time, '{size}', '{slide}')
-  )
+  FROM counts
 )
-WHERE row_num <= {n}
+SELECT item_id, window_end, cnt, row_num FROM ranked WHERE row_num <= :n
 """
 
 
@@ -57,9 +64,16 @@ class JobOutput:
     result: DataFrame
 
 
-def _ingest(spark: SparkSession, input_path: str, quarantine: bool, run: str) -> LineIngest:
+def _ingest(spark: SparkSession, input_path: str, quarantine: bool, run: str, input_format: str) -> LineIngest:
     """Parse once; events and rejects are written below ``run/ingest`` and read back pruned."""
-    return run_line_ingest(spark, input_path, f"{run}/ingest", quarantine=quarantine)
+    return run_line_ingest(spark, input_path, f"{run}/ingest", quarantine=quarantine, input_format=input_format)
+
+
+def _view(rows: DataFrame, name: str) -> str:
+    """Register ``rows`` under a view name of this run, leaving the session's other views alone."""
+    name = f"{name}_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(name)
+    return name
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -68,67 +82,67 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _console(df: DataFrame, label: str) -> None:
-    df.withColumn("label", F.lit(label)).show(20, truncate=False)
-
-
 def hot_items_report_job(spark: SparkSession, input_path: str, output: str | None = None,
                          behavior: str = DEFAULT_BEHAVIOR, spec: WindowSpec = DEFAULT_WINDOWS,
                          n: int = DEFAULT_TOP_N, quarantine: bool = False,
-                         console: bool = False) -> JobOutput:
+                         console: bool = False, input_format: str = "parquet") -> JobOutput:
     """Raw lines -> one leaderboard text report per window with views.
 
     Reports are written to ``output/reports`` (Parquet: window_end, report)
-    and, with ``console``, printed.
+    and, with ``console``, printed. ``input_format`` is ``parquet`` for a table
+    of lines or ``text`` for log files, here and in the other jobs.
     """
     run = output or new_run_dir(spark, "hot_items_report")
-    events = _ingest(spark, input_path, quarantine, run).events
+    events = _ingest(spark, input_path, quarantine, run, input_format).events
     reports = reports_of(top_items_of(events, n, behavior, spec))
     reports.write.mode("errorifexists").parquet(f"{run}/reports")
     result = spark.read.parquet(f"{run}/reports")
     if console:
-        _console(result, "report")
+        print_rows(result.orderBy("window_end"), "report")
     return JobOutput(run, result)
 
 
 def counts_with_sql_ranking_job(spark: SparkSession, input_path: str, output: str | None = None,
                                 behavior: str = DEFAULT_BEHAVIOR, spec: WindowSpec = DEFAULT_WINDOWS,
                                 n: int = DEFAULT_TOP_N, quarantine: bool = True,
-                                console: bool = False, counts_view: str = "agg") -> JobOutput:
+                                console: bool = False, input_format: str = "parquet") -> JobOutput:
     """Raw lines -> window counts table, and a SQL top-N ranking of those counts.
 
     The counts are computed once, written, and the written table is registered
-    as the view ``counts_view`` that the ranking SQL reads, so both outputs
-    come from the same counts and each count is written once. The ranking is
+    as a view that the ranking SQL reads, so both outputs come from the same
+    counts and each count is written once. The ranking is
     published as a changelog (``is_add``); in one batch every row is an add.
     """
     run = output or new_run_dir(spark, "counts_with_sql_ranking")
-    events = _ingest(spark, input_path, quarantine, run).events
+    events = _ingest(spark, input_path, quarantine, run, input_format).events
     window_counts(events, behavior, spec).write.mode("errorifexists").parquet(f"{run}/counts")
     counts = spark.read.parquet(f"{run}/counts")
-    counts.createOrReplaceTempView(counts_view)
-    ranking = _written(spark.sql(RANK_COUNTS_SQL.format(counts_view=counts_view, n=int(n))), f"{run}/ranking")
+    view = _view(counts, "agg")
+    ranking = _written(spark.sql(RANK_COUNTS_SQL.format(counts_view=view, n=int(n))), f"{run}/ranking")
+    spark.catalog.dropTempView(view)
     ranking_changelog(ranking.limit(0), ranking).write.mode("errorifexists").parquet(f"{run}/ranking_changelog")
     if console:
-        _console(counts, "agg")
-        _console(ranking, "result")
+        print_rows(counts, "agg")
+        print_rows(ranking.orderBy("window_end", "row_num"), "result")
     return JobOutput(run, ranking.select(*RANKED))
 
 
 def sql_hot_items_job(spark: SparkSession, input_path: str, output: str | None = None,
                       behavior: str = DEFAULT_BEHAVIOR, spec: WindowSpec = DEFAULT_WINDOWS,
                       n: int = DEFAULT_TOP_N, quarantine: bool = True,
-                      events_view: str = "events") -> JobOutput:
+                      console: bool = False, input_format: str = "parquet") -> JobOutput:
     """Raw lines -> a named view of parsed events -> one SQL statement for the top N.
 
     The result is published as a changelog with an ``is_add`` flag.
     """
     run = output or new_run_dir(spark, "sql_hot_items")
-    events = _ingest(spark, input_path, quarantine, run).events
-    events.select("item_id", "behavior", "event_time").createOrReplaceTempView(events_view)
-    ranking = _written(spark.sql(HOT_ITEMS_SQL.format(
-        events_view=events_view, behavior=behavior.replace("'", "\\'"),
-        size=spec.size, slide=spec.slide, n=int(n))), f"{run}/ranking")
+    events = _ingest(spark, input_path, quarantine, run, input_format).events
+    view = _view(events.select("item_id", "behavior", "event_time"), "events")
+    statement = HOT_ITEMS_SQL.format(events_view=view, slide=spec.slide, slide_s=spec.slide_s, later=spec.size_s - spec.slide_s)
+    ranking = _written(spark.sql(statement, args={"behavior": behavior, "n": int(n)}), f"{run}/ranking")
+    spark.catalog.dropTempView(view)
+    if console:
+        print_rows(ranking.orderBy("window_end", "row_num"), "result")
     ranking_changelog(ranking.limit(0), ranking).write.mode("errorifexists").parquet(f"{run}/changelog")
     return JobOutput(run, ranking)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendwise.functions.parsing import event_columns, guard_accepted, parse_event_text
@@ -49,6 +49,7 @@ def rejected(parsed: DataFrame, keys: list[str], text: Column | str = "value",
 
 
 LINE_KEYS = ["file_name", "line_no"]
+LINE_KEYS_SCHEMA = "file_name string, line_no bigint"
 
 
 @dataclass
@@ -68,8 +69,10 @@ def ingest_lines(lines: DataFrame, quarantine: bool = True) -> LineIngest:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table or folder of raw lines with its explicit schema."""
+def read_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
+    """Raw lines at ``path``: a Parquet table of lines, or plain-text log files (``text``)."""
+    if input_format == "text":
+        return read_text_lines(spark, path)
     return spark.read.schema(BEHAVIOR_LINES_SCHEMA).parquet(path)
 
 
@@ -77,27 +80,28 @@ EVENT_SCHEMA = ("user_id bigint, item_id bigint, category_id int, behavior strin
                 "event_time timestamp")
 
 
-def write_ingest(parsed: DataFrame, keys: list[str], key_schema: str, output: str,
-                 quarantine: bool, extra: list[Column] | None = None, extra_schema: str = "",
-                 label: Column | None = None) -> LineIngest:
-    """Write accepted events and rejected input in one pass over ``parsed``.
+def ingest_rows(parsed: DataFrame, keys: list[str], quarantine: bool = True, extra: list[Column] | None = None,
+                label: Column | None = None) -> DataFrame:
+    """Accepted events and rejected input as one set of rows, told apart by ``table``.
 
-    Both tables are partitions of ``output`` (``table=events`` and
-    ``table=rejects``), so the raw input is scanned once; readers of either
-    table prune the other's columns and partition. Without quarantine the
-    first rejected row fails the write and only events are written.
+    Written with ``table`` as partition, both tables come from one scan of the
+    raw input, and readers of either prune the other's columns and partition.
+    Without quarantine the first rejected row raises an error.
     """
     reason = F.col("_event.reason")
     behavior = F.col("_event.behavior") if quarantine else guard_accepted(
         reason, F.col("_event.behavior"), label if label is not None else
         F.concat_ws(":", *[F.col(k).cast("string") for k in keys]))
-    rows = parsed.select(
+    return parsed.select(
         *[F.col(k) for k in keys], *event_columns("_event", behavior), *(extra or []),
         F.when(reason.isNotNull(), F.col("value")).alias("value"), reason.alias("reason"),
         F.when(reason.isNull(), F.lit("events")).otherwise(F.lit("rejects")).alias("table"))
-    rows.write.partitionBy("table").mode("errorifexists").parquet(output)
+
+
+def read_ingest(spark: SparkSession, keys: list[str], key_schema: str, output: str, extra_schema: str = "") -> LineIngest:
+    """The events and rejects tables written below ``output`` from :func:`ingest_rows`."""
     extra_part = f", {extra_schema}" if extra_schema else ""
-    stored = parsed.sparkSession.read.schema(
+    stored = spark.read.schema(
         f"{key_schema}, {EVENT_SCHEMA}{extra_part}, value string, reason string, table string").parquet(output)
     extra_names = [c.strip().split(" ")[0] for c in extra_schema.split(",")] if extra_schema else []
     events = stored.where(F.col("table") == "events").select(
@@ -106,23 +110,32 @@ def write_ingest(parsed: DataFrame, keys: list[str], key_schema: str, output: st
     return LineIngest(events=events, rejects=rejects)
 
 
-def run_line_ingest(spark: SparkSession, input_path: str, output: str, quarantine: bool = False) -> LineIngest:
+def run_line_ingest(spark: SparkSession, input_path: str, output: str, quarantine: bool = False,
+                    input_format: str = "parquet") -> LineIngest:
     """Batch job: parse the lines at ``input_path`` into events and rejects below ``output``.
 
     Fails on the first rejected line unless ``quarantine``; in quarantine mode
     rejected lines are written to the rejects table. Returns both tables as
     written.
     """
-    parsed = parse_lines(read_lines(spark, input_path))
-    return write_ingest(parsed, LINE_KEYS, "file_name string, line_no bigint", output, quarantine)
+    parsed = parse_lines(read_lines(spark, input_path, input_format))
+    ingest_rows(parsed, LINE_KEYS, quarantine).write.partitionBy("table").mode("errorifexists").parquet(output)
+    return read_ingest(spark, LINE_KEYS, LINE_KEYS_SCHEMA, output)
+
+
+def without_carriage_return(value: Column | str) -> Column:
+    """A line less the one carriage return that may stand before its line feed."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(value.endswith("\r"), F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
 def text_files_as_lines(files: DataFrame) -> DataFrame:
     """Raw lines, numbered from 1, of files read with ``wholetext`` (one row per file).
 
-    ``files`` has ``value`` (the whole text) and Spark's ``_metadata`` column.
-    A line end is ``\\n``; the empty piece after a final line end is not a line.
-    Each file is split by the task that read it, so no shuffle is needed.
+    For streams, where a file's splits cannot be numbered together; a file must
+    fit in one value. ``files`` has ``value`` (the whole text) and Spark's
+    ``_metadata`` column. Lines end in a line feed, with or without a carriage
+    return; the empty piece after a final line end is not a line.
     """
     split = files.select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -130,10 +143,25 @@ def text_files_as_lines(files: DataFrame) -> DataFrame:
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("_pos", "value"),
         F.length("value").alias("_chars"))
     return split.where(F.col("_chars") > 0).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "file_mtime", "value")
+        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "file_mtime",
+        without_carriage_return("value").alias("value"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of plain-text log files (``file_name, line_no, file_mtime, value``)."""
-    files = spark.read.text(path, wholetext=True).select("value", "_metadata")
-    return text_files_as_lines(files)
+    """Raw lines of plain-text log files (``file_name, line_no, file_mtime, value``).
+
+    ``path`` is a file or a folder with any subfolders; ``file_name`` is the
+    path below it. Large files are read in splits. Lines are numbered within
+    their split, and each split adds the lines of the splits before it.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"), F.monotonically_increasing_id().alias("_id"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("_file", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+        "_file", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    below = path.split(":", 1)[-1].replace("//", "/").rstrip("/") + "/"
+    return lines.join(splits, ["_file", "_split"]).select(
+        F.substring_index("_file", below, -1).alias("file_name"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "file_mtime",
+        without_carriage_return("value").alias("value"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendwise.settings import new_run_dir
+
 # Typed events as landed by the collectors.
 BEHAVIOR_LOG_SCHEMA = ("user_id bigint, item_id bigint, category_id int, "
                        "behavior string, epoch_s bigint")
@@ -42,6 +44,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back.
+
+    Every reader then sees the same rows, and a lost executor costs no
+    recomputation of what led to them.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def behavior_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "behavior_log")
 

@@ -39,7 +39,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from trendwise.functions.console import print_rows
 from trendwise.operators.changelog import ranking_changelog
 from trendwise.operators.ranking import ordering, top_n, top_list
 from trendwise.functions.text import leaderboard_text
@@ -94,7 +96,9 @@ class WindowRankingStream:
     always written, as the source of the others. Everything the job owns
     (checkpoints, control folder, tables, rejects) lives below ``folder``.
     ``state_partitions`` fixes the number of state partitions on the first
-    run (it is kept in the checkpoint afterwards).
+    run (it is kept in the checkpoint afterwards). With more than one of
+    ``files_per_trigger`` the stream catches up faster, and event time moves in
+    larger steps.
     """
 
     spark: SparkSession
@@ -109,6 +113,7 @@ class WindowRankingStream:
     state_partitions: int | None = None
     publish: str = "chained"
     landing_format: str = "parquet"
+    files_per_trigger: int = 1
     console: bool = False
     state_store: str | None = None
     tables: BatchTables | None = field(default=None, init=False)
@@ -138,8 +143,8 @@ class WindowRankingStream:
         return parse_lines(lines)
 
     def events_stream(self) -> DataFrame:
-        """Accepted events, one landed file per micro-batch."""
-        return accepted(self._parsed(1), LINE_KEYS, quarantine=self.quarantine)
+        """Accepted events, ``files_per_trigger`` landed files per micro-batch."""
+        return accepted(self._parsed(self.files_per_trigger), LINE_KEYS, quarantine=self.quarantine)
 
     def rejects_stream(self) -> DataFrame:
         return rejected(self._parsed(None), LINE_KEYS)
@@ -181,7 +186,7 @@ class WindowRankingStream:
             self.tables.write(batch_id, derived)
             if self.console:
                 for name, rows in derived.items():
-                    rows.withColumn("output", F.lit(name)).show(20, truncate=False)
+                    print_rows(rows, name)
         finally:
             counts.unpersist()
 
@@ -189,7 +194,8 @@ class WindowRankingStream:
     def counts_path(self) -> str:
         return f"{self.folder}/counts"
 
-    def _run(self, no_data_batches: bool) -> None:
+    def _start(self, no_data_batches: bool, trigger: dict) -> list[StreamingQuery]:
+        """Start counting, and setting rejects aside, with the given trigger."""
         conf = self.spark.conf
         settings = {NO_DATA_BATCHES: "true" if no_data_batches else "false"}
         if self.state_partitions:
@@ -204,7 +210,7 @@ class WindowRankingStream:
         try:
             writer = (self.counts_stream().writeStream.outputMode("append")
                       .option("checkpointLocation", f"{self.folder}/checkpoints/counts")
-                      .trigger(availableNow=True))
+                      .trigger(**trigger))
             if self.publish == "per_batch":
                 counting = writer.foreachBatch(self._write_batch).start()
             else:
@@ -220,9 +226,12 @@ class WindowRankingStream:
             rejects = (self.rejects_stream().writeStream.format("parquet")
                        .option("checkpointLocation", f"{self.folder}/checkpoints/rejects")
                        .option("path", self.rejects_path)
-                       .trigger(availableNow=True).start())
+                       .trigger(**trigger).start())
             queries.append(rejects)
-        for query in queries:
+        return queries
+
+    def _run(self, no_data_batches: bool) -> None:
+        for query in self._start(no_data_batches, {"availableNow": True}):
             query.awaitTermination()
             if query.exception():
                 raise query.exception()
@@ -239,6 +248,16 @@ class WindowRankingStream:
         if query.exception():
             raise query.exception()
 
+    def start(self, every: str = "1 minute") -> list[StreamingQuery]:
+        """Keep reading new input and publish each window when it closes, until the queries are stopped.
+
+        Needs ``publish="per_batch"``, which ranks the windows of a micro-batch
+        within that batch. A later start resumes from the checkpoint.
+        """
+        if self.publish != "per_batch":
+            raise ValueError("a job that keeps running publishes per batch")
+        return self._start(True, {"processingTime": every})
+
     def run_available(self) -> None:
         """Process every file landed so far, one per micro-batch, then stop."""
         self._run(no_data_batches=False)
@@ -275,21 +294,21 @@ class TopicWindowRankingStream(WindowRankingStream):
     max_ahead_of_broker: str | None = "1 day"
 
     def events_stream(self) -> DataFrame:
-        """Accepted events; events stamped far ahead of their broker time are not counted.
+        """Accepted events; events stamped far ahead of their broker time are set aside.
 
         A record whose time was written in milliseconds parses as a date tens
         of thousands of years ahead and would move the watermark past every
         real window; ``max_ahead_of_broker`` (None to disable) bounds how far
-        an event may be ahead of its broker append time.
+        an event may be ahead of its broker append time. Those beyond it go to
+        the rejects table with the reason ``ahead_of_broker``.
         """
         events = kafka.accepted_records(self.records(), quarantine=self.quarantine)
         if self.max_ahead_of_broker:
-            limit = F.col("broker_time") + F.expr(f"INTERVAL {self.max_ahead_of_broker}")
-            events = events.where(F.col("event_time") <= limit)
+            events = events.where(kafka.near_broker_time(F.col("event_time"), self.max_ahead_of_broker))
         return events
 
     def rejects_stream(self) -> DataFrame:
-        return kafka.rejected_records(self.records())
+        return kafka.rejected_records(self.records(), self.max_ahead_of_broker)
 
     rejects_schema = "partition int, offset bigint, value string, reason string, broker_time timestamp"
 

@@ -1,10 +1,10 @@
 """Exactly-once streaming ingest of landed log files and topic records.
 
-Two queries share one source: accepted events go to the events table and
-rejected input to the rejects table, each through Spark's Parquet file sink,
-whose commit log makes every micro-batch land exactly once. Progress lives in
-the checkpoints, so a stopped job resumes where it left off: no input is lost
-and none is written twice, whatever the micro-batch sizes.
+One query writes accepted events and rejected input as two partitions of one
+table, so the input is read and parsed once. Spark's Parquet file sink lands
+every micro-batch exactly once through its commit log. Progress lives in the
+checkpoint, so a stopped job resumes where it left off: no input is lost and
+none is written twice, whatever the micro-batch sizes.
 """
 
 from __future__ import annotations
@@ -13,35 +13,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendwise.sources import kafka
-from trendwise.sources.lines import LINE_KEYS, accepted, parse_lines, rejected
+from trendwise.sources.kafka import BROKER_SCHEMA, INGEST_KEYS, INGEST_KEYS_SCHEMA, decode_records
+from trendwise.sources.lines import LINE_KEYS, LINE_KEYS_SCHEMA, LineIngest, ingest_rows, parse_lines, read_ingest
 from trendwise.streaming.files import read_landed_lines
 
-LINE_EVENTS_SCHEMA = ("file_name string, line_no bigint, user_id bigint, item_id bigint, category_id int, "
-                      "behavior string, epoch_s bigint, event_time timestamp")
-LINE_REJECTS_SCHEMA = "file_name string, line_no bigint, value string, reason string"
-RECORD_EVENTS_SCHEMA = ("partition int, offset bigint, key string, user_id bigint, item_id bigint, "
-                        "category_id int, behavior string, epoch_s bigint, event_time timestamp, "
-                        "broker_time timestamp")
-RECORD_REJECTS_SCHEMA = "partition int, offset bigint, value string, reason string, broker_time timestamp"
-
-
-def _sink(rows: DataFrame, folder: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{folder}/{name}")
-              .option("checkpointLocation", f"{folder}/checkpoints/{name}"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _await(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-
 
 @dataclass
 class IngestStream:
@@ -49,38 +27,42 @@ class IngestStream:
 
     spark: SparkSession
     folder: str
-    events_of: Callable[[], DataFrame]
-    rejects_of: Callable[[], DataFrame]
-    events_schema: str
-    rejects_schema: str
-
-    def start(self, available_now: bool = True) -> list[StreamingQuery]:
-        """Start both queries; with ``available_now`` they stop once caught up."""
-        return [_sink(self.events_of(), self.folder, "events", available_now),
-                _sink(self.rejects_of(), self.folder, "rejects", available_now)]
+    rows_of: Callable[[], DataFrame]
+    keys: list[str]
+    keys_schema: str
+    extra_schema: str = ""
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start ingesting: all that is there now, or, with a time between batches, until stopped."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (self.rows_of().writeStream.format("parquet").outputMode("append").partitionBy("table")
+                .option("path", f"{self.folder}/ingest").option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger).start())
 
     def run_available(self) -> None:
         """Ingest everything available now, then stop."""
-        _await(self.start(available_now=True))
+        query = self.start()
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+
+    def _tables(self) -> LineIngest:
+        return read_ingest(self.spark, self.keys, self.keys_schema, f"{self.folder}/ingest", self.extra_schema)
 
     def events(self) -> DataFrame:
-        return self.spark.read.schema(self.events_schema).parquet(f"{self.folder}/events")
+        return self._tables().events
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(self.rejects_schema).parquet(f"{self.folder}/rejects")
+        return self._tables().rejects
 
 
 def file_ingest(spark: SparkSession, landing: str, folder: str,
                 files_per_trigger: int | None = None) -> IngestStream:
     """Ingest of log files landing in ``landing``; each file is read whole, in landing order."""
-
-    def parsed() -> DataFrame:
-        return parse_lines(read_landed_lines(spark, landing, None, files_per_trigger))
-
-    return IngestStream(spark, folder.rstrip("/"),
-                        lambda: accepted(parsed(), LINE_KEYS),
-                        lambda: rejected(parsed(), LINE_KEYS),
-                        LINE_EVENTS_SCHEMA, LINE_REJECTS_SCHEMA)
+    return IngestStream(
+        spark, folder.rstrip("/"),
+        lambda: ingest_rows(parse_lines(read_landed_lines(spark, landing, None, files_per_trigger)), LINE_KEYS),
+        LINE_KEYS, LINE_KEYS_SCHEMA)
 
 
 def record_ingest(spark: SparkSession, records: Callable[[], DataFrame], folder: str) -> IngestStream:
@@ -90,7 +72,7 @@ def record_ingest(spark: SparkSession, records: Callable[[], DataFrame], folder:
     topic, starting_offsets=...)``; the starting position only applies to a
     fresh checkpoint.
     """
-    return IngestStream(spark, folder.rstrip("/"),
-                        lambda: kafka.accepted_records(records()),
-                        lambda: kafka.rejected_records(records()),
-                        RECORD_EVENTS_SCHEMA, RECORD_REJECTS_SCHEMA)
+    return IngestStream(
+        spark, folder.rstrip("/"),
+        lambda: ingest_rows(parse_lines(decode_records(records())), INGEST_KEYS, extra=[F.col("broker_time")]),
+        INGEST_KEYS, INGEST_KEYS_SCHEMA, BROKER_SCHEMA)

@@ -19,14 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwise.functions.time import epoch_to_time, floor_div
+from trendwise.functions.time import epoch_to_time, floor_div, is_event_time
 from trendwise.operators.ranking import ordering, rank_within, top_n
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_TOP_N, DEFAULT_WINDOWS, WindowSpec
 from trendwise.sources.lines import parse_lines
-
-# Files joined by name are broadcast up to this many rows; larger file lists
-# take a shuffle join, where adaptive execution splits skewed files.
-BROADCAST_FILES_LIMIT = 2_000_000
+from trendwise.sources.tables import stored
 
 
 def running_max(rows: DataFrame, order: str, value: str, out: str, block: int = 4096) -> DataFrame:
@@ -46,22 +43,17 @@ def running_max(rows: DataFrame, order: str, value: str, out: str, block: int =
             .drop("_block", "_in_block", "_carry"))
 
 
-def _join_files(rows: DataFrame, files: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    small = F.broadcast(files) if files.count() <= BROADCAST_FILES_LIMIT else files
-    return rows.join(small, on, how)
-
-
 def file_progress(lines: DataFrame, behavior: str = DEFAULT_BEHAVIOR) -> DataFrame:
     """Per landed file, in stream order.
 
     Columns: ``seq`` (1-based order by landing time, then name),
     ``file_name``, ``file_max_s`` (greatest accepted event time of the
     file), ``seen_max_s`` (greatest over files 1..seq), ``threshold_s``
-    (``M(seq)``, greatest over files 1..seq-2) and ``views``. The result is
-    one row per file, checkpointed to cut the lineage back to the lines.
+    (``M(seq)``, greatest over files 1..seq-2) and ``views``. The lines are
+    read once: all that follows works on one stored row per file.
     """
     parsed = parse_lines(lines)
-    ok = F.col("_event.reason").isNull()
+    ok = F.col("_event.reason").isNull() & is_event_time("_event.epoch_s")
     per_file = parsed.groupBy("file_name").agg(
         F.max("file_mtime").alias("file_mtime"),
         F.max(F.when(ok, F.col("_event.epoch_s"))).alias("file_max_s"),
@@ -73,15 +65,16 @@ def file_progress(lines: DataFrame, behavior: str = DEFAULT_BEHAVIOR) -> DataFra
     shifted = scanned.select((F.col("seq") + 2).alias("seq"), F.col("seen_max_s").alias("threshold_s"))
     progress = scanned.join(shifted, ["seq"], "left").select(
         "seq", "file_name", "file_mtime", "file_max_s", "seen_max_s", "threshold_s", "views")
-    return progress.checkpoint(eager=True)
+    return stored(progress, "file_progress")
 
 
 def views_with_threshold(lines: DataFrame, progress: DataFrame, behavior: str = DEFAULT_BEHAVIOR) -> DataFrame:
     """Accepted views of the lines with their file's ``seq`` and ``threshold_s``."""
     parsed = parse_lines(lines)
-    views = parsed.where(F.col("_event.reason").isNull() & (F.col("_event.behavior") == F.lit(behavior))).select(
+    views = parsed.where(F.col("_event.reason").isNull() & (F.col("_event.behavior") == F.lit(behavior))
+                         & is_event_time("_event.epoch_s")).select(
         "file_name", "line_no", F.col("_event.item_id").alias("item_id"), F.col("_event.epoch_s").alias("epoch_s"))
-    return _join_files(views, progress.select("file_name", "seq", "threshold_s"), ["file_name"])
+    return views.join(progress.select("file_name", "seq", "threshold_s"), ["file_name"])
 
 
 def dropped_windows(epoch_s: Column, threshold_s: Column, spec: WindowSpec) -> Column:
@@ -173,9 +166,8 @@ def window_emission(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS,
     total = progress.count()
     positions = positions.withColumn(
         "closed_seq", F.when(F.col("closed_seq") <= total, F.col("closed_seq")))
-    named = _join_files(positions, progress.select(F.col("seq").alias("closed_seq"),
-                                                   F.col("file_name").alias("closed_by")),
-                        ["closed_seq"], "left")
+    named = positions.join(progress.select(F.col("seq").alias("closed_seq"), F.col("file_name").alias("closed_by")),
+                           ["closed_seq"], "left")
     return named.select(epoch_to_time("_t").alias("window_end"), "closed_by", "closed_seq")
 
 

@@ -2,7 +2,7 @@
 
 ``foreachBatch`` may run a batch again after a failure. Each write goes to a
 new attempt id, and one commit log shared by the job's tables records which
-attempt holds a batch; a batch already in the log is skipped, and readers see
+attempt holds a batch; batches up to the last one in the log are skipped, and readers see
 only the logged attempt of every batch. A failed attempt is never read, so
 nothing has to be deleted. Batches without rows write nothing: running them
 again also gives no rows.
@@ -26,7 +26,7 @@ class BatchTables:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schemas = schemas
-        self._committed: set[int] | None = None
+        self._last: int | None = None
 
     @property
     def _commits(self) -> str:
@@ -43,9 +43,11 @@ class BatchTables:
         self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(self._commits)
 
     def committed(self, batch_id: int) -> bool:
-        if self._committed is None:
-            self._committed = {r["batch_id"] for r in self._commit_log().select("batch_id").distinct().collect()}
-        return batch_id in self._committed
+        """Whether a batch is done: batches run in order, so the last committed id says it."""
+        if self._last is None:
+            last = self._commit_log().agg(F.max("batch_id")).first()[0]
+            self._last = -1 if last is None else last
+        return batch_id <= self._last
 
     def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
         """Write every table's rows as batch ``batch_id`` unless it is committed."""
@@ -66,7 +68,7 @@ class BatchTables:
         (self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self._commits))
-        self._committed.add(batch_id)
+        self._last = batch_id
         return True
 
     def read(self, name: str) -> DataFrame:
