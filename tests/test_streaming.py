@@ -114,6 +114,15 @@ def test_per_batch_publishing_matches_chained(spark, scratch):
         assert sorted(per_batch.table(name).collect()) == sorted(chained.table(name).collect())
 
 
+def test_a_long_delay_loses_no_view(spark, scratch):
+    """A watermark delay longer than any lateness gives the counts of a batch over all lines."""
+    land_files(f"{scratch}/landing", MIXED_FILES)
+    job = WindowRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), state_partitions=2, delay="1 day")
+    job.run_available()
+    job.close_input()
+    assert job.table("counts").agg(F.sum("cnt")).first()[0] == 12 * 11
+
+
 def test_non_views_move_event_time(spark, scratch):
     # A view, then two carts an hour later: the first cart must close the view's windows.
     land_files(f"{scratch}/landing", [[f"1,5,1,pv,{T0}"], [f"1,6,1,cart,{T0 + 4000}"], [f"1,6,1,cart,{T0 + 4001}"]])
