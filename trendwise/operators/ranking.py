@@ -114,19 +114,13 @@ def entries_exits(ranked: DataFrame, slide_s: int, key: str = "item_id") -> Data
                     F.coalesce("_c", "_pc").alias("cnt")))
 
 
-def rising(counts: DataFrame, lag_s: int, n: int, key: str = "item_id") -> DataFrame:
-    """Keys whose count grew most against the window ``lag_s`` seconds earlier.
+def rising(compared: DataFrame, n: int, key: str = "item_id") -> DataFrame:
+    """Keys whose count grew most against an earlier window.
 
-    Only keys counted in the later window qualify; a key absent earlier
-    counts 0 there. Returns ``window_end, row_num, key, cnt, previous_cnt,
-    growth`` for the top ``n`` positive growths (ties: smaller key first).
+    ``compared`` has ``window_end, key, cnt, previous_cnt``. Returns ``window_end,
+    row_num, key, cnt, previous_cnt, growth`` for the top ``n`` positive growths
+    (ties: smaller key first).
     """
-    previous = counts.select(
-        (F.col("window_end") + F.expr(f"INTERVAL {lag_s} SECONDS")).alias("window_end"),
-        key, F.col("cnt").alias("previous_cnt"))
-    joined = (counts.join(previous, ["window_end", key], "left")
-              .withColumn("previous_cnt", F.coalesce("previous_cnt", F.lit(0)))
-              .withColumn("growth", F.col("cnt") - F.col("previous_cnt"))
-              .where(F.col("growth") > 0))
-    ranked = top_n(joined, ["window_end"], [F.col("growth").desc(), F.col(key).asc()], n)
+    grown = compared.withColumn("growth", F.col("cnt") - F.col("previous_cnt")).where((F.col("cnt") > 0) & (F.col("growth") > 0))
+    ranked = top_n(grown, ["window_end"], [F.col("growth").desc(), F.col(key).asc()], n)
     return ranked.select("window_end", "row_num", key, "cnt", "previous_cnt", "growth")

@@ -102,6 +102,22 @@ def sliding_counts(rows: DataFrame, keys: list[str],
     return panes_to_windows(panes, keys, list(measures), spec)
 
 
+def compared_counts(rows: DataFrame, keys: list[str], lag_s: int, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """``keys, window_end, cnt, previous_cnt``: counts beside those of the window ``lag_s`` seconds earlier.
+
+    Each pane is added to the windows that hold it and to the later windows
+    compared with those, in one grouping. ``lag_s`` must be a multiple of the slide.
+    """
+    lag = lag_s // spec.slide_s
+    panes = pane_counts(rows, keys, {"cnt": None}, spec).repartition(*keys)
+    spread = panes.select(*keys, "cnt", "_pane", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes + lag)).alias("_end"))
+    age = F.col("_end") - F.col("_pane")
+    summed = spread.groupBy(*keys, "_end").agg(
+        F.sum(F.when(age <= spec.panes, F.col("cnt")).otherwise(0)).alias("cnt"),
+        F.sum(F.when(age > lag, F.col("cnt")).otherwise(0)).alias("previous_cnt"))
+    return summed.select(*keys, epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"), "cnt", "previous_cnt")
+
+
 def window_counts(events: DataFrame, behavior: str = DEFAULT_BEHAVIOR,
                   spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """``item_id, window_end, cnt``: views of each item in each sliding window."""

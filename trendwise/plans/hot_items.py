@@ -217,8 +217,7 @@ def item_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def rising_items(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N,
                  spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Per window, the items whose views grew most against the previous non-overlapping window."""
-    counts = windows.window_counts(behavior_log(spark, folder), spec=spec)
-    return ranking.rising(counts, spec.size_s, n)
+    return ranking.rising(windows.compared_counts(windows.views(behavior_log(spark, folder)), ["item_id"], spec.size_s, spec), n)
 
 
 def bot_filtered_top_items(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N,
