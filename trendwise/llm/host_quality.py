@@ -103,7 +103,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_symbols_per_word: float = 0.1,
-    max_dup_line_share: float = 0.3,
+    max_dup_line_share: float = 0.5,
     trusted_rate: float = 0.01,
     blocked_rate: float = 0.8,
 ) -> DataFrame:
