@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendwise.llm.common import written
+
 _WORD = re.compile(r"\w+")
 _BUCKETS = 1 << 20
 _PREFIXES = (4, 5, 6)
@@ -67,38 +69,36 @@ class ToxicityModel:
         return score
 
 
-def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_evidence: float = 7.0,
-                        min_lift: float = 3.0, penalty: float = 1e-4, steps: int = 400, rate: float = 0.05
-                        ) -> ToxicityModel:
-    """Trains on the features of toxic and of unlabelled texts; ``prior`` is the toxic share of all text.
+def telling_features(sample: DataFrame, positive: int, unlabelled: int, min_lift: float = 3.0, min_evidence: float = 7.0
+                     ) -> list[int]:
+    """Features that set toxic texts apart, from a ``sample`` of (positive, features).
+
+    They are ``min_lift`` times as frequent in toxic as in unlabelled text, and
+    chance hardly explains that: the log-likelihood ratio against the
+    unlabelled rate reaches ``min_evidence``.
+    """
+    counts = sample.select("positive", F.explode(F.array_distinct("features")).alias("feature")).groupBy("feature").agg(
+        F.count_if("positive").alias("found"), F.count_if(~F.col("positive")).alias("elsewhere"))
+    expected = (F.col("elsewhere") + 1) * (positive / max(1, unlabelled))
+    evidence = F.col("found") * F.log(F.col("found") / expected) - (F.col("found") - expected)
+    return sorted(row["feature"] for row in counts.where(
+        (F.col("found") >= min_lift * expected) & (evidence >= min_evidence)).select("feature").collect())
+
+
+def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, chosen: list[int],
+                        penalty: float = 1e-4, steps: int = 400, rate: float = 0.05) -> ToxicityModel:
+    """Trains on toxic and unlabelled texts, each given as positions in the ``chosen`` features.
 
-    Features enter the model if they are ``min_lift`` times as frequent in toxic
-    as in unlabelled text and chance hardly explains that: the log-likelihood
-    ratio against the unlabelled rate must reach ``min_evidence``. Copies of an
-    example count once. Without toxic examples every text scores the prior.
+    ``prior`` is the toxic share of all text. Without toxic examples every text
+    scores the prior.
     """
     prior = min(max(prior, 1e-3), 0.5)
     log_odds = float(np.log(prior / (1 - prior)))
-    positive = list({features.tobytes(): features for features in positive}.values())
-    if not positive or not unlabelled:
+    if not positive or not unlabelled or not chosen:
         return ToxicityModel({}, log_odds)
-
-    def frequency(texts):
-        counts = np.zeros(_BUCKETS, dtype=np.int64)
-        for features in texts:
-            counts[np.unique(features)] += 1
-        return counts
-
-    in_positive, in_unlabelled = frequency(positive), frequency(unlabelled)
-    expected = (in_unlabelled + 1) * (len(positive) / len(unlabelled))
-    evidence = in_positive * np.log(np.maximum(in_positive, 1) / expected) - (in_positive - expected)
-    chosen = np.flatnonzero((in_positive >= min_lift * expected) & (evidence >= min_evidence))
-    column = np.full(_BUCKETS, -1, dtype=np.int64)
-    column[chosen] = np.arange(len(chosen))
-    texts = [column[f] for f in [*positive, *unlabelled]]
-    texts = [c[c >= 0] for c in texts]
+    texts = [*positive, *unlabelled]
     row = np.repeat(np.arange(len(texts)), [len(c) for c in texts])
-    col = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
+    col = np.concatenate(texts).astype(np.int64)
     n_pos, n_all = len(positive), len(texts)
 
     weights, bias = np.zeros(len(chosen)), log_odds
@@ -124,7 +124,7 @@ def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray]
         scale = rate * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
         weights -= scale * first / (np.sqrt(second) + 1e-8)
         bias -= scale * bias_first / (np.sqrt(bias_second) + 1e-8)
-    return ToxicityModel(dict(zip(chosen.tolist(), weights.tolist())), float(bias))
+    return ToxicityModel(dict(zip(chosen, weights.tolist())), float(bias))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_positive: int = 3000,
@@ -154,11 +154,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_positi
         F.lit(True).alias("positive"), features(text).alias("features"))
     unlabelled = drawn(pool.where(F.col(text).isNotNull()), max_unlabelled, n, 2).select(
         F.lit(False).alias("positive"), features(text).alias("features"))
-    sample = positive.union(unlabelled).toPandas()
-    chosen = sample["positive"].astype(bool)
-    texts = [np.asarray(f, dtype=np.int64) for f in sample["features"]]
-    return fit_non_negative_pu([t for t, toxic in zip(texts, chosen) if toxic],
-                               [t for t, toxic in zip(texts, chosen) if not toxic], prior)
+    # Copies of an example count once.
+    sample = written(positive.dropDuplicates(["features"]).union(unlabelled), "toxicity-sample")
+    size = sample.agg(F.count_if("positive").alias("positive"), F.count_if(~F.col("positive")).alias("unlabelled")).first()
+    if not size["positive"]:
+        return fit_non_negative_pu([], [], prior, [])
+    chosen = telling_features(sample, size["positive"], size["unlabelled"])
+    place = np.full(_BUCKETS, -1, dtype=np.int32)
+    place[chosen] = np.arange(len(chosen))
+
+    def places(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda found: (at := place[found.astype(np.int64)])[at >= 0])
+
+    # Only what the model can use reaches the driver.
+    small = sample.select("positive", F.pandas_udf(places, "array<int>")("features").alias("places")).toPandas()
+    return fit_non_negative_pu(small["places"][small["positive"]].tolist(), small["places"][~small["positive"]].tolist(),
+                               prior, chosen)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text",
