@@ -56,5 +56,11 @@ def test_one_small_host_is_not_condemned(spark):
     assert kept[502] and not kept[500]
 
 
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "site", "mine", 5)], "doc_id long, text string, source string, words string, lines int")
+    row = judge_quality(docs).first()
+    assert (row.words, row["lines"], row.n_words) == ("mine", 5, 2)
+
+
 def test_no_rows(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

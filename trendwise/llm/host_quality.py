@@ -22,8 +22,8 @@ _SPACE = r"[\\x20\\x09-\\x0D]+"
 # windows together in order; neighbours with equal hashes are compared word by
 # word. One-element arrays bind intermediate values, so each is computed once.
 _REPEATED_WORDS = """
-CASE WHEN size(words) < 4 THEN 0L ELSE
-transform(array(words), w ->
+CASE WHEN size(_words) < 4 THEN 0L ELSE
+transform(array(_words), w ->
  transform(array(length(bin(size(w)))), b ->
   transform(array(sort_array(transform(sequence(0, size(w) - 3), i ->
       shiftleft(shiftright(xxhash64(get(w, i), get(w, i + 1), get(w, i + 2)), b), b) | i))), keys ->
@@ -56,17 +56,17 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     one) and ``n_repeat_words``, all long. A null text counts as empty.
     """
     split = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumns({
-        "words": F.expr(f"array_remove(split(_text, '{_SPACE}'), '')"),
-        "lines": F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"),
+        "_words": F.expr(f"array_remove(split(_text, '{_SPACE}'), '')"),
+        "_lines": F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"),
     })
     return split.withColumns({
-        "n_words": F.size("words").cast("long"),
-        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_lines": F.size("lines").cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.expr(REPEATED_WORDS_SQL).cast("long"),
-    }).drop("_text", "words", "lines")
+    }).drop("_text", "_words", "_lines")
 
 
 def host_rates(measured: DataFrame, failed: str = "failed", host: str = "source") -> DataFrame:
