@@ -56,5 +56,5 @@ def test_cut_runs_joins_runs_of_one_place():
     run = dict(source=1, shift=5)
     text = " ".join(map(str, range(100)))
     runs = [run | dict(start=10, end=40), run | dict(start=35, end=70), dict(source=2, shift=0, start=0, end=9)]
-    assert cut_runs(text, runs, 50) == " ".join(map(str, [*range(10), *range(70, 100)]))
-    assert cut_runs(text, runs[:1], 50) == text
+    assert cut_runs(text, runs, 50) == (" ".join(map(str, [*range(10), *range(70, 100)])), 60)
+    assert cut_runs(text, runs[:1], 50) == (text, 0)

@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwise.settings import new_run_dir
+from trendwise.sources.tables import stored as written
+
+__all__ = ["table", "text_crc32", "written"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back.
-
-    Later steps read the files, so lost executors cost no recomputation and an
-    expensive input is computed once however often it is used.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_crc32(column: str | Column) -> Column:
     """CRC-32 of a value written as text, the usual key for held-out folds."""
     return F.crc32(F.col(column).cast("string") if isinstance(column, str) else column.cast("string"))

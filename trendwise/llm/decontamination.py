@@ -79,7 +79,7 @@ def _windows(rows: DataFrame, size: int, sizes: list[int], passes: np.ndarray |
                 for width in ([min(size, len(masked))] if passes is None else sizes):
                     if not min(sizes) <= width <= len(masked):
                         continue
-                    hashes = window_hashes(masked, width)
+                    hashes = window_hashes(masked, width).view(np.int64)
                     filled = np.append(0, np.cumsum(slot))
                     good = 2 * (filled[width:] - filled[:-width]) <= width
                     of = int(good.sum())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwise.llm.common import written
-from trendwise.llm.words import WordCodes, window_hashes
+from trendwise.llm.words import window_hashes, window_minima, word_hashes
 
 
 def _fingerprints(docs: DataFrame, line: int, around: bool) -> DataFrame:
@@ -29,26 +29,31 @@ def _fingerprints(docs: DataFrame, line: int, around: bool) -> DataFrame:
     text's ends. They are enough to extend a match.
     """
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes()
+        distance = np.arange(1, line + 1)
         for batch in batches:
-            parts = []
+            keys, places, marks, beside = [], [], [], []
             for key, text in zip(batch["doc_id"], batch["text"]):
-                words = codes.of(text)
+                words = word_hashes(text)
                 hashes = window_hashes(words, line)
-                if not len(hashes):
+                at = window_minima(hashes, line + 1)
+                if not len(at):
                     continue
-                windows = np.lib.stride_tricks.sliding_window_view(hashes, min(line + 1, len(hashes)))
-                at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-                part = {"hash": hashes[at], "doc_id": np.full(len(at), key), "at": at.astype(np.int32)}
+                keys.append(np.full(len(at), key))
+                places.append(at)
+                marks.append(hashes[at])
                 if around:
-                    padded = np.zeros(len(words) + 2 * line, dtype=np.uint8)
-                    padded[line:-line] = 1 + words % 15
-                    beside = np.lib.stride_tricks.sliding_window_view(padded, line)
-                    packed = beside[at][:, ::-1] << 4 | beside[at + 2 * line]
-                    part["around"] = [row.tobytes() for row in packed]
-                parts.append(pd.DataFrame(part))
-            if parts:
-                yield pd.concat(parts)
+                    short = np.zeros(len(words) + 2 * line, dtype=np.uint8)
+                    short[line:-line] = 1 + (words & np.uint64(0xFFFF)).astype(np.uint16) % 15
+                    first = at[:, None] + line
+                    beside.append(short[first - distance] << 4 | short[first + (line - 1 + distance)])
+            if not keys:
+                continue
+            out = {"hash": np.concatenate(marks).view(np.int64), "doc_id": np.concatenate(keys),
+                   "at": np.concatenate(places).astype(np.int32)}
+            if around:
+                data = np.concatenate(beside).tobytes()
+                out["around"] = [data[i:i + line] for i in range(0, len(data), line)]
+            yield pd.DataFrame(out)
 
     return docs.mapInPandas(mark, "hash long, doc_id long, at int" + ", around binary" * around)
 
@@ -62,11 +67,12 @@ def repeated_runs(docs: DataFrame, line: int = 25, doc_id: str = "doc_id", text:
     """
     texts = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    repeated = _fingerprints(texts, line, around=False).groupBy("hash").agg(
-        F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "source")
+    # Tables written before they are joined leave Spark free to split a passage that very many texts share.
+    repeated = written(_fingerprints(texts, line, around=False).groupBy("hash").agg(
+        F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "source"), "repeated-hashes")
     found = written(_fingerprints(texts, line, around=True).join(repeated, "hash"), "repeated-lines")
-    first = found.where("doc_id = source").groupBy("hash").agg(F.min(F.struct("at", "around")).alias("first")).select(
-        "hash", F.col("first.at").alias("first_at"), F.col("first.around").alias("first_around"))
+    first = written(found.where("doc_id = source").groupBy("hash").agg(F.min(F.struct("at", "around")).alias("first")).select(
+        "hash", F.col("first.at").alias("first_at"), F.col("first.around").alias("first_around")), "first-lines")
 
     def reach(here: pd.Series, there: pd.Series) -> pd.DataFrame:
         a = np.frombuffer(b"".join(here), dtype=np.uint8).reshape(-1, line)
@@ -84,8 +90,8 @@ def repeated_runs(docs: DataFrame, line: int = 25, doc_id: str = "doc_id", text:
         F.collect_set("run").alias("runs"))
 
 
-def cut_runs(text: str, runs: list, min_words: int) -> str:
-    """The text without its repeated runs of at least ``min_words`` words."""
+def cut_runs(text: str, runs: list, min_words: int) -> tuple[str, int]:
+    """The text without its repeated runs of at least ``min_words`` words, and the number of words removed."""
     spans: list[list[int]] = []
     current = None
     for run in sorted(runs, key=lambda r: (r["source"], r["shift"], r["start"], r["end"])):
@@ -97,9 +103,9 @@ def cut_runs(text: str, runs: list, min_words: int) -> str:
             current = place
     spans = sorted(s for s in spans if s[1] - s[0] >= min_words)
     if not spans:
-        return text
-    kept, done, span, gap = [], 0, 0, False
-    for i, word in enumerate(re.finditer(r"\S+", text)):
+        return text, 0
+    kept, done, span, gap, removed = [], 0, 0, False, 0
+    for i, word in enumerate(re.finditer(r"[^\x00-\x20]+", text)):
         while span < len(spans) and i >= spans[span][1]:
             span += 1
         inside = span < len(spans) and spans[span][0] <= i
@@ -108,11 +114,12 @@ def cut_runs(text: str, runs: list, min_words: int) -> str:
         elif gap and not inside:
             done = word.start()
         gap = inside
+        removed += inside
         if span == len(spans) and not inside:
             break
     if not gap:
         kept.append(text[done:])
-    return "".join(kept).rstrip() if gap else "".join(kept)
+    return "".join(kept).rstrip() if gap else "".join(kept), removed
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text",
@@ -120,15 +127,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str =
     """``docs`` with every later copy of a run of ``min_words`` or more words deleted from ``text``.
 
     The copy in the document with the smallest id stays. All rows and columns
-    come back, in any order; the number of ``removed`` words is added. A document that only
-    repeats others keeps its row with an empty text. Rows with a null id or
-    text are unchanged, and rows with the same id are taken as one document.
+    come back, in any order; the number of ``removed`` words is added. A
+    document that only repeats others keeps its row with an empty text. Rows
+    with a null id or text are unchanged, and rows with the same id are taken as
+    one document.
     """
     runs = repeated_runs(docs, min_words // 2, doc_id, text).select(F.col("doc_id").alias("_run_doc"), F.col("runs").alias("_runs"))
 
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        out = [(t, 0) if r is None or t is None else (c := cut_runs(t, list(r), min_words), len(t.split()) - len(c.split()))
-               for t, r in zip(texts, found)]
+        out = [(t, 0) if r is None or t is None else cut_runs(t, list(r), min_words) for t, r in zip(texts, found)]
         return pd.DataFrame(out, columns=["text", "removed"])
 
     joined = docs.join(runs, F.col(doc_id) == F.col("_run_doc"), "left")

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 
-_CHARS_AT_ONCE = 1 << 20
+_CHARS_AT_ONCE = 1 << 18
 _REMEMBERED_WORDS = 500_000
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def text_parts(text: str) -> Iterator[str]:
-    """A long text in parts cut at white space, so that its words need not all be held at once."""
+    """A long text in parts cut at spaces or line ends, so that its words need not all be held at once."""
     at = 0
     while len(text) - at > _CHARS_AT_ONCE:
         end = at + _CHARS_AT_ONCE
-        while end < len(text) and not text[end].isspace():
+        while end < len(text) and text[end] not in " \n\t":
             end += 1
         yield text[at:end]
         at = end
@@ -43,14 +44,52 @@ class WordCodes(dict):
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of the hash base and of its inverse, modulo 2^64."""
+    steps = np.full((2, size), [[_BASE], [pow(_BASE, -1, 1 << 64)]], dtype=np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
+
+
+def _polynomials(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Mixed polynomial hashes of ranges of ``values``, the same wherever a range stands."""
+    powers, inverse = _powers(1 << max(10, (len(values) + 1).bit_length()))
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverse[:len(sums)][starts]
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of every word; words are parted by ASCII white space and control characters."""
+    found = []
+    for part in text_parts(text):
+        data = np.frombuffer(part.encode("utf-8", "replace"), dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], data > 32, [False])).view(np.int8)))
+        found.append(_polynomials(data, edges[::2], edges[1::2]))
+    return found[0] if len(found) == 1 else np.concatenate(found)
+
+
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every window of ``size`` consecutive codes."""
-    count = len(codes) - size + 1
-    if count <= 0:
+    if len(codes) < size:
+        return np.zeros(0, dtype=np.uint64)
+    return _polynomials(codes.astype(np.uint64), slice(0, len(codes) - size + 1), slice(size, None))
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Positions of the smallest hash of each window of ``width``, the first of equal ones, each once."""
+    if not len(hashes):
         return np.zeros(0, dtype=np.int64)
-    codes, hashes = codes.astype(np.uint64), np.zeros(count, dtype=np.uint64)
-    for i in range(size):
-        hashes = hashes * _BASE + codes[i:i + count]
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    return (hashes ^ hashes >> np.uint64(32)).view(np.int64)
+    # The upper half of a hash decides; the lower half makes room for its position.
+    least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+    width, span = min(width, len(hashes)), 1
+    while span < width:
+        step = min(span, width - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    changed = np.append(True, least[1:] != least[:-1])
+    return (least[changed] & np.uint64(0xFFFFFFFF)).astype(np.int64)
