@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from trendwise.llm.main_text import DEFAULT_WEIGHTS, extract_text, learn_weights, main_texts
@@ -23,6 +25,13 @@ def test_extract(page, expected):
     assert extract_text(page, DEFAULT_WEIGHTS) == expected
 
 
+@pytest.mark.parametrize("piece", ['<p title="', "<div>", "<", "<b>x</i>", "<!", "<p <", "&", "<p class='a'>x"])
+def test_odd_markup_takes_linear_time(piece):
+    started = time.process_time()
+    extract_text(piece * 30_000 + "x", DEFAULT_WEIGHTS)
+    assert time.process_time() - started < 8
+
+
 def test_weights_follow_the_templates(spark):
     """Where some pages mark the article, pages of the same template without the mark profit."""
     filler = "".join(f"<p class='para'>Sentence {i} of the text.</p>" for i in range(9))

@@ -19,12 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Every alternative but the two that may end the page stops within bounds, so that odd markup costs no more than its length.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe|object|canvas)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"|<(?P<end2>/?)(?P<name2>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs2>[^>]*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^<>"']++|"[^"]{0,4000}+"|'[^']{0,4000}+'){0,99}+)>"""
+    r"|<(?P<end2>/?)(?P<name2>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs2>[^<>]*+)>"
+    r"|<[!?/][^<>]*+>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
@@ -70,6 +71,11 @@ class _Page:
 
 def _read(page: str, weights: dict[str, float], learning: bool = False) -> _Page:
     out, stack, at, new_block = _Page(), [_Element("")], 0, True
+    unclosed: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        unclosed.subtract(e.name for e in stack[depth:])
+        del stack[depth:]
 
     def text(part: str) -> None:
         nonlocal new_block
@@ -97,21 +103,21 @@ def _read(page: str, weights: dict[str, float], learning: bool = False) -> _Page
             new_block = True
         out.items.append((min(_TAG_SCORE, weights.get(name, 0.0)), None, False, False))
         if mark["end"] or mark["end2"]:
-            if any(e.name == name for e in stack):
-                while stack.pop().name != name:
-                    pass
+            if unclosed[name]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name))
             continue
         if name in VOID:
             continue
         if name not in INLINE:      # a block ends an open paragraph, and an item the item before it
             closes = name if name in ("li", "td", "tr", "dt", "dd", "option") else "p"
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if unclosed[closes] else ():
                 if stack[i].name == closes:
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i].name not in INLINE:
                     break
         stack.append(_open(name, mark["attrs"] or mark["attrs2"] or "", stack[-1], weights))
+        unclosed[name] += 1
     text(page[at:])
     return out
 
