@@ -35,7 +35,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One document, that with the smallest id, of each group of near copies.
+
+    Rows that repeat a document's id are that document; rows without an id stay.
+    """
     copies = near_duplicates(docs, SIMHASH_SHINGLE, SIMHASH_RADIUS).where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
