@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars around component minima. Rounds grow with the logarithm of the
     longest chain; node lists are never gathered. Self-links count as nodes.
     """
+    edges = written(edges, "edges")
     ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     links, before = written(edges.where("a <> b").select(*ends).distinct(), "links"), None
