@@ -124,7 +124,9 @@ def judge_quality(
         "failed", F.col("base_failed") | (F.col("n_symbols") > max_symbols_per_word * F.col("n_words"))
         | (F.col("n_dup_lines") > max_dup_line_share * F.col("n_lines")))
     measured = written(measured.drop(text), "text-measures")
-    judged = measured.join(host_rates(measured, host=host).select(host, "host_rate"), host, "left")
+    # A table of known size: few hosts are broadcast, many are shuffled and a large host split.
+    rates = written(host_rates(measured, host=host).select(host, "host_rate"), "host-rates")
+    judged = measured.join(rates, host, "left")
     rate = F.coalesce(F.col("host_rate"), F.lit((trusted_rate + blocked_rate) / 2))
     return judged.withColumn("kept", ~F.col("base_failed") & (rate < blocked_rate)
                              & (~F.col("failed") | (rate < trusted_rate)))
