@@ -18,15 +18,52 @@ def test_passages_anywhere_in_a_line(spark):
         expected[i] = texts[i].split() if i < 6 else head + tail
     rows = cleaned(spark, texts)
     for i in texts:
-        # A neighbouring word is taken for part of the passage once in fifteen times.
         got = rows[i].text.split()
-        assert len(expected[i]) - 6 <= len(got) <= len(expected[i]), i
-        assert set(got) <= set(expected[i])
+        assert got == expected[i], i
         assert rows[i].removed_words == len(texts[i].split()) - len(got)
         if i < 6:
             assert rows[i].text == texts[i]
 
 
+def test_an_earlier_part_of_a_passage_saves_no_copy(spark):
+    """The first of three documents has 49 words of the passage, the others have it in full."""
+    texts, heads = {}, {}
+    for i in range(0, 120, 3):
+        passage = words(5000 + i, 55)
+        for k, part in enumerate((passage[3:52], passage, passage)):
+            heads[i + k] = words(9000 + i + k, 40)
+            texts[i + k] = " ".join(heads[i + k] + part + words(7000 + i + k, 40))
+    rows = cleaned(spark, texts)
+    for i in texts:
+        expected = " ".join(heads[i] + words(7000 + i, 40)) if i % 3 == 2 else texts[i]
+        assert rows[i].text == expected, i
+
+
+def test_copies_may_come_from_several_documents(spark):
+    """Each deleted window has an earlier copy, and every window without one stays."""
+    rng, texts, expected, seen = random.Random(6), {}, {}, set()
+    passages = [words(300 + i, 150) for i in range(4)]
+    for i in range(80):
+        text = []
+        for _ in range(3):
+            passage, at = rng.choice(passages), rng.randint(0, 90)
+            text += passage[at:at + rng.randint(20, 140)] + words(1000 + 7 * i + len(text), rng.randint(1, 30))
+        copied = set()
+        windows = [tuple(text[at:at + 50]) for at in range(len(text) - 49)]
+        for at, window in enumerate(windows):
+            if window in seen:
+                copied.update(range(at, at + 50))
+            seen.add(window)
+        texts[i], expected[i] = " ".join(text), " ".join(w for at, w in enumerate(text) if at not in copied)
+    rows = cleaned(spark, texts)
+    assert {i: r.text for i, r in rows.items()} == expected
+
+
+def test_a_text_of_one_word_keeps_its_first_passage(spark):
+    rows = cleaned(spark, {1: "la " * 400, 2: "la " * 60})
+    assert rows[1].text.split() == ["la"] * 50 and rows[2].text == ""
+
+
 def test_shorter_runs_and_clean_texts_stay(spark):
     shared = words(1, 45)
     texts = {i: " ".join(words(100 + i, 60) + shared + words(200 + i, 60)) for i in range(20)}

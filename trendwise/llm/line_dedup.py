@@ -1,10 +1,13 @@
 """Removes passages that repeat across documents, by winnowing.
 
 Crawled passages begin and end anywhere in a line, so lines are laid anew: a
-line is any stretch of 25 consecutive words. Of the hashes of 26 neighbouring
-lines the smallest is a fingerprint, which guarantees that every repeated run of
-50 words shares one. Fingerprints are joined to their first occurrence, the
-match is extended both ways word by word, and later occurrences are deleted.
+line is any stretch of 25 consecutive words. Every window of 50 words is filed
+under the line in it with the smallest hash, and neighbouring windows of the
+same line form a segment. A repeated window has a repeated line, so all others
+are left out early. Of equal segments all but the earliest are copies
+throughout; only where the same line stands in different segments are windows
+compared one by one. Every window that occurs earlier is deleted, wherever
+that is, so further documents never bring a deleted passage back.
 """
 
 from __future__ import annotations
@@ -14,94 +17,102 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwise.llm.common import written
-from trendwise.llm.words import window_hashes, window_minima, word_hashes
+from trendwise.llm.words import minima_and_windows, range_hashes, window_hashes, word_hashes
 
 
-def _fingerprints(docs: DataFrame, line: int, around: bool) -> DataFrame:
-    """``(hash, doc_id, at)`` of each window's smallest line hash.
+def _segments(docs: DataFrame, width: int) -> DataFrame:
+    """``(line, hash, doc_id, start, end)`` of each segment: its line's hash, its own, and its words' places."""
+    line = width // 2
 
-    ``around`` adds four bits of each word next to the line, one byte for the
-    words at the same distance before and after it; zero bits stand for the
-    text's ends. They are enough to extend a match.
-    """
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        distance = np.arange(1, line + 1)
         for batch in batches:
-            keys, places, marks, beside = [], [], [], []
+            found = []
             for key, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text)
-                hashes = window_hashes(words, line)
-                at = window_minima(hashes, line + 1)
-                if not len(at):
+                if len(words) < width:
                     continue
-                keys.append(np.full(len(at), key))
-                places.append(at)
-                marks.append(hashes[at])
-                if around:
-                    short = np.zeros(len(words) + 2 * line, dtype=np.uint8)
-                    short[line:-line] = 1 + (words & np.uint64(0xFFFF)).astype(np.uint16) % 15
-                    first = at[:, None] + line
-                    beside.append(short[first - distance] << 4 | short[first + (line - 1 + distance)])
-            if not keys:
-                continue
-            out = {"hash": np.concatenate(marks).view(np.int64), "doc_id": np.concatenate(keys),
-                   "at": np.concatenate(places).astype(np.int32)}
-            if around:
-                data = np.concatenate(beside).tobytes()
-                out["around"] = [data[i:i + line] for i in range(0, len(data), line)]
-            yield pd.DataFrame(out)
-
-    return docs.mapInPandas(mark, "hash long, doc_id long, at int" + ", around binary" * around)
-
-
-def repeated_runs(docs: DataFrame, line: int = 25, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                lines = window_hashes(words, line)
+                at, start = minima_and_windows(lines, width - line + 1)
+                end = np.append(start[1:], len(words) - width + 1) + width - 1
+                found.append((lines[at], range_hashes(words, start, end), np.full(len(at), key), start, end))
+            if found:
+                lines, hashes, keys, starts, ends = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"line": lines.view(np.int64), "hash": hashes.view(np.int64), "doc_id": keys,
+                                    "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
+
+    return docs.mapInPandas(mark, "line long, hash long, doc_id long, start int, end int")
+
+
+def _windows(docs: DataFrame, width: int) -> DataFrame:
+    """``(hash, doc_id, start, end)`` of each window in the ``segments`` of each document."""
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for key, text, segments in zip(batch["doc_id"], batch["text"], batch["segments"]):
+                hashes = window_hashes(word_hashes(text), width)
+                inside = np.zeros(len(hashes), dtype=bool)
+                for segment in segments:
+                    inside[segment["start"]:segment["end"] - width + 1] = True
+                at = np.flatnonzero(inside)
+                found.append((hashes[at], np.full(len(at), key), at))
+            if found:
+                hashes, keys, starts = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"hash": hashes.view(np.int64), "doc_id": keys, "start": starts.astype(np.int32),
+                                    "end": (starts + width).astype(np.int32)})
+
+    return docs.mapInPandas(mark, "hash long, doc_id long, start int, end int")
+
+
+def _copied(width: int) -> Column:
+    """The words of a later copy; where it overlaps the ``first`` one in its own document, only those beyond that."""
+    shift = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("start") - F.col("first.start")).otherwise(width)
+    return F.struct((F.col("start") + F.greatest(F.lit(0), width - shift)).cast("int").alias("start"), "end")
+
+
+def repeated_runs(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, runs)``: for each document the stretches of words that occur earlier.
 
-    A run has its first word, the word after its last, the earlier document and
-    the distance to it there. "Earlier" means in the document with the
-    smallest id that has the fingerprint, or further up in the same document.
+    A run has its first word and the word after its last. Together the runs
+    cover every window of ``width`` words that a document with a smaller id has,
+    or that stands further up in the same document.
     """
     texts = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    place = F.struct("doc_id", "start")
     # Tables written before they are joined leave Spark free to split a passage that very many texts share.
-    repeated = written(_fingerprints(texts, line, around=False).groupBy("hash").agg(
-        F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "source"), "repeated-hashes")
-    found = written(_fingerprints(texts, line, around=True).join(repeated, "hash"), "repeated-lines")
-    first = written(found.where("doc_id = source").groupBy("hash").agg(F.min(F.struct("at", "around")).alias("first")).select(
-        "hash", F.col("first.at").alias("first_at"), F.col("first.around").alias("first_around")), "first-lines")
-
-    def reach(here: pd.Series, there: pd.Series) -> pd.DataFrame:
-        a = np.frombuffer(b"".join(here), dtype=np.uint8).reshape(-1, line)
-        b = np.frombuffer(b"".join(there), dtype=np.uint8).reshape(-1, line)
-        before, after = a >> 4, a & 15
-        return pd.DataFrame({
-            "before": np.logical_and.accumulate((before == b >> 4) & (before > 0), axis=1).sum(axis=1),
-            "after": np.logical_and.accumulate((after == b & 15) & (after > 0), axis=1).sum(axis=1)}).astype("int32")
-
-    later = found.join(first, "hash").where("doc_id <> source OR at > first_at")
-    extended = later.withColumn("reach", F.pandas_udf(reach, "before int, after int")("around", "first_around"))
-    return extended.select("doc_id", F.struct(
-        (F.col("at") - F.col("reach.before")).alias("start"), (F.col("at") + line + F.col("reach.after")).alias("end"),
-        "source", (F.col("at") - F.col("first_at")).alias("shift")).alias("run")).groupBy("doc_id").agg(
-        F.collect_set("run").alias("runs"))
+    segments = written(_segments(texts, width), "segments")
+    lines = written(segments.groupBy("line").count().where("count > 1").select("line"), "repeated-lines")
+    found = written(segments.join(lines, "line"), "repeated-segments")
+    first = written(found.groupBy("line", "hash").agg(
+        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n")), "first-segments")
+    copies = found.join(first.where("n > 1").select("line", "hash", "first"), ["line", "hash"]).where(
+        place > F.struct("first.doc_id", "first.start"))
+
+    # The earliest of equal windows always lies in the earliest of equal segments.
+    mixed = written(first.groupBy("line").count().where("count > 1").select("line"), "lines-of-several-segments")
+    sought = first.join(mixed, "line").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("first.start", "first.end")).alias("segments"))
+    windows = written(_windows(texts.join(sought, "doc_id"), width), "windows")
+    earliest = written(windows.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").select("hash", "first"), "first-windows")
+    later = windows.join(earliest, "hash").where(place > F.col("first"))
+    return copies.select("doc_id", _copied(width).alias("run")).union(
+        later.select("doc_id", _copied(width).alias("run"))).groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
 
 
 def cut_runs(text: str, runs: list, min_words: int) -> tuple[str, int]:
-    """The text without its repeated runs of at least ``min_words`` words, and the number of words removed."""
+    """The text without its repeated stretches of at least ``min_words`` words, and the number of words removed."""
     spans: list[list[int]] = []
-    current = None
-    for run in sorted(runs, key=lambda r: (r["source"], r["shift"], r["start"], r["end"])):
-        place = (run["source"], run["shift"])
-        if current == place and run["start"] <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], run["end"])
+    for start, end in sorted((run["start"], run["end"]) for run in runs):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], end)
         else:
-            spans.append([run["start"], run["end"]])
-            current = place
-    spans = sorted(s for s in spans if s[1] - s[0] >= min_words)
+            spans.append([start, end])
+    spans = [s for s in spans if s[1] - s[0] >= min_words]
     if not spans:
         return text, 0
     kept, done, span, gap, removed = [], 0, 0, False, 0
@@ -132,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str =
     with a null id or text are unchanged, and rows with the same id are taken as
     one document.
     """
-    runs = repeated_runs(docs, min_words // 2, doc_id, text).select(F.col("doc_id").alias("_run_doc"), F.col("runs").alias("_runs"))
+    runs = repeated_runs(docs, min_words, doc_id, text).select(F.col("doc_id").alias("_run_doc"), F.col("runs").alias("_runs"))
 
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = [(t, 0) if r is None or t is None else cut_runs(t, list(r), min_words) for t, r in zip(texts, found)]

@@ -80,10 +80,20 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return _polynomials(codes.astype(np.uint64), slice(0, len(codes) - size + 1), slice(size, None))
 
 
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the codes from each start up to its end."""
+    return _polynomials(codes.astype(np.uint64), starts, ends)
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """Positions of the smallest hash of each window of ``width``, the first of equal ones, each once."""
+    return minima_and_windows(hashes, width)[0]
+
+
+def minima_and_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``window_minima``, and for each the first of the neighbouring windows that it is the smallest of."""
     if not len(hashes):
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     # The upper half of a hash decides; the lower half makes room for its position.
     least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
     width, span = min(width, len(hashes)), 1
@@ -92,4 +102,4 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
         least = np.minimum(least[:-step], least[step:])
         span += step
     changed = np.append(True, least[1:] != least[:-1])
-    return (least[changed] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (least[changed] & np.uint64(0xFFFFFFFF)).astype(np.int64), np.flatnonzero(changed)
