@@ -8,8 +8,8 @@ ITEMS = [
     (3, "What is the capital of peru"), (4, "Why"), (5, None), (6, "")]
 
 
-def found(spark, texts, **options):
-    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+def found(spark, texts, items=ITEMS, **options):
+    items = spark.createDataFrame(items, "item_id long, text string")
     return {(r.doc_id, r.item_id): r for r in find_benchmark_items(docs_frame(spark, texts), items, **options).collect()}
 
 
@@ -31,6 +31,14 @@ def test_inconsistent_values_are_chance(spark):
     assert (1, 1) not in found(spark, {1: mixed}, min_coverage=0.8)
 
 
+def test_copies_of_lists_and_after_headings(spark):
+    items = [(1, "Add 12, 47, 35, 81 and 60"), (2, "What is the capital of France?"),
+             (3, "Anna, Boris, Clara, Dmitri, Emil, Fatima, Georg, Hanna, Igor and Jana")]
+    rows = found(spark, {1: f"Quiz 7\n{items[0][1]}\nNext", 2: f"Quiz 7\n{items[1][1]}", 3: f"Present were {items[2][1]} today",
+                         4: "Quiz 7\nWhat is the capital of Peru?", 5: "Add 1, 2, 3, 4 and 5"}, items)
+    assert {k: r.changed_values for k, r in rows.items()} == {(1, 1): 0, (2, 2): 0, (3, 3): 0, (4, 2): 1}
+
+
 def test_part_of_an_item(spark):
     half = " ".join(ITEMS[1][1].split()[:12])
     assert not found(spark, {1: half + " " + " ".join(words(3, 50))})
