@@ -39,6 +39,16 @@ def test_copies_of_lists_and_after_headings(spark):
     assert {k: r.changed_values for k, r in rows.items()} == {(1, 1): 0, (2, 2): 0, (3, 3): 0, (4, 2): 1}
 
 
+def test_one_odd_value_spares_the_other_windows(spark):
+    long = ("Every morning Anna walks down to the harbour and counts the boats. On the way back Anna buys bread for the whole "
+            "family and some milk. How many boats does Anna count in a week of seven days?")
+    fruit = "A farmer sells 5 apples and 5 pears at the market, how many pieces of fruit does he sell?"
+    rows = found(spark, {1: long.replace("back Anna", "back Ana"), 2: fruit.replace("5 apples", "7 apples").replace("5 pears", "9 pears")},
+                 [(1, long), (2, fruit)])
+    assert rows.keys() == {(1, 1), (2, 2)}
+    assert rows[1, 1].coverage < 1 and rows[2, 2].coverage == 1 and rows[2, 2].changed_values == 2
+
+
 def test_part_of_an_item(spark):
     half = " ".join(ITEMS[1][1].split()[:12])
     assert not found(spark, {1: half + " " + " ".join(words(3, 50))})

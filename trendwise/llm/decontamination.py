@@ -120,19 +120,20 @@ def _windows(rows: DataFrame, size: int, sizes: list[int], passes: np.ndarray |
 def accepted_windows(windows: list) -> tuple[list[int], list[int], int]:
     """The windows of one alignment that may be the item's, the usable ones among them, and the number of changed values.
 
-    A window with the item's own values is accepted as it is. Those with others
-    are dropped if one value has several replacements.
+    A window with the item's own values is accepted as it is. One with others is
+    dropped if it replaces a name or unit otherwise than most places do. Equal
+    numbers may stand for different quantities, so they may change apart.
     """
     filled = {place: pair for w in windows for place, *pair in zip(w["places"], w["item_slots"], w["slots"])}
     counts: dict[int, Counter] = defaultdict(Counter)
     for _, (old, new) in sorted(filled.items()):
         counts[old][new] += 1
-    consistent = all(len(new) == 1 for new in counts.values())
+    usual = {old: new.most_common(1)[0][0] for old, new in counts.items()}
     found, usable, changed = set(), set(), set()
     for window in windows:
         pairs = {(old, new) for old, new in zip(window["item_slots"], window["slots"])}
         others = {(old, new) for old, new in pairs if old != new}
-        if others and not consistent:
+        if others and any(new != usual[old] and not old >> 32 for old, new in pairs):
             continue
         found.add(window["item_at"])
         changed |= others
