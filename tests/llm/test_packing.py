@@ -11,17 +11,16 @@ from tests.llm.frames import docs_frame, words
 from trendwise.llm.packing import load_encoding, pack_documents, packing_patterns
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-ODD_TEXTS = ["", None, " ", "\n\n \t x", "it's they'll 'S", "<|endoftext|> x", "naïve 漢字 😀 é", "12 345,6", "a" * 3000, "x y z"]
+ODD_TEXTS = ["", None, " ", "\n\n \t x", "it's they'll 'S", "<|endoftext|> x", "a <|endoftext|> b<|endoftext|>", "naïve 漢字 😀 é", "12 345,6", "a" * 3000, "x y z"]
 
 
 def test_ids_equal_the_published_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encoding = load_encoding(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
     rng = random.Random(2)
     texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choice(" \n'sé.#7aB") for _ in range(60)) for _ in range(200)]
     for text in texts:
-        assert encoding.encode_to_numpy(text, disallowed_special=()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoding.encode_to_numpy(text, allowed_special="all").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("pieces, most_waste", [(1, 1.0), (40, 0.2), (30_000, 0.002)])
@@ -48,7 +47,7 @@ def test_every_token_lies_in_one_place(spark):
         sequences[row.sequence_id].append(row)
     assert docs.keys() == texts.keys()
     for key, pieces in docs.items():
-        ids = np.array([*encoding.encode_ordinary(texts[key] or ""), 0], dtype="<u4")
+        ids = np.array([*encoding.encode(texts[key] or "", allowed_special="all"), 0], dtype="<u4")
         at = 0
         for row in sorted(pieces, key=lambda r: r.start):
             assert row.start == at and row.doc_tokens == len(ids)

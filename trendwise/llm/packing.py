@@ -12,6 +12,7 @@ then handed out to the pieces by their rank within their length class.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -33,10 +34,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @cache
 def load_encoding(ranks: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks the file ``ranks`` lists, without special tokens."""
+    """The byte-level BPE whose ranks the file ``ranks`` lists, with the added tokens of the JSON file beside it."""
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    with open(os.path.splitext(ranks)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=added)
 
 
 def _knapsack(values: np.ndarray, capacity: int) -> tuple[float, Counter]:
@@ -152,7 +155,7 @@ def cut_documents(docs: DataFrame, ranks: str, capacity: int, step: int, end_id:
         for batch in batches:
             rows = []
             for key, body in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(body or "", disallowed_special=()).astype("<u4")
+                ids = encoding.encode_to_numpy(body or "", allowed_special="all").astype("<u4")
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start, end in _cuts(len(ids), capacity, step):
                     piece = ids[start:end]
@@ -177,7 +180,8 @@ def pack_documents(docs: DataFrame, ranks: str = "$TOKENIZER_DIR/byte_bpe_50k.ti
     which must divide ``capacity``; a piece wastes less than one step. A null or empty text is a document of just
     ``end_id``; repeated rows are packed as often as they occur; an empty
     table gives an empty result. ``ranks`` names the vocabulary file on every
-    machine and may hold environment variables.
+    machine and may hold environment variables; the tokenizer's JSON file of the
+    same name lies beside it. Its added tokens are recognised in the texts.
     """
     pieces = written(cut_documents(docs, ranks, capacity, step, end_id, doc_id, text), "pieces")
     by_task = pieces.groupBy("size", "task").agg(F.count(F.lit(1)).alias("pieces"))
