@@ -48,3 +48,11 @@ def test_one_or_no_language(spark):
     assert identify_languages(docs, train_languages(docs, F.lit(True))).first().lang_pred == "en"
     assert identify_languages(docs, train_languages(docs, F.lit(False))).first().lang_pred == "und"
     assert identify_languages(docs.limit(0), train_languages(docs, F.lit(True))).count() == 0
+
+
+def test_very_common_languages_stay_in_the_model(spark):
+    """A few texts are drawn from each language however many it has."""
+    docs = spark.range(40_000_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "ka to mi ra").otherwise("sch ung ein ber").alias("text"),
+        F.when(F.col("id") % 2 == 0, "aa").otherwise("bb").alias("lang"))
+    assert train_languages(docs, F.lit(True), per_language=15).languages == ["aa", "bb"]

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendwise.llm.common import hash_share
+
 _BUCKETS = 1 << 12
 _CHARS_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
@@ -127,8 +129,8 @@ def train_languages(docs: DataFrame, learn: Column, per_language: int = 800, doc
     counts = {row[lang]: row["count"] for row in pool.groupBy(lang).count().collect()}
     if not counts:
         return fit_codes(np.zeros((0, _BUCKETS), dtype=np.float32), np.array([], dtype=object))
-    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(1e6 * min(1, per_language / n)))])
-    drawn = pool.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < F.element_at(shares, F.col(lang)))
+    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, float(per_language / n))])
+    drawn = pool.where(hash_share(doc_id) < F.element_at(shares, F.col(lang)))
 
     def profile(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: None if (p := ngram_profile(t)) is None else p.tobytes())

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendwise.llm.common import hash_share
+
 # Every alternative but the two that may end the page stops within bounds, so that odd markup costs no more than its length.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -177,8 +179,7 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000, max_weights: int = 50
     """
     labelled = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]"))
     n = labelled.select(F.count(F.lit(1))).first()[0]
-    share = int(1e6 * min(1.0, max_pages / max(1, n)))
-    drawn = labelled.where(F.pmod(F.xxhash64(page_id), F.lit(1_000_000)) < share)
+    drawn = labelled.where(hash_share(page_id) < max_pages / max(1, n))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside, outside = Counter(), Counter()

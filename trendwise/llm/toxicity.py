@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwise.llm.common import written
+from trendwise.llm.common import hash_share, written
 
 _WORD = re.compile(r"\w+")
 _BUCKETS = 1 << 20
@@ -145,8 +145,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_positi
     prior = (counts["toxic"] or 0) / max(1, counts["n"])
 
     def drawn(rows: DataFrame, wanted: int, available: int, salt: int) -> DataFrame:
-        share = int(1e6 * min(1.0, wanted / max(1, available)))
-        return rows.where(F.pmod(F.xxhash64(F.lit(salt), doc_id), F.lit(1_000_000)) < share)
+        return rows.where(hash_share(F.lit(salt), doc_id) < wanted / max(1, available))
 
     features = F.pandas_udf(lambda texts: texts.map(text_features), "array<int>")
     toxic_ids = drawn(known.where("toxic = 1"), max_positive, counts["toxic"] or 0, 1).select(doc_id)
