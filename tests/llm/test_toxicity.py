@@ -34,6 +34,20 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows.values())
 
 
+def test_insults_inside_unspaced_clauses(spark):
+    """Clauses of random characters; the insults are invented and never begin one."""
+    rng, texts = random.Random(9), {}
+    for i in range(1200):
+        clauses = ["".join(chr(rng.randint(0x4E00, 0x5200)) for _ in range(rng.randint(8, 20))) for _ in range(6)]
+        if i % 8 == 0:
+            clauses[2] = clauses[2][:6] + "龘靐齉" + clauses[2][6:]
+        texts[i] = "，".join(clauses)
+    docs = docs_frame(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in texts], "doc_id long, toxic int")
+    rows = score_toxicity(docs, train_toxicity(docs, labels, learn=F.col("doc_id") < 800)).where("doc_id >= 800").collect()
+    assert sum(r.predicted == (r.doc_id % 8 == 0) for r in rows) >= 0.98 * len(rows)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = docs_frame(spark, {1: "some text", 2: None})
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")

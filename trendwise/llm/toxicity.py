@@ -5,7 +5,8 @@ clean. The classifier is therefore trained with the non-negative
 positive-unlabelled risk: the loss of unlabelled text taken as clean, less the
 share that its hidden toxic part accounts for, never letting that difference
 fall below zero. The model is linear over the words of a text and their
-beginnings, so a family of inflected insults is learned together.
+beginnings, so a family of inflected insults is learned together. Scripts that
+put no spaces between words are read as short character sequences instead.
 """
 
 from __future__ import annotations
@@ -25,19 +26,33 @@ from trendwise.llm.common import hash_share, written
 _WORD = re.compile(r"\w+")
 _BUCKETS = 1 << 20
 _PREFIXES = (4, 5, 6)
+#: Thai, Lao, Burmese, Khmer, kana and Han characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f"
+                       "\U00020000-\U0003ffff]+")
+_SEQUENCES = (1, 2, 3, 4)
+_SEQUENCE_MARK = "~"
 _REMEMBERED_WORDS = 500_000
 
 
+def _words(text: str | None) -> set[str]:
+    """The distinct lower-case words of a text, and the marked character sequences of scripts without spaces."""
+    text = (text or "").lower()
+    words = set(_WORD.findall(text))
+    if not text.isascii():
+        for run in _UNSPACED.findall(text):
+            words.update(_SEQUENCE_MARK + run[at:at + n] for n in _SEQUENCES for at in range(len(run) - n + 1))
+    return words
+
+
 def _word_features(word: str) -> list[int]:
-    """Hashed features of one lower-case word: itself and its beginnings."""
-    parts = ["=" + word[:64], *(word[:n] for n in _PREFIXES if len(word) > n)]
+    """Hashed features of one of a text's ``_words``: itself and, unless it is a character sequence, its beginnings."""
+    parts = [word] if word[0] == _SEQUENCE_MARK else ["=" + word[:64], *(word[:n] for n in _PREFIXES if len(word) > n)]
     return [zlib.crc32(part.encode("utf-8", "replace")) % _BUCKETS for part in parts]
 
 
 def text_features(text: str | None) -> np.ndarray:
     """Features of the distinct words of a whole text, once per word that has them."""
-    words = set(_WORD.findall((text or "").lower()))
-    return np.array(sorted(f for word in words for f in _word_features(word)), dtype=np.int32)
+    return np.array(sorted(f for word in _words(text) for f in _word_features(word)), dtype=np.int32)
 
 
 @dataclass
@@ -56,7 +71,7 @@ class ToxicityModel:
             sums = []
             for text in texts:
                 total = bias
-                for word in set(_WORD.findall((text or "").lower())):
+                for word in _words(text):
                     worth = known.get(word)
                     if worth is None:
                         if len(known) >= _REMEMBERED_WORDS:
