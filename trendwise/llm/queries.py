@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendwise.llm.alignment import align_tokenizers
 from trendwise.llm.common import table, text_crc32
 from trendwise.llm.decontamination import find_benchmark_items
 from trendwise.llm.host_quality import judge_quality
@@ -15,6 +16,7 @@ from trendwise.llm.language import identify_languages, train_languages
 from trendwise.llm.line_dedup import remove_repeated_passages
 from trendwise.llm.main_text import learn_weights, main_texts
 from trendwise.llm.packing import pack_documents
+from trendwise.llm.sharding import text_size, write_shards
 from trendwise.llm.simhash import near_duplicates
 from trendwise.llm.toxicity import score_toxicity, train_toxicity
 from trendwise.llm.url_filters import UrlRule, judge_urls
@@ -91,3 +93,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, and the URL rule that allows or blocks it."""
     return judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
         "page_id", F.col("host"), "path", "rule", "verdict")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, how often their tokens are linked in all, and a digest of the groups."""
+    digest = align_tokenizers(table(spark, folder, "documents"), keep=lambda groups: F.when(groups == "", groups).otherwise(
+        F.sha2(groups, 256)))
+    return digest.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Writes every document to one of 16 shards of near-equal bytes and lists where it lies."""
+    stored = write_shards(table(spark, folder, "documents"), new_run_dir(spark, "shards"), shards)
+    return stored.select(
+        "doc_id", text_size("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
