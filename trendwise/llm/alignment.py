@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
@@ -32,9 +31,11 @@ from tokenizers import Tokenizer, processors
 from trendwise.llm.common import written
 
 _SPACES = "\t\n\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Stretches that start with a space after a visible character: no token of either kind reaches from one into the next.
-_STRETCH = re.compile(f"[ {_SPACES}]*+(?:[^ {_SPACES}]++|[{_SPACES}][ {_SPACES}]*+)++|[ {_SPACES}]++")
-_REMEMBERED_CHARS = 30_000_000
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+#: Text up to the next space after a visible character, or point or comma after a letter. No token reaches over these places.
+_INSIDE = f"(?:[^ {_SPACES}.,]++|(?<![{_LETTERS}])[.,]|[{_SPACES}][ {_SPACES}]*+)"
+_STRETCH = re.compile(f"[ {_SPACES}]*+{_INSIDE}++|[.,]{_INSIDE}*+|[ {_SPACES}]++")
+_REMEMBERED_CHARS = 12_000_000    # of different stretches; more end a chunk
 
 
 def _byte_level_alphabet() -> dict[str, int]:
@@ -85,6 +86,9 @@ class PieceSpans:
         self._fallback = {i for i, piece in enumerate(model.pieces) if piece.type == piece.BYTE}
         self.decoded = {i: bytes([int(piece.piece[3:-1], 16)]) if i in self._fallback else piece.piece.replace("▁", " ").encode()
                         for i, piece in enumerate(model.pieces)}
+        across = [piece for piece in self.decoded.values() if len(_STRETCH.findall(piece.decode(errors="replace"))) > 1]
+        if across:
+            raise ValueError(f"texts cannot be aligned word by word with pieces such as {across[0]}")
 
     def spans(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The ids of each text and the byte at which each token ends."""
@@ -105,19 +109,28 @@ def align(a: tuple[list[int], list[int]], b: tuple[list[int], list[int]]) -> tup
     (a_ids, a_ends), (b_ids, b_ends) = a, b
     if len(a_ids) == len(b_ids) == 1:
         return f"{a_ids[0]}|{b_ids[0]}", [a_ids[0] << 32 | b_ids[0]]
-    text, links, j, last = [], [], 0, len(b_ids)
-    left: list[str] = []
-    right: list[str] = []
-    for token, end in zip(a_ids, a_ends):
-        left.append(str(token))
-        while j < last and b_ends[j] <= end:
-            right.append(str(b_ids[j]))
-            j += 1
-        if right and b_ends[j - 1] == end:
-            text.append(f"{','.join(left)}|{','.join(right)}")
-            links.append(token << 32 | b_ids[j - 1])
-            left, right = [], []
-    return ";".join(text), links
+    a_names, b_names, b_at = list(map(str, a_ids)), list(map(str, b_ids)), dict(zip(b_ends, range(len(b_ends))))
+    groups, links, from_a, from_b = [], [], 0, 0
+    for i, end in enumerate(a_ends):
+        if end in b_at:
+            j = b_at[end]
+            groups.append(f"{','.join(a_names[from_a:i + 1])}|{','.join(b_names[from_b:j + 1])}")
+            links.append(a_ids[i] << 32 | b_ids[j])
+            from_a, from_b = i + 1, j + 1
+    return ";".join(groups), links
+
+
+class _Numbers(dict):
+    """Numbers stretches as they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.fresh: list[str] = []
+
+    def __missing__(self, stretch: str) -> int:
+        number = self[stretch] = len(self)
+        self.fresh.append(stretch)
+        return number
 
 
 class TextAligner:
@@ -134,7 +147,7 @@ class TextAligner:
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {}
+        self._numbers = _Numbers()
         self.chars = 0
         self.foreign: set[int] = set()
         self.groups: list[str] = []
@@ -145,23 +158,21 @@ class TextAligner:
 
     def stretches(self, texts: Iterable[str | None]) -> list[list[int] | None]:
         """The numbers of each text's stretches; None for texts that have no tokens."""
-        parts = [_STRETCH.findall(f" {text}") if text else None for text in texts]
-        fresh = list(dict.fromkeys(part for found in parts if found for part in found if part not in self.number))
+        found = [list(map(self._numbers.__getitem__, _STRETCH.findall(f" {text}"))) if text else None for text in texts]
+        fresh, self._numbers.fresh = self._numbers.fresh, []
         for at in range(0, len(fresh), 10_000):
             some = fresh[at:at + 10_000]
             for part, a, b in zip(some, self._a.spans(some), self._b.spans(some)):
-                number = self.number[part] = len(self.groups)
                 self.chars += len(part)
                 own = part.encode()
                 if b"".join(map(self._a.decoded.__getitem__, a[0])) != own or b"".join(map(self._b.decoded.__getitem__, b[0])) != own:
-                    self.foreign.add(number)
+                    self.foreign.add(len(self.groups))
                 groups, links = align(a, b)
                 self.groups.append(groups)
                 self.n_a.append(len(a[0]))
                 self.n_b.append(len(b[0]))
                 self.n_links.append(len(links))
                 self.links.extend(links)
-        found = [list(map(self.number.__getitem__, own)) if own else None for own in parts]
         return [numbers if numbers and self.foreign.isdisjoint(numbers) else None for numbers in found]
 
 
@@ -177,29 +188,29 @@ def _tokenized(docs: DataFrame, byte_level: str, pieces: str, chunk_chars: int)
         aligner = TextAligner(CharacterSpans(os.path.expandvars(byte_level)), PieceSpans(os.path.expandvars(pieces)))
         names = [column.split()[0] for column in f"{_DOCUMENTS}, {_CHUNKS}".split(", ")]
         chunk, chars = TaskContext.get().partitionId() << 32, 0
-        seen: Counter[int] = Counter()
+        seen = array("i")
 
         def close() -> pd.DataFrame:
             """The chunk's own row: its different links, how often each occurs, and which of them every stretch has."""
             first = np.cumsum([0, *aligner.n_links])
-            times = np.repeat(np.array([seen[n] for n in range(len(aligner.n_links))], dtype=np.int64), aligner.n_links)
+            times = np.repeat(np.bincount(np.array(seen, dtype=np.int64), minlength=len(aligner.n_links)), aligner.n_links)
             links, link_of = np.unique(np.array(aligner.links, dtype=np.int64), return_inverse=True)
             counts = np.zeros(len(links), dtype=np.int64)
             np.add.at(counts, link_of, times)
             row = dict.fromkeys(names) | {"chunk": chunk, "links": links, "times": counts, "link_of": link_of.astype("<i4").tobytes(),
                                           "first_link": first.astype("<i4").tobytes()}
-            seen.clear()
+            del seen[:]
             aligner.clear()
             return pd.DataFrame([row], columns=names)
 
         for batch in batches:
             # A batch may hold many long texts: take it in parts of bounded size.
-            sizes = batch["text"].str.len().fillna(0).cumsum() // 4_000_000
+            sizes = batch["text"].str.len().fillna(0).cumsum() // 1_000_000
             for _, part in batch.groupby(sizes, sort=False):
                 rows = []
                 for doc_id, found in zip(part["doc_id"], aligner.stretches(part["text"])):
                     found = found or []
-                    seen.update(found)
+                    seen.extend(found)
                     n_links = sum(map(aligner.n_links.__getitem__, found))
                     rows.append((chunk, doc_id, sum(map(aligner.n_a.__getitem__, found)), sum(map(aligner.n_b.__getitem__, found)),
                                  n_links, n_links, ";".join(map(aligner.groups.__getitem__, found)),
@@ -233,7 +244,7 @@ def _scored(documents: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
 
 def align_tokenizers(docs: DataFrame, byte_level: str = "$TOKENIZER_DIR/byte_bpe_50k.json",
                      pieces: str = "$TOKENIZER_DIR/piece_bpe_32k.model", keep: Callable[[Column], Column] = lambda groups: groups,
-                     chunk_chars: int = 16_000_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                     chunk_chars: int = 64_000_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Aligns two tokenizers over every text, with a space before it.
 
     Returns a row per row of ``docs``: ``doc_id``, its tokens ``n_a`` and
