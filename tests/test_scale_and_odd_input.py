@@ -120,5 +120,5 @@ def test_topic_job_counts_or_sets_aside_every_event(spark, scratch):
     for query in queries:
         query.stop()
     assert job.table("counts").count() == 12
-    reasons = [r.reason for r in job.rejects().orderBy("offset").collect()]
-    assert reasons == ["ahead_of_broker", "ahead_of_broker", "user_id"]
+    assert [(r.offset, r.reason) for r in job.rejects().collect()] == [(4, "user_id")]
+    assert sorted(r.offset for r in job.set_aside().collect()) == [2, 3]

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trendwise.functions.parsing import event_columns, guard_accepted, parse_event_text
-from trendwise.sources.tables import BEHAVIOR_LINES_SCHEMA
+from trendwise.sources.tables import BEHAVIOR_LINES_SCHEMA, stored
 
 
 def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -101,12 +102,12 @@ def ingest_rows(parsed: DataFrame, keys: list[str], quarantine: bool = True, ext
 def read_ingest(spark: SparkSession, keys: list[str], key_schema: str, output: str, extra_schema: str = "") -> LineIngest:
     """The events and rejects tables written below ``output`` from :func:`ingest_rows`."""
     extra_part = f", {extra_schema}" if extra_schema else ""
-    stored = spark.read.schema(
+    rows = spark.read.schema(
         f"{key_schema}, {EVENT_SCHEMA}{extra_part}, value string, reason string, table string").parquet(output)
     extra_names = [c.strip().split(" ")[0] for c in extra_schema.split(",")] if extra_schema else []
-    events = stored.where(F.col("table") == "events").select(
+    events = rows.where(F.col("table") == "events").select(
         *keys, "user_id", "item_id", "category_id", "behavior", "epoch_s", "event_time", *extra_names)
-    rejects = stored.where(F.col("table") == "rejects").select(*keys, "value", "reason", *extra_names)
+    rejects = rows.where(F.col("table") == "rejects").select(*keys, "value", "reason", *extra_names)
     return LineIngest(events=events, rejects=rejects)
 
 
@@ -151,12 +152,25 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of plain-text log files (``file_name, line_no, file_mtime, value``).
 
     ``path`` is a file or a folder with any subfolders; ``file_name`` is the
-    path below it. Large files are read in splits. Lines are numbered within
-    their split, and each split adds the lines of the splits before it.
+    path below it. Large files are read in splits.
     """
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+    return number_lines(split_lines(spark.read, path), path)
+
+
+def split_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` with their file and the start of the split they were read in."""
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
         "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
-        F.col("_metadata.file_modification_time").alias("file_mtime"), F.monotonically_increasing_id().alias("_id"))
+        F.col("_metadata.file_modification_time").alias("file_mtime"))
+
+
+def number_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Numbers the :func:`split_lines` of whole files from 1 in each file.
+
+    Each split adds the lines of the splits before it. The lines are stored
+    first: read twice, a file may be split in two ways.
+    """
+    lines = stored(lines.withColumn("_id", F.monotonically_increasing_id()), "text_lines")
     earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("_file", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
         "_file", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))

@@ -36,6 +36,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,14 +119,16 @@ class WindowRankingStream:
     state_store: str | None = None
     tables: BatchTables | None = field(default=None, init=False)
 
+    schemas: ClassVar[dict[str, str]] = {"counts": COUNTS_SCHEMA, "ranking": RANKING_SCHEMA, "lists": LIST_SCHEMA,
+                                         "reports": REPORT_SCHEMA, "changelog": CHANGELOG_SCHEMA}
+    output_mode: ClassVar[str] = "append"
+
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
-        schemas = {"counts": COUNTS_SCHEMA, "ranking": RANKING_SCHEMA,
-                   "lists": LIST_SCHEMA, "reports": REPORT_SCHEMA, "changelog": CHANGELOG_SCHEMA}
         if self.publish not in ("chained", "per_batch"):
             raise ValueError("publish is 'chained' or 'per_batch'")
         derived = [name for name in self.outputs if self.publish == "per_batch" or name != "counts"]
-        self.tables = BatchTables(self.spark, f"{self.folder}/tables", {name: schemas[name] for name in derived})
+        self.tables = BatchTables(self.spark, f"{self.folder}/tables", {name: self.schemas[name] for name in derived})
         self.tables.create()
         ensure_folder(self.spark, self.control)
 
@@ -185,11 +188,14 @@ class WindowRankingStream:
             derived = self._derived(counts)
             self.tables.write(batch_id, derived)
             if self.console:
-                for name, rows in derived.items():
-                    print_rows(rows, name)
+                self._print(derived)
         finally:
             counts.unpersist()
 
+    def _print(self, derived: dict[str, DataFrame]) -> None:
+        for name, rows in derived.items():
+            print_rows(rows, name)
+
     @property
     def counts_path(self) -> str:
         return f"{self.folder}/counts"
@@ -208,7 +214,7 @@ class WindowRankingStream:
         for key, value in settings.items():
             conf.set(key, value)
         try:
-            writer = (self.counts_stream().writeStream.outputMode("append")
+            writer = (self.counts_stream().writeStream.outputMode(self.output_mode)
                       .option("checkpointLocation", f"{self.folder}/checkpoints/counts")
                       .trigger(**trigger))
             if self.publish == "per_batch":
@@ -223,7 +229,7 @@ class WindowRankingStream:
                     conf.set(key, value)
         queries = [counting]
         if self.quarantine:
-            rejects = (self.rejects_stream().writeStream.format("parquet")
+            rejects = (self.rejects_stream().writeStream.format("parquet").partitionBy(*self.rejects_partition)
                        .option("checkpointLocation", f"{self.folder}/checkpoints/rejects")
                        .option("path", self.rejects_path)
                        .trigger(**trigger).start())
@@ -249,14 +255,16 @@ class WindowRankingStream:
             raise query.exception()
 
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
-        """Keep reading new input and publish each window when it closes, until the queries are stopped.
+        """Keep reading new input and publish closed windows, until the queries are stopped.
 
         Needs ``publish="per_batch"``, which ranks the windows of a micro-batch
-        within that batch. A later start resumes from the checkpoint.
+        within that batch. A window is published with the first input after that
+        which closed it: micro-batches without input would let the moment of a
+        stop decide which views are late. A later start resumes from the checkpoint.
         """
         if self.publish != "per_batch":
             raise ValueError("a job that keeps running publishes per batch")
-        return self._start(True, {"processingTime": every})
+        return self._start(False, {"processingTime": every})
 
     def run_available(self) -> None:
         """Process every file landed so far, one per micro-batch, then stop."""
@@ -277,6 +285,7 @@ class WindowRankingStream:
         return self.spark.read.schema(self.rejects_schema).parquet(self.rejects_path)
 
     rejects_schema = REJECTS_SCHEMA
+    rejects_partition: ClassVar[tuple[str, ...]] = ()
 
 
 @dataclass
@@ -286,8 +295,9 @@ class TopicWindowRankingStream(WindowRankingStream):
     ``records`` returns a streaming DataFrame in Kafka's shape (see
     :func:`trendwise.sources.kafka.read_topic_stream`). Records of several
     partitions interleave out of event-time order, so ``delay`` should cover
-    the spread between partitions. A live topic has no end, so windows are
-    emitted as the watermark passes them.
+    the spread between partitions. Windows are emitted as the watermark passes
+    them. A live topic has no end, but :meth:`close_input` can end the job for
+    good: the end-of-input marker is read beside the topic.
     """
 
     records: Callable[[], DataFrame] | None = None
@@ -299,21 +309,30 @@ class TopicWindowRankingStream(WindowRankingStream):
         A record whose time was written in milliseconds parses as a date tens
         of thousands of years ahead and would move the watermark past every
         real window; ``max_ahead_of_broker`` (None to disable) bounds how far
-        an event may be ahead of its broker append time. Those beyond it go to
-        the rejects table with the reason ``ahead_of_broker``.
+        an event may be ahead of its broker append time. Those beyond it are in
+        :meth:`set_aside`.
         """
         events = kafka.accepted_records(self.records(), quarantine=self.quarantine)
         if self.max_ahead_of_broker:
             events = events.where(kafka.near_broker_time(F.col("event_time"), self.max_ahead_of_broker))
-        return events
+        columns = ["item_id", "behavior", "event_time"]
+        markers = accepted(parse_lines(read_landed_lines(self.spark, self.control)), LINE_KEYS)
+        return events.select(*columns).unionByName(markers.select(*columns))
 
     def rejects_stream(self) -> DataFrame:
-        return kafka.rejected_records(self.records(), self.max_ahead_of_broker)
+        """Rejected records and events set aside, each kind in a partition of its own."""
+        rejects = kafka.rejected_records(self.records(), self.max_ahead_of_broker)
+        return rejects.withColumn("kind", F.when(F.col("reason") == kafka.AHEAD_OF_BROKER, "set_aside").otherwise("rejects"))
 
-    rejects_schema = "partition int, offset bigint, value string, reason string, broker_time timestamp"
+    rejects_partition: ClassVar[tuple[str, ...]] = ("kind",)
+    rejects_schema = "partition int, offset bigint, value string, reason string, broker_time timestamp, kind string"
 
-    def close_input(self) -> None:
-        raise NotImplementedError("a topic stream has no end of input")
+    def rejects(self) -> DataFrame:
+        return super().rejects().where("kind = 'rejects'").drop("kind")
+
+    def set_aside(self) -> DataFrame:
+        """Records of events stamped too far ahead of their broker time to be counted."""
+        return super().rejects().where("kind = 'set_aside'").drop("kind", "reason")
 
 
 def run_to_end(spark: SparkSession, landing: str, outputs: tuple[str, ...], folder: str | None = None,

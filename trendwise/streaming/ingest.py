@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendwise.sources.kafka import BROKER_SCHEMA, INGEST_KEYS, INGEST_KEYS_SCHEMA, decode_records
-from trendwise.sources.lines import LINE_KEYS, LINE_KEYS_SCHEMA, LineIngest, ingest_rows, parse_lines, read_ingest
+from trendwise.sources.lines import (EVENT_SCHEMA, LINE_KEYS, LINE_KEYS_SCHEMA, LineIngest, ingest_lines, ingest_rows, number_lines,
+                                     parse_lines, read_ingest, split_lines)
 from trendwise.streaming.files import read_landed_lines
+from trendwise.streaming.sinks import BatchTables
 
 
 @dataclass
@@ -65,6 +67,55 @@ def file_ingest(spark: SparkSession, landing: str, folder: str,
         LINE_KEYS, LINE_KEYS_SCHEMA)
 
 
+@dataclass
+class TextLogIngestStream:
+    """Events and rejects tables below ``folder``, fed by plain-text log files landing in ``landing``.
+
+    Files of any size are read in splits. A micro-batch holds whole files, so
+    their lines are numbered within it. ``files_per_trigger`` bounds how many
+    files it takes at a time.
+    """
+
+    spark: SparkSession
+    landing: str
+    folder: str
+    files_per_trigger: int | None = None
+    max_file_age: str = "36500d"
+
+    def __post_init__(self) -> None:
+        self.folder = self.folder.rstrip("/")
+        self.tables = BatchTables(self.spark, f"{self.folder}/tables", {
+            "events": f"{LINE_KEYS_SCHEMA}, {EVENT_SCHEMA}", "rejects": f"{LINE_KEYS_SCHEMA}, value string, reason string"})
+        self.tables.create()
+
+    def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
+        if not self.tables.committed(batch_id):
+            found = ingest_lines(number_lines(lines, self.landing))
+            self.tables.write(batch_id, {"events": found.events, "rejects": found.rejects})
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start ingesting: all that is there now, or, with a time between batches, until stopped."""
+        reader = self.spark.readStream.option("maxFileAge", self.max_file_age)
+        if self.files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
+        return (split_lines(reader, self.landing).writeStream.foreachBatch(self._write_batch)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**({"processingTime": every} if every else {"availableNow": True})).start())
+
+    def run_available(self) -> None:
+        """Ingest everything available now, then stop."""
+        query = self.start()
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+
+    def events(self) -> DataFrame:
+        return self.tables.read("events")
+
+    def rejects(self) -> DataFrame:
+        return self.tables.read("rejects")
+
+
 def record_ingest(spark: SparkSession, records: Callable[[], DataFrame], folder: str) -> IngestStream:
     """Ingest of topic records from ``records()``, a streaming DataFrame in Kafka's shape.
 

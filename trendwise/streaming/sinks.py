@@ -71,6 +71,15 @@ class BatchTables:
         self._last = batch_id
         return True
 
+    def read_last(self, name: str) -> DataFrame:
+        """Rows that the last committed batch wrote to table ``name``."""
+        last = self._commit_log().orderBy(F.desc("batch_id"), "committed_at").first()
+        if last is None:
+            return self.spark.createDataFrame([], self.schemas[name])
+        # The attempt is known, so the scan skips the other batches' files by their statistics.
+        return self.spark.read.schema(f"_batch_id bigint, _attempt string, {self.schemas[name]}").parquet(self._data(name)).where(
+            (F.col("_batch_id") == last["batch_id"]) & (F.col("_attempt") == last["attempt"])).drop("_batch_id", "_attempt")
+
     def read(self, name: str) -> DataFrame:
         """Committed rows of table ``name`` (the first commit of a batch wins)."""
         schema = self.schemas[name]
