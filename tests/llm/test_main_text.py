@@ -1,8 +1,9 @@
+import random
 import time
 
 import pytest
 
-from trendwise.llm.main_text import DEFAULT_WEIGHTS, extract_text, learn_weights, main_texts
+from trendwise.llm.main_text import DEFAULT_WEIGHTS, best_stretch, extract_text, learn_weights, main_texts
 
 # Made-up pages around the same article.
 ARTICLE = "<h1>Big &amp; small</h1><p>First   line<br>goes <b>o</b>n.</p>\n<p>Second <a href='/x>y'>link</a> 1 &lt; 2&nbsp;!</p>"
@@ -25,6 +26,41 @@ def test_extract(page, expected):
     assert extract_text(page, DEFAULT_WEIGHTS) == expected
 
 
+LIST = "<ul>" + "".join(f"<li>Point {i} of the list</li>" for i in range(8)) + "</ul>"
+LIST_TEXT = "\n".join(f"Point {i} of the list" for i in range(8))
+COMMENTS = "<section class='comments'><article class='comment'><p>Nice one, I say!</p></article><article><p>Me too.</p></article></section>"
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<body><form id='aspnet'>{MENU}<article>{ARTICLE}</article><div class='ad'><p>Buy</p></div></form></body>", TEXT),
+    (f"<body><form id='aspnet'><div>{ARTICLE}{ARTICLE}</div></form></body>", f"{TEXT}\n{TEXT}"),
+    (f"<div class='page has-banner'>{MENU}<article class='share banner'>{ARTICLE}<form>Write to us</form></article></div>", TEXT),
+    (f"<body>{MENU}<article>{ARTICLE}{LIST}</article>{COMMENTS}</body>", f"{TEXT}\n{LIST_TEXT}"),
+    (f"<body>{MENU}<article><p>Before.</p>{LIST}<p>After it all.</p>{COMMENTS}</article></body>", f"Before.\n{LIST_TEXT}\nAfter it all."),
+    (f"<article><p data-x=\"{'a > b ' * 2000}\">One</p><p {' '.join(f'a{i}=\"{i}>\"' for i in range(200))}>Two</p></article>", "One\nTwo"),
+])
+def test_layouts_around_and_inside_the_article(page, expected):
+    # Weights as learned where only menus have lists and nothing good stands in forms.
+    weights = DEFAULT_WEIGHTS | {"form": -4.0, ".banner": -4.0, ".share": -4.0, "a": -4.0}
+    assert extract_text(page, weights) == expected
+
+
+def test_the_scan_finds_the_best_stretch():
+    rng = random.Random(5)
+    for _ in range(300):
+        scores = [rng.choice([-3, -1, 0, 1, 2]) for _ in range(rng.randint(0, 12))]
+        first, last = best_stretch(scores)
+        assert sum(scores[first:last]) == max(sum(scores[i:j]) for i in range(len(scores) + 1) for j in range(i, len(scores) + 1))
+
+
+def test_lists_are_not_held_against_an_article(spark):
+    """Only the menus of the labelled pages have lists; a page without the mark keeps the list that ends its article."""
+    filler = "".join(f"<p>Sentence {i} of the text.</p>" for i in range(9))
+    marked = [(i, f"<body>{MENU}<article>{filler}</article></body>") for i in range(30)]
+    weights = learn_weights(spark.createDataFrame(marked, "page_id long, html string"))
+    assert extract_text(f"<body>{MENU}<div>{filler}{LIST}</div></body>", weights).endswith(LIST_TEXT)
+
+
 @pytest.mark.parametrize("piece", ['<p title="', "<div>", "<", "<b>x</i>", "<!", "<p <", "&", "<p class='a'>x"])
 def test_odd_markup_takes_linear_time(piece):
     started = time.process_time()

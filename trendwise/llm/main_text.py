@@ -12,7 +12,7 @@ import html as html_entities
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from trendwise.llm.common import hash_share
 
-# Every alternative but the two that may end the page stops within bounds, so that odd markup costs no more than its length.
+# Nothing is tried twice: a quoted value goes on to its closing quote, however long it is.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe|object|canvas)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^<>"']++|"[^"]{0,4000}+"|'[^']{0,4000}+'){0,99}+)>"""
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(?P<end2>/?)(?P<name2>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs2>[^<>]*+)>"
     r"|<[!?/][^<>]*+>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -46,7 +46,15 @@ INSERTS = frozenset("ad ads advert adverts advertisement advertising banner comm
 FRAME = frozenset("breadcrumb breadcrumbs contentinfo copyright footer header login masthead menu nav navbar "
                   "navigation pager pagination search sidebar toolbar widget widgets".split())
 
+#: Elements that mark an article.
+ARTICLE = frozenset(("article", "main"))
+#: Elements that hold text of articles as well as of menus.
+CONTENT = frozenset("blockquote body dd div dl dt figcaption figure h1 h2 h3 h4 h5 h6 html li ol p pre section table tbody td th thead "
+                    "tr ul".split())
+
 _WORD_SCORE = 0.5      # a word without any known surroundings
+_ARTICLE_SCORE = 0.05  # the least that a word inside a marked article adds
+_NEARLY_ALL = 0.8      # the share of a page's words that only its own frame holds
 _TAG_SCORE = -0.05     # the least that a tag costs
 _LIMIT = 4.0           # weights stay between -4 and 4
 
@@ -57,40 +65,41 @@ DEFAULT_WEIGHTS = {"p": 1.0, "article": 2.0, "main": 1.0, "li": -0.2, "a": -1.0,
 @dataclass
 class _Element:
     name: str
+    parent: int
     around: frozenset[str] = frozenset()
+    insert: bool = False        # marked as no part of an article
+    frame: bool = False         # marked as part of the page around it
+    words: int = 0              # with those of the elements inside
     score: float = _WORD_SCORE
+    around_all: bool = False    # around the article, or nearly all words
     left_out: str = ""          # "", "frame" or "insert"
     in_article: bool = False
 
 
 @dataclass
 class _Page:
-    """Text stretches and tags of a page in order."""
+    """Text stretches and tags of a page in order, and its elements, outer ones first."""
 
-    items: list[tuple[float, str | None, bool, bool]] = field(default_factory=list)   # score, text, kept, new block
-    labels: list[tuple[frozenset[str], int, bool]] = field(default_factory=list)      # surroundings, words, in article
+    elements: list[_Element] = field(default_factory=lambda: [_Element("", 0)])
+    items: list[tuple[int, str | None, int | str, bool]] = field(default_factory=list)   # element, text, words or tag, new block
 
 
-def _read(page: str, weights: dict[str, float], learning: bool = False) -> _Page:
-    out, stack, at, new_block = _Page(), [_Element("")], 0, True
-    unclosed: Counter[str] = Counter()
+def _read(page: str) -> _Page:
+    out, stack, at, new_block = _Page(), [0], 0, True
+    elements, unclosed = out.elements, Counter()
 
     def close(depth: int) -> None:
-        unclosed.subtract(e.name for e in stack[depth:])
+        unclosed.subtract(elements[e].name for e in stack[depth:])
         del stack[depth:]
 
     def text(part: str) -> None:
         nonlocal new_block
-        if not part:
-            return
-        top, part = stack[-1], html_entities.unescape(part)
-        words = len(part.split())
-        kept = not top.left_out
-        score = words * max(-_LIMIT, min(_LIMIT, top.score)) if kept else 0.0
-        out.items.append((score, part, kept, new_block))
-        new_block = False
-        if learning and words:
-            out.labels.append((top.around, words, top.in_article and kept))
+        if part:
+            part = html_entities.unescape(part)
+            words = len(part.split())
+            elements[stack[-1]].words += words
+            out.items.append((stack[-1], part, words, new_block))
+            new_block = False
 
     for mark in _MARKUP.finditer(page):
         text(page[at:mark.start()])
@@ -99,67 +108,117 @@ def _read(page: str, weights: dict[str, float], learning: bool = False) -> _Page
         if not name:
             continue
         if name == "br":
-            out.items.append((0.0, " ", not stack[-1].left_out, new_block))
+            out.items.append((stack[-1], " ", 0, new_block))
             continue
         if name not in INLINE:
             new_block = True
-        out.items.append((min(_TAG_SCORE, weights.get(name, 0.0)), None, False, False))
+        out.items.append((stack[-1], None, name, False))
         if mark["end"] or mark["end2"]:
             if unclosed[name]:
-                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name))
+                close(next(i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].name == name))
             continue
         if name in VOID:
             continue
         if name not in INLINE:      # a block ends an open paragraph, and an item the item before it
             closes = name if name in ("li", "td", "tr", "dt", "dd", "option") else "p"
             for i in range(len(stack) - 1, 0, -1) if unclosed[closes] else ():
-                if stack[i].name == closes:
+                if elements[stack[i]].name == closes:
                     close(i)
                     break
-                if stack[i].name not in INLINE:
+                if elements[stack[i]].name not in INLINE:
                     break
-        stack.append(_open(name, mark["attrs"] or mark["attrs2"] or "", stack[-1], weights))
+        elements.append(_open(name, mark["attrs"] or mark["attrs2"] or "", stack[-1], elements[stack[-1]].around))
+        stack.append(len(elements) - 1)
         unclosed[name] += 1
     text(page[at:])
+    _leave_out(elements)
     return out
 
 
-def _open(name: str, attrs: str, parent: _Element, weights: dict[str, float]) -> _Element:
+def _open(name: str, attrs: str, parent: int, around: frozenset[str]) -> _Element:
     tokens = set()
     if attrs:
         for match in _ATTRIBUTE.finditer(attrs):
             tokens.update(re.split(r"[^a-z0-9]+", (match[1] or match[2] or match[3] or "").lower()))
         tokens.discard("")
-    around = parent.around | {name} | {"." + t for t in tokens}
-    score = parent.score + sum(weights.get(f, 0.0) for f in around - parent.around)
-    article = name in ("article", "main")
-    left_out = parent.left_out
-    if name in ("html", "body"):
-        pass
-    elif name in BOILERPLATE or tokens & INSERTS or attrs and _HIDDEN.search(attrs):
-        left_out = "insert"
-    elif article and left_out != "insert":
-        left_out = ""       # a frame's class may sit on the element around everything
-    elif not left_out and not parent.in_article and (name == "header" or tokens & FRAME):
-        left_out = "frame"
-    return _Element(name, around, score, left_out, parent.in_article or article)
+    page = name in ("html", "body")
+    insert = name in BOILERPLATE or bool(tokens & INSERTS) or bool(attrs and _HIDDEN.search(attrs))
+    return _Element(name, parent, around | {name} | {"." + t for t in tokens}, insert and not page,
+                    not page and (name == "header" or bool(tokens & FRAME)))
 
 
-def extract_text(page: str | None, weights: dict[str, float]) -> str:
-    """The best-scoring stretch of a page as text, one line per block."""
-    items = _read(page or "", weights).items
+def _leave_out(elements: list[_Element]) -> None:
+    """Decides which elements are no part of the article.
+
+    The marked article, the longest one that lies in no other, stays, and so
+    does all around it, whatever its name or class. On pages without one this
+    goes for elements that hold nearly all words.
+    """
+    for element in reversed(elements[1:]):
+        elements[element.parent].words += element.words
+    marked, inside = 0, [False] * len(elements)
+    for i, element in enumerate(elements[1:], 1):
+        inside[i] = inside[element.parent] or elements[element.parent].name in ARTICLE
+        if element.name in ARTICLE and not inside[i] and element.words > elements[marked].words * (marked > 0):
+            marked = i
+    kept, i = set(), marked
+    while i:
+        kept.add(i)
+        i = elements[i].parent
+    for i, element in enumerate(elements[1:], 1):
+        parent, article = elements[element.parent], element.name in ARTICLE
+        element.in_article = parent.in_article or article
+        element.left_out = parent.left_out
+        element.around_all = i in kept or not marked and element.words > _NEARLY_ALL * elements[0].words
+        if element.around_all:
+            continue
+        if element.insert:
+            element.left_out = "insert"
+        elif article and element.left_out != "insert":
+            element.left_out = ""       # a frame's class may sit on the element around everything
+        elif element.frame and not element.left_out and not parent.in_article:
+            element.left_out = "frame"
+
+
+def _scores(page: _Page, weights: dict[str, float]) -> Iterator[float]:
+    """What each item adds to a stretch of the page. Inside a marked article nothing speaks against it."""
+    elements = page.elements
+    for element in elements[1:]:
+        parent = elements[element.parent]
+        own = sum(weights.get(f, 0.0) for f in element.around - parent.around)
+        element.score = parent.score + (max(own, 0.0) if element.around_all else own)
+    for at, part, what, _ in page.items:
+        element = elements[at]
+        article = element.in_article
+        if part is None:
+            yield 0.0 if article else min(_TAG_SCORE, weights.get(what, 0.0))
+        elif element.left_out:
+            yield 0.0
+        else:
+            yield what * max(_ARTICLE_SCORE if article else -_LIMIT, min(_LIMIT, element.score))
+
+
+def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
+    """Where the contiguous stretch with the highest sum begins and ends; empty if no sum is above zero."""
     best, first, last, total, start = 0.0, 0, 0, 0.0, 0
-    for i, (score, *_) in enumerate(items):
+    for i, score in enumerate(scores):
         if total <= 0:
             total, start = 0.0, i
         total += score
         if total > best:
             best, first, last = total, start, i + 1
+    return first, last
+
+
+def extract_text(page: str | None, weights: dict[str, float]) -> str:
+    """The best-scoring stretch of a page as text, one line per block."""
+    read = _read(page or "")
+    first, last = best_stretch(_scores(read, weights))
     blocks: list[list[str]] = []
     new_block = True
-    for i, (_, part, kept, starts_block) in enumerate(items):
+    for i, (element, part, _, starts_block) in enumerate(read.items):
         new_block |= starts_block
-        if part is None or not kept or not first <= i < last:
+        if part is None or read.elements[element].left_out or not first <= i < last:
             continue
         if new_block:
             blocks.append([])
@@ -169,13 +228,13 @@ def extract_text(page: str | None, weights: dict[str, float]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def learn_weights(pages: DataFrame, max_pages: int = 2000, max_weights: int = 5000, page_id: str = "page_id",
-                  html: str = "html") -> dict[str, float]:
+def learn_weights(pages: DataFrame, max_pages: int = 2000, page_id: str = "page_id", html: str = "html") -> dict[str, float]:
     """Log-odds of article words against all others, by element name and class.
 
     Learned from about ``max_pages`` pages with an ``article`` or ``main``
-    element, chosen by a hash of their id; the ``max_weights`` most frequent
-    surroundings are kept. Without such pages the default weights are returned.
+    element, chosen by a hash of their id. Elements that hold text of any kind, such
+    as lists, are never held against it: on some sites only menus have them.
+    Without such pages the default weights are returned.
     """
     labelled = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]"))
     n = labelled.select(F.count(F.lit(1))).first()[0]
@@ -185,24 +244,27 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000, max_weights: int = 50
         inside, outside = Counter(), Counter()
         for batch in batches:
             for page in batch["html"]:
-                for around, words, in_article in _read(page, {}, learning=True).labels:
-                    into = inside if in_article else outside
-                    into[""] += words
-                    for name in around:
-                        into[name] += words
+                read = _read(page)
+                for at, part, words, _ in read.items:
+                    if part is not None and words:
+                        element = read.elements[at]
+                        into = inside if element.in_article and not element.left_out else outside
+                        into[""] += words
+                        for name in element.around:
+                            into[name] += words
         names = sorted(set(inside) | set(outside))
         if names:
             yield pd.DataFrame({"name": names, "inside": [inside[x] for x in names], "outside": [outside[x] for x in names]})
 
     counts = drawn.select(F.col(html).alias("html")).mapInPandas(count, "name string, inside long, outside long").groupBy(
-        "name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).orderBy(
-        (F.col("inside") + F.col("outside")).desc(), "name").limit(max_weights).collect()
+        "name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     rows = {row["name"]: (row["inside"], row["outside"]) for row in counts}
     all_inside, all_outside = rows.pop("", (0, 0))
     if not all_inside or not all_outside:
         return dict(DEFAULT_WEIGHTS)
     learned = {name: math.log((i + 1) / (all_inside + 1) * (all_outside + 1) / (o + 1)) for name, (i, o) in rows.items()}
-    return DEFAULT_WEIGHTS | {name: max(-_LIMIT, min(_LIMIT, weight)) for name, weight in learned.items()}
+    return DEFAULT_WEIGHTS | {name: max(DEFAULT_WEIGHTS.get(name, 0.0) if name in CONTENT else -_LIMIT, min(_LIMIT, weight))
+                              for name, weight in learned.items()}
 
 
 def main_texts(pages: DataFrame, weights: dict[str, float], html: str = "html") -> DataFrame:
