@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.frames import docs_frame, words
-from trendwise.llm.packing import load_encoding, pack_documents, packing_patterns
+from trendwise.llm.packing import load_encoding, pack_documents, packing_patterns, token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD_TEXTS = ["", None, " ", "\n\n \t x", "it's they'll 'S", "<|endoftext|> x", "a <|endoftext|> b<|endoftext|>", "naïve 漢字 😀 é", "12 345,6", "a" * 3000, "x y z"]
@@ -23,6 +23,13 @@ def test_ids_equal_the_published_tokenizer():
         assert encoding.encode_to_numpy(text, allowed_special="all").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_long_white_space_is_encoded(space):
+    text = "a <|endoftext|>" + space * 3_000_000 + "x"
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert token_ids(text, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("pieces, most_waste", [(1, 1.0), (40, 0.2), (30_000, 0.002)])
 def test_patterns_cover_the_demand_exactly(pieces, most_waste):
     rng = random.Random(pieces)

@@ -25,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from trendwise.llm.common import written
 
@@ -42,6 +43,19 @@ def load_encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=added)
 
 
+@cache
+def _load_tokenizer(ranks: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+
+
+def token_ids(text: str, ranks: str) -> np.ndarray:
+    """The ids of a text. Very long runs of white space are beyond the fast encoder; the tokenizer's JSON file gives the same ids."""
+    try:
+        return load_encoding(ranks).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        return np.array(_load_tokenizer(ranks).encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
 def _knapsack(values: np.ndarray, capacity: int) -> tuple[float, Counter]:
     """The most valuable multiset of lengths 1..len(values) that fits, and its value."""
     best = np.zeros(capacity + 1)
@@ -150,13 +164,12 @@ def cut_documents(docs: DataFrame, ranks: str, capacity: int, step: int, end_id:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(os.path.expandvars(ranks))
+        path = os.path.expandvars(ranks)
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for key, body in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(body or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                ids = np.append(token_ids(body or "", path), np.uint32(end_id)).astype("<u4")
                 for start, end in _cuts(len(ids), capacity, step):
                     piece = ids[start:end]
                     size = -(-len(piece) // step)
