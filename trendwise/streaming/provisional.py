@@ -42,8 +42,6 @@ class ProvisionalRankingStream(WindowRankingStream):
             return
         counts = counts.persist()
         try:
-            if counts.isEmpty():
-                return
             old = self.tables.read_last("ranking")
             grown = rank_batch(counts, self.n).drop("row_num")
             kept = old.join(counts.select("window_end", "item_id"), ["window_end", "item_id"], "left_anti")

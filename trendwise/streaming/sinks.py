@@ -27,6 +27,7 @@ class BatchTables:
         self.path = path.rstrip("/")
         self.schemas = schemas
         self._last: int | None = None
+        self._last_attempt: str | None = None
 
     @property
     def _commits(self) -> str:
@@ -65,20 +66,22 @@ class BatchTables:
         # them share the cluster instead of queueing one after another.
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             list(pool.map(write_table, tables.items()))
-        (self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-         .withColumn("committed_at", F.current_timestamp())
+        (self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"),
+                                    F.current_timestamp().alias("committed_at"))
          .coalesce(1).write.mode("append").parquet(self._commits))
-        self._last = batch_id
+        self._last, self._last_attempt = batch_id, attempt
         return True
 
     def read_last(self, name: str) -> DataFrame:
         """Rows that the last committed batch wrote to table ``name``."""
-        last = self._commit_log().orderBy(F.desc("batch_id"), "committed_at").first()
-        if last is None:
-            return self.spark.createDataFrame([], self.schemas[name])
-        # The attempt is known, so the scan skips the other batches' files by their statistics.
+        if self._last_attempt is None:
+            last = self._commit_log().orderBy(F.desc("batch_id"), "committed_at").first()
+            if last is None:
+                return self.spark.createDataFrame([], self.schemas[name])
+            self._last, self._last_attempt = last["batch_id"], last["attempt"]
+        # The scan skips other batches' files by their statistics.
         return self.spark.read.schema(f"_batch_id bigint, _attempt string, {self.schemas[name]}").parquet(self._data(name)).where(
-            (F.col("_batch_id") == last["batch_id"]) & (F.col("_attempt") == last["attempt"])).drop("_batch_id", "_attempt")
+            (F.col("_batch_id") == self._last) & (F.col("_attempt") == self._last_attempt)).drop("_batch_id", "_attempt")
 
     def read(self, name: str) -> DataFrame:
         """Committed rows of table ``name`` (the first commit of a batch wins)."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwise.functions.console import print_rows
-from trendwise.streaming.hot_items import WindowRankingStream
+from trendwise.streaming.hot_items import CHANGELOG_SCHEMA, WindowRankingStream
 
 # Counts views per window and ranks each window's items. The counts of a closed
 # window are ranked in heats first, each over the items of one hash value, so no list
@@ -41,29 +41,40 @@ class SqlRankingStream(WindowRankingStream):
 
     Input, event time, rejects, restarts and :meth:`close_input` are those of
     :class:`~trendwise.streaming.hot_items.WindowRankingStream`. A window closes
-    once, so every message adds a row.
+    once, so every message adds a row. Spark's file sink writes each message
+    once; with ``console`` a second query prints them.
     """
 
-    outputs: tuple[str, ...] = ("changelog",)
-    publish: str = "per_batch"
+    outputs: tuple[str, ...] = ("counts",)
     heats: int = 256
 
+    @property
+    def counts_path(self) -> str:
+        return f"{self.folder}/changelog"
+
     def counts_stream(self) -> DataFrame:
-        """The rows that the statement returns for windows as they close."""
+        """The rows that the statement returns for windows as they close, as messages."""
         view = f"events_{uuid.uuid4().hex}"
         events = self.events_stream().select("item_id", "behavior", "event_time")
         events.withWatermark("event_time", self.delay).createOrReplaceTempView(view)
         statement = STREAM_HOT_ITEMS_SQL.format(events_view=view, size=self.spec.size, slide=self.spec.slide, heats=int(self.heats))
         ranked = self.spark.sql(statement, args={"behavior": self.behavior, "n": int(self.n)})
         self.spark.catalog.dropTempView(view)
-        return ranked
+        return ranked.select(F.lit(True).alias("is_add"), "item_id", "window_end", "cnt", "row_num")
 
-    def _derived(self, ranked: DataFrame) -> dict[str, DataFrame]:
-        return {"changelog": ranked.select(F.lit(True).alias("is_add"), "item_id", "window_end", "cnt", "row_num")}
+    def _run(self, no_data_batches: bool) -> None:
+        super()._run(no_data_batches)
+        if self.console:
+            query = (self.spark.readStream.schema(CHANGELOG_SCHEMA).parquet(self.counts_path).writeStream
+                     .foreachBatch(lambda changes, _: print_rows(changes, "result"))
+                     .option("checkpointLocation", f"{self.folder}/checkpoints/console").trigger(availableNow=True).start())
+            query.awaitTermination()
+            if query.exception():
+                raise query.exception()
 
-    def _print(self, derived: dict[str, DataFrame]) -> None:
-        print_rows(derived["changelog"], "result")
+    def changelog(self) -> DataFrame:
+        return self.spark.read.schema(CHANGELOG_SCHEMA).parquet(self.counts_path)
 
     def ranking(self) -> DataFrame:
         """What the changelog adds up to."""
-        return self.table("changelog").where("is_add").drop("is_add")
+        return self.changelog().where("is_add").drop("is_add")
