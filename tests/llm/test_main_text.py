@@ -40,8 +40,8 @@ COMMENTS = "<section class='comments'><article class='comment'><p>Nice one, I sa
     (f"<article><p data-x=\"{'a > b ' * 2000}\">One</p><p {' '.join(f'a{i}=\"{i}>\"' for i in range(200))}>Two</p></article>", "One\nTwo"),
 ])
 def test_layouts_around_and_inside_the_article(page, expected):
-    # Weights as learned where only menus have lists and nothing good stands in forms.
-    weights = DEFAULT_WEIGHTS | {"form": -4.0, ".banner": -4.0, ".share": -4.0, "a": -4.0}
+    # Weights as learned where nothing good stands in forms and banners.
+    weights = DEFAULT_WEIGHTS | {"form": -4.0, ".banner": -4.0, ".share": -4.0}
     assert extract_text(page, weights) == expected
 
 
