@@ -69,3 +69,25 @@ def user_sessions(spark: SparkSession, folder: str, max_gap_s: int = 1800, stret
         F.count_distinct(F.when(view, F.col("item_id"))).alias("items"), F.count_if(is_behavior("buy")).alias("buys")).select(
         "user_id", epoch_to_time("_session").alias("session_start"), epoch_to_time("_end").alias("session_end"),
         "events", "views", "items", "buys")
+
+
+def shopper_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Up to ``n`` items for every shopper that they don't know yet, scored by how often others view them next after the shopper's items."""
+    events = behavior_log(spark, folder).where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    listed = next_viewed_items(spark, folder).drop("row_num")
+    viewed = views(events).select("user_id", "item_id").distinct()
+    scores = viewed.join(listed, "item_id").groupBy("user_id", F.col("next_item_id").alias("item_id")).agg(F.sum("cnt").alias("score"))
+    unknown = scores.join(events.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+    return top_n(unknown, ["user_id"], ordering("score"), n).select("user_id", "row_num", "item_id", "score")
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of first visit, how many shoppers come back on each later day, and their share."""
+    days = behavior_log(spark, folder).where("user_id IS NOT NULL").select(
+        "user_id", floor_div(F.col("epoch_s"), 86400).alias("day")).distinct()
+    # A user has no more rows here than days, however many events.
+    visits = days.withColumn("first", F.min("day").over(Window.partitionBy("user_id")))
+    counts = visits.groupBy("first", (F.col("day") - F.col("first")).cast("int").alias("days_after")).agg(F.count(F.lit(1)).alias("visitors"))
+    newcomers = F.max(F.when(F.col("days_after") == 0, F.col("visitors"))).over(Window.partitionBy("first"))
+    return counts.select(F.date_from_unix_date(F.col("first").cast("int")).alias("first_day"), "days_after", "visitors",
+                         (F.col("visitors") / newcomers).alias("share"))

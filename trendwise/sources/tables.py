@@ -25,6 +25,8 @@ VIEW_COUNTS_PARTIAL_SCHEMA = ("batch_id bigint, item_id bigint, window_end times
 # A published top-N ranking, one version per window and publication time.
 PUBLISHED_TOP_ITEMS_SCHEMA = ("window_end timestamp, row_num int, item_id bigint, "
                               "cnt bigint, published_at timestamp")
+# Web pages of shop sites as fetched by a crawler.
+SITE_PAGES_SCHEMA = "page_id bigint, url string, html string"
 
 SCHEMAS = {
     "behavior_log": BEHAVIOR_LOG_SCHEMA,
@@ -32,6 +34,7 @@ SCHEMAS = {
     "behavior_topic": TOPIC_SCHEMA,
     "view_counts_partial": VIEW_COUNTS_PARTIAL_SCHEMA,
     "published_top_items": PUBLISHED_TOP_ITEMS_SCHEMA,
+    "site_pages": SITE_PAGES_SCHEMA,
 }
 
 
