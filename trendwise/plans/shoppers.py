@@ -71,12 +71,13 @@ def user_sessions(spark: SparkSession, folder: str, max_gap_s: int = 1800, stret
         "events", "views", "items", "buys")
 
 
-def shopper_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def shopper_recommendations(spark: SparkSession, folder: str, n: int = 10, parts: int = 16) -> DataFrame:
     """Up to ``n`` items for every shopper that they don't know yet, scored by how often others view them next after the shopper's items."""
     events = behavior_log(spark, folder).where("user_id IS NOT NULL AND item_id IS NOT NULL")
-    listed = next_viewed_items(spark, folder).drop("row_num")
-    viewed = views(events).select("user_id", "item_id").distinct()
-    scores = viewed.join(listed, "item_id").groupBy("user_id", F.col("next_item_id").alias("item_id")).agg(F.sum("cnt").alias("score"))
+    # A hot item's viewers are spread over several tasks, each with a copy of the few items listed for it.
+    listed = next_viewed_items(spark, folder).drop("row_num").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    viewed = views(events).select("user_id", "item_id").distinct().withColumn("_part", F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int"))
+    scores = viewed.join(listed, ["item_id", "_part"]).groupBy("user_id", F.col("next_item_id").alias("item_id")).agg(F.sum("cnt").alias("score"))
     unknown = scores.join(events.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
     return top_n(unknown, ["user_id"], ordering("score"), n).select("user_id", "row_num", "item_id", "score")
 
