@@ -43,13 +43,23 @@ def test_bit_planes_equal_plain_distances():
     prints = np.array([b ^ sum(1 << rng.randrange(64) for _ in range(rng.randrange(5))) & (2 ** 64 - 1)
                        for b in base for _ in range(8)], dtype=np.uint64)
     for radius in (0, 1, 2, 3, 7):
-        near = np.unpackbits(within_radius(prints, radius).view(np.uint8), axis=1, bitorder="little")[:, :len(prints)]
+        near = np.unpackbits(within_radius(prints, radius)[0].view(np.uint8), axis=1, bitorder="little")[:, :len(prints)]
         assert (near == (np.bitwise_count(prints[:, None] ^ prints[None, :]) <= radius)).all()
     members, firsts = _stars(prints, 2)
     plain = roots(range(len(prints)), near_pairs(dict(enumerate(prints.tolist())), 2))
     assert roots(range(len(prints)), zip(members, firsts)) == plain
 
 
+def test_far_blocks_are_abandoned():
+    rng = np.random.default_rng(4)
+    prints = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    prints[200] = prints[10] ^ np.uint64(5)
+    near, planes = within_radius(prints, 2)
+    assert planes[[10, 200]].tolist() == [64, 64]
+    assert np.delete(planes, [10, 200]).max() < 64 and planes.mean() < 32
+    assert np.bitwise_count(near).sum(axis=1).tolist() == [1 + (i in (10, 200)) for i in range(300)]
+
+
 def test_links_with_full_keys(spark):
     """One large group under a single key, which finer keys must split without losing a link."""
     rng = random.Random(6)

@@ -16,6 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour (the large-star and small-star steps), until all that is left are
     stars around component minima. Rounds grow with the logarithm of the
     longest chain; node lists are never gathered. Self-links count as nodes.
+
+    A node may have very many links. The minima are written before they are
+    joined, so Spark knows their size: it broadcasts few and splits the links of
+    such a node over several tasks otherwise.
     """
     edges = written(edges, "edges")
     ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
@@ -27,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least-neighbours")
+        large = written(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")), "large-stars")
+        lowest = written(large.groupBy("a").agg(F.min("b").alias("m")), "lowest-links")
         small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = written(small.union(lowest.select("a", F.col("m").alias("b"))).distinct(), "links")
     leaves = links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -47,8 +47,13 @@ def simhash(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(starts), bitorder="little").view("<u8")[0])
 
 
-def within_radius(fingerprints: np.ndarray, radius: int, queries_at_once: int = 256) -> np.ndarray:
-    """Bit matrix (one row per fingerprint, 64 columns a word) of those within ``radius`` bits."""
+def within_radius(fingerprints: np.ndarray, radius: int, queries_at_once: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Which fingerprints lie within ``radius`` bits of each other, and how many bit planes each was compared in.
+
+    The first is a bit matrix with one row per fingerprint and 64 columns a word.
+    A fingerprint's comparison with the block is abandoned once all others are
+    further away.
+    """
     n = len(fingerprints)
     lanes = -(-n // 64)
     bits = np.zeros((lanes * 64, 64), dtype=np.uint8)
@@ -57,12 +62,14 @@ def within_radius(fingerprints: np.ndarray, radius: int, queries_at_once: int =
     planes = np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view("<u8")
     real = np.packbits(np.arange(lanes * 64) < n, bitorder="little").view("<u8")
     flip = (bits[:n].T.astype(np.uint64) * np.uint64(0xFFFFFFFFFFFFFFFF))
-    found = np.empty((n, lanes), dtype=np.uint64)
+    found, planes_read = np.empty((n, lanes), dtype=np.uint64), np.full(n, 64)
     digits = (radius + 1).bit_length()
     head_start = (1 << digits) - 1 - radius   # so that a counter overflows just beyond the radius
     for at in range(0, n, queries_at_once):
-        rows = slice(at, min(n, at + queries_at_once))
-        shape = (rows.stop - at, lanes)
+        rows = np.arange(at, min(n, at + queries_at_once))
+        shape = (len(rows), lanes)
+        own = np.zeros(shape, dtype=np.uint64)
+        own[np.arange(len(rows)), rows // 64] = np.uint64(1) << (rows % 64).astype(np.uint64)
         counters = [np.full(shape, 0xFFFFFFFFFFFFFFFF if head_start >> d & 1 else 0, dtype=np.uint64)
                     for d in range(digits)]
         beyond = np.zeros(shape, dtype=np.uint64)
@@ -71,15 +78,20 @@ def within_radius(fingerprints: np.ndarray, radius: int, queries_at_once: int =
             for d in range(digits):
                 counters[d], carry = counters[d] ^ carry, counters[d] & carry
             beyond |= carry
-            if k % 8 == 7 and k < 63 and not (~beyond & real).any():
-                break
+            if k % 8 == 7 and k < 63:
+                near = (~beyond & real & ~own).any(axis=1)
+                if not near.all():
+                    found[rows[~near]], planes_read[rows[~near]] = own[~near], k + 1
+                    rows, own, beyond, counters = rows[near], own[near], beyond[near], [c[near] for c in counters]
+                if not len(rows):
+                    break
         found[rows] = ~beyond & real
-    return found
+    return found, planes_read
 
 
 def _stars(fingerprints: np.ndarray, radius: int) -> tuple[list[int], list[int]]:
     """Links of each linked group to its first member, as two lists of positions."""
-    near = within_radius(fingerprints, radius)
+    near, _ = within_radius(fingerprints, radius)
     members, roots = [], []
     unseen = np.full(near.shape[1], 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
     for root in np.flatnonzero(np.bitwise_count(near).sum(axis=1) > 1).tolist():
