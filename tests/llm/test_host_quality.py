@@ -64,3 +64,12 @@ def test_other_columns_stay(spark):
 
 def test_no_rows(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_any_other_column_comes_through(spark):
+    docs = docs_frame(spark, {1: "one two", 2: None}).selectExpr(
+        "*", "doc_id AS _words", "'x' AS _text", "0 AS _lines", "'old' AS host_rate", "'old' AS n_words", "7 AS _row")
+    rows = {r.doc_id: r for r in judge_quality(docs).collect()}
+    assert {i: (r._words, r._text, r._lines, r._row, r.n_words, r.kept) for i, r in rows.items()} == {
+        1: (1, "x", 0, 7, 2, False), 2: (2, "x", 0, 7, 0, False)}
+    assert all(isinstance(r.host_rate, float) for r in rows.values())

@@ -95,3 +95,13 @@ def test_cut_runs_joins_runs_of_one_place():
     runs = [run | dict(start=10, end=40), run | dict(start=35, end=70), dict(source=2, shift=0, start=0, end=9)]
     assert cut_runs(text, runs, 50) == (" ".join(map(str, [*range(10), *range(70, 100)])), 60)
     assert cut_runs(text, runs[:1], 50) == (text, 0)
+
+
+def test_columns_of_any_name_come_through(spark):
+    passage = " ".join(words(21, 60))
+    docs = docs_frame(spark, {1: passage, 2: passage + " end"}).selectExpr(
+        "*", "doc_id AS _runs", "'x' AS _run_doc", "1 AS _cut", "2 AS _row", "'old' AS removed_words")
+    rows = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert {i: (r._runs, r._run_doc, r._cut, r._row, r.removed_words) for i, r in rows.items()} == {
+        1: (1, "x", 1, 2, 0), 2: (2, "x", 1, 2, 60)}
+    assert rows[2].text.strip() == "end"

@@ -53,20 +53,23 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier
-    one) and ``n_repeat_words``, all long. A null text counts as empty.
+    one) and ``n_repeat_words``, all long. A null text counts as empty. Existing
+    columns of these names are replaced; all others stay.
     """
-    split = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumns({
+    split = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text")).withColumns({
         "_words": F.expr(f"array_remove(split(_text, '{_SPACE}'), '')"),
         "_lines": F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"),
     })
-    return split.withColumns({
+    measured = split.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.expr(REPEATED_WORDS_SQL).cast("long"),
-    }).drop("_text", "_words", "_lines")
+    })
+    added = [name for name in measured.columns if name not in split.columns]
+    return measured.select(*[F.col("_row").getField(name).alias(name) for name in docs.columns if name not in added], *added)
 
 
 def host_rates(measured: DataFrame, failed: str = "failed", host: str = "source") -> DataFrame:
@@ -114,8 +117,9 @@ def judge_quality(
     Hosts whose shrunk failure rate reaches ``blocked_rate`` lose all their
     documents, those below ``trusted_rate`` keep documents that fail only the
     softer rules, and all others lose the documents that fail. A document
-    without a host is judged by its own text. Rows come back one for one; the
-    text column itself is not returned.
+    without a host is judged by its own text, and null and empty texts fail.
+    Rows come back one for one; the text column itself is not returned, and
+    existing columns with the names of added ones are replaced.
     """
     measured = text_measures(docs, text).withColumn(
         "base_failed", (F.col("n_words") < min_words)
@@ -123,7 +127,7 @@ def judge_quality(
     measured = measured.withColumn(
         "failed", F.col("base_failed") | (F.col("n_symbols") > max_symbols_per_word * F.col("n_words"))
         | (F.col("n_dup_lines") > max_dup_line_share * F.col("n_lines")))
-    measured = written(measured.drop(text), "text-measures")
+    measured = written(measured.drop(text, "host_rate"), "text-measures")
     # A table of known size: few hosts are broadcast, many are shuffled and a large host split.
     rates = written(host_rates(measured, host=host).select(host, "host_rate"), "host-rates")
     judged = measured.join(rates, host, "left")

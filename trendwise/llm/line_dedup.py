@@ -141,7 +141,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str =
     come back, in any order; the number of ``removed`` words is added. A
     document that only repeats others keeps its row with an empty text. Rows
     with a null id or text are unchanged, and rows with the same id are taken as
-    one document.
+    one document. An existing column named as ``removed`` is replaced; others
+    may have any name.
     """
     runs = repeated_runs(docs, min_words, doc_id, text).select(F.col("doc_id").alias("_run_doc"), F.col("runs").alias("_runs"))
 
@@ -149,6 +150,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str =
         out = [(t, 0) if r is None or t is None else cut_runs(t, list(r), min_words) for t, r in zip(texts, found)]
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    joined = docs.join(runs, F.col(doc_id) == F.col("_run_doc"), "left")
-    return joined.withColumn("_cut", F.pandas_udf(cut, "text string, removed long")(text, "_runs")).withColumns(
-        {text: F.col("_cut.text"), removed: F.col("_cut.removed")}).drop("_run_doc", "_runs", "_cut")
+    whole = docs.select(F.struct("*").alias("_row"))
+    kept = {name: F.col("_row").getField(name) for name in docs.columns}
+    joined = whole.join(runs, kept[doc_id] == F.col("_run_doc"), "left").withColumn(
+        "_cut", F.pandas_udf(cut, "text string, removed long")(kept[text], "_runs"))
+    kept |= {text: F.col("_cut.text"), removed: F.col("_cut.removed")}
+    return joined.select(*[value.alias(name) for name, value in kept.items()])
