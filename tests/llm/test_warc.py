@@ -52,3 +52,11 @@ def test_digest(spark):
     for text in ("", "abc", "é" * 99):
         digest = spark.range(1).select(base32_sha1(F.lit(text))).first()[0]
         assert digest == b32encode(hashlib.sha1(text.encode()).digest()).decode()
+
+
+def test_one_record_by_its_offset(spark, scratch):
+    write_archives(spark.createDataFrame(PAGES[:3], SCHEMA), f"{scratch}/a", compression="none")
+    assert read_archives(spark, f"{scratch}/a").count() == 3
+    data = b"".join(open(f"{scratch}/a/{f}", "rb").read() for f in os.listdir(f"{scratch}/a") if f.startswith("part-"))
+    headers, _ = next(parse_records(data[data.rindex(b"WARC/1.1\r\n"):]))
+    assert headers["warc-type"] in ("response", "revisit") and not headers["warc-date"].startswith("2000-")

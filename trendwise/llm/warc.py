@@ -8,6 +8,7 @@ file system Spark knows and a lost task is simply run again.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import io
@@ -32,16 +33,21 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", min_payload_bytes: int = 0,
-                   archive_bytes: int = 32 << 20, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Writes one record per page into gzipped WARC files of about ``archive_bytes`` below ``path``.
+def write_archives(pages: DataFrame, path: str, date: str | None = None, min_payload_bytes: int = 0,
+                   archive_bytes: int = 32 << 20, compression: str = "gzip", page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
+    """Writes one record per page into WARC files of about ``archive_bytes`` below ``path``.
 
     Of pages with equal payloads (the html in UTF-8, null as empty) of at least
     ``min_payload_bytes``, the one with the largest id is a response and the
     others are revisits of it. Repeated rows of that page are responses too. A
-    page without an id revisits any that has one. ``date`` is the capture time.
+    page without an id revisits any that has one. ``date`` is the capture
+    time, such as ``2030-01-31T12:00:00Z``; without it records carry the time of writing.
+
+    A gzipped archive is one stream, to be read from its start. For tools that
+    seek single records by their offset, write with ``compression="none"``.
     """
     crlf = "\r\n"
+    date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col(page_id).alias("id"), F.coalesce(F.col(url), F.lit("")).alias("url"),
         F.coalesce(F.col(html), F.lit("")).alias("payload")).withColumns({
@@ -78,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
             F.lit(crlf), F.col("block")).alias("value"))
     # Every record ends with two line ends.
     records.repartition(files, "spread").select("value").write.option("lineSep", 2 * crlf).option(
-        "compression", "gzip").text(path)
+        "compression", compression).text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
