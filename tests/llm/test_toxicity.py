@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.llm.frames import docs_frame, words
-from trendwise.llm.toxicity import score_toxicity, train_toxicity
+from trendwise.llm.toxicity import score_toxicity, text_features, train_toxicity
 
 # Invented insults that share a beginning.
 INSULTS = ["grumlofer", "grumlopa", "grumlonith", "zorbat", "Zorbat,"]
@@ -54,3 +54,7 @@ def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(docs, none, learn=F.lit(True))
     assert [r.predicted for r in score_toxicity(docs, model).collect()] == [0, 0]
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_long_words_are_read_to_their_end():
+    assert set(text_features("a" * 200 + "b")) != set(text_features("a" * 200 + "c"))

@@ -46,7 +46,7 @@ def _words(text: str | None) -> set[str]:
 
 def _word_features(word: str) -> list[int]:
     """Hashed features of one of a text's ``_words``: itself and, unless it is a character sequence, its beginnings."""
-    parts = [word] if word[0] == _SEQUENCE_MARK else ["=" + word[:64], *(word[:n] for n in _PREFIXES if len(word) > n)]
+    parts = [word] if word[0] == _SEQUENCE_MARK else ["=" + word, *(word[:n] for n in _PREFIXES if len(word) > n)]
     return [zlib.crc32(part.encode("utf-8", "replace")) % _BUCKETS for part in parts]
 
 
