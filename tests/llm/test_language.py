@@ -56,3 +56,12 @@ def test_very_common_languages_stay_in_the_model(spark):
         F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "ka to mi ra").otherwise("sch ung ein ber").alias("text"),
         F.when(F.col("id") % 2 == 0, "aa").otherwise("bb").alias("lang"))
     assert train_languages(docs, F.lit(True), per_language=15).languages == ["aa", "bb"]
+
+
+def test_many_languages_share_a_bounded_sample(spark):
+    """Each of eight languages learns from about 25 of its 75 texts."""
+    languages = list(SYLLABLES)
+    lang = {i: languages[i % 8] for i in range(600)}
+    docs = docs_frame(spark, {i: text(lang[i], i, 40) for i in lang}, lang=lang)
+    rows = identify_languages(docs, train_languages(docs, F.lit(True), max_texts=200)).collect()
+    assert sum(r.lang_pred == lang[r.doc_id] for r in rows) >= 0.97 * len(rows)

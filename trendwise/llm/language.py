@@ -119,16 +119,20 @@ def fit_codes(profiles: np.ndarray, languages: np.ndarray, steps: int = 150, rat
     return LanguageModel(names, code, weights, bias, trust / trust.mean())
 
 
-def train_languages(docs: DataFrame, learn: Column, per_language: int = 800, doc_id: str = "doc_id",
+def train_languages(docs: DataFrame, learn: Column, per_language: int = 800, max_texts: int = 20_000, doc_id: str = "doc_id",
                     text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fits the model on about ``per_language`` texts of each language among the rows where ``learn`` holds.
 
+    With many languages each gets an equal part of ``max_texts``, which bounds the driver's memory: a text takes
+    16 KB there, twice while the sample arrives.
+
     Rows without a language, or with a text without letters, take no part.
     """
     pool = docs.where(learn & F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {row[lang]: row["count"] for row in pool.groupBy(lang).count().collect()}
     if not counts:
         return fit_codes(np.zeros((0, _BUCKETS), dtype=np.float32), np.array([], dtype=object))
+    per_language = min(per_language, max_texts / len(counts))
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, float(per_language / n))])
     drawn = pool.where(hash_share(doc_id) < F.element_at(shares, F.col(lang)))
 
