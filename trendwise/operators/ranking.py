@@ -3,7 +3,8 @@
 ``top_n`` is a ``row_number`` filtered by rank, which Spark plans as a
 ``WindowGroupLimit`` on both sides of the shuffle: each map task keeps only
 its N best rows per group, so a group with millions of items sends N rows per
-task over the network.
+task over the network. Each task sorts all its rows for that, so ``top_counts``
+first leaves out those that cannot be among the N.
 
 ``rank_within`` numbers every row. A plain window function would put a whole
 group in one task, which fails when one window holds a third of the data, so
@@ -34,6 +35,22 @@ def top_n(rows: DataFrame, group: list[str], order: list[Column], n: int,
     return rows.withColumn(rank, F.row_number().over(spec)).where(F.col(rank) <= n)
 
 
+def top_counts(counts: DataFrame, group: list[str], n: int, key: str = "item_id", value: str = "cnt",
+               rank: str = "row_num") -> DataFrame:
+    """The rows of ``top_n`` by :func:`ordering`, for groups of very many rows.
+
+    A first pass counts each group's rows per value, which gives the value of its
+    n-th row. The second sorts only the rows that reach it. The groups must be few
+    enough to be broadcast with one number each, as windows are.
+    """
+    histogram = counts.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    ahead = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    floors = histogram.withColumn("_ahead", F.coalesce(F.sum("_rows").over(ahead), F.lit(0))).where(F.col("_ahead") < n).groupBy(
+        *group).agg(F.min(value).alias("_floor"))
+    reaching = counts.join(F.broadcast(floors), group, "left").where(F.coalesce(F.col(value) >= F.col("_floor"), F.lit(True)))
+    return top_n(reaching.select(*counts.columns), group, ordering(value, key), n, rank)
+
+
 def rank_within(rows: DataFrame, group: str, order: list[Column], rank: str = "row_num",
                 partitions: int | None = None) -> DataFrame:
     """Number every row 1, 2, ... within ``group`` by ``order``, skew-safe."""

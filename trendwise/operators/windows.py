@@ -2,16 +2,16 @@
 
 Counting uses panes ("No Pane, No Gain", Li et al., SIGMOD Record 2005): rows
 are first counted per key and slide-long pane, with map-side partial
-aggregation, and only the pane counts are expanded into the ``size / slide``
-windows that contain them and summed. A raw row is hashed once instead of
-once per window, and a hot key collapses to one row per pane before any
-expansion, which keeps both the shuffle and the CPU proportional to the
-number of distinct (key, pane) pairs rather than 12x the raw rows.
+aggregation, and running sums over a key's panes give the ``size / slide``
+windows that contain them. A raw row is hashed once instead of once per
+window, and a hot key collapses to one row per pane, which keeps the shuffle,
+the sorting and the memory proportional to the number of distinct (key, pane)
+pairs rather than 12x the raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwise.functions.time import epoch_to_time, floor_div, is_event_time
@@ -67,26 +67,42 @@ def pane_counts(rows: DataFrame, keys: list[str], measures: dict[str, Column | N
     return rows.where(is_event_time("epoch_s")).groupBy(*keys, pane_index(spec=spec).alias("_pane")).agg(*aggregates)
 
 
+def spans_to_windows(spans: DataFrame, keys: list[str], measures: list[str],
+                     spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """Sum counts over the windows that each of them belongs to.
+
+    A row of ``spans`` counts in the windows whose end, in slides since the epoch, is at
+    least ``_from`` and below ``_to``. It is turned into two changes, one that adds its
+    measures and one that takes them away, and a running sum over a key's changes in
+    time order gives every window. So the rows that are sorted do not multiply with the
+    number of windows, and no table of sums is held in memory. ``spans`` should come
+    partitioned by the keys alone, or twice the rows are shuffled. Returns ``keys,
+    window_end, measures``; windows whose measures are all zero are left out.
+    """
+    changes = spans.select(*keys, F.explode(F.array(
+        F.struct(F.col("_from").alias("_end"), *measures),
+        F.struct(F.col("_to").alias("_end"), *[(-F.col(m)).alias(m) for m in measures]))).alias("_change")).select(*keys, "_change.*")
+    in_time = Window.partitionBy(*keys).orderBy("_end")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = changes.select(*keys, "_end", F.lead("_end").over(in_time).alias("_next"), *[F.sum(m).over(so_far).alias(m) for m in measures])
+    nonzero = F.greatest(*[F.col(m) for m in measures]) > 0 if len(measures) > 1 else F.col(measures[0]) > 0
+    lasting = summed.where((F.col("_next") > F.col("_end")) & nonzero)
+    return lasting.select(*keys, F.explode(F.sequence("_end", F.col("_next") - 1)).alias("_end"), *measures).select(
+        *keys, epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"), *measures)
+
+
 def panes_to_windows(panes: DataFrame, keys: list[str], measures: list[str],
                      spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Sum pane counts into every sliding window that covers the pane.
 
-    Pane rows are hash-partitioned by the keys alone, so the windows of a key
-    are summed where its panes are, without a shuffle of the expanded rows
-    (about ``size / slide`` times more). A key holds at most one row per
-    pane, so even the hottest item adds only (time span / slide) rows to its
-    task. Returns ``keys, window_end, measures``; rows whose measures are
-    all zero are dropped.
+    A key holds at most one row per pane, so even the hottest item adds only
+    (time span / slide) rows to its task. Returns ``keys, window_end, measures``;
+    rows whose measures are all zero are dropped.
     """
     if keys:
         panes = panes.repartition(*keys)
-    expanded = panes.select(
-        *keys, *measures,
-        F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end"))
-    summed = expanded.groupBy(*keys, "_end").agg(*[F.sum(m).alias(m) for m in measures])
-    nonzero = F.greatest(*[F.col(m) for m in measures]) > 0 if len(measures) > 1 else F.col(measures[0]) > 0
-    return summed.where(nonzero).select(
-        *keys, epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"), *measures)
+    spans = panes.select(*keys, *measures, (F.col("_pane") + 1).alias("_from"), (F.col("_pane") + 1 + spec.panes).alias("_to"))
+    return spans_to_windows(spans, keys, measures, spec)
 
 
 def sliding_counts(rows: DataFrame, keys: list[str],

@@ -11,7 +11,7 @@ from trendwise.functions.text import leaderboard_text
 from trendwise.functions.time import utc_date
 from trendwise.operators import ranking, windows
 from trendwise.operators.changelog import ranking_changelog
-from trendwise.operators.ranking import ordering, top_n
+from trendwise.operators.ranking import ordering, top_counts, top_n
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_TOP_N, DEFAULT_WINDOWS, WindowSpec
 from trendwise.sources.tables import behavior_log
 
@@ -20,7 +20,7 @@ RANKED = ["item_id", "window_end", "cnt", "row_num"]
 
 def rank_windows(counts: DataFrame, n: int = DEFAULT_TOP_N, key: str = "item_id") -> DataFrame:
     """Top ``n`` rows of each window by count descending, then ``key`` ascending."""
-    return top_n(counts, ["window_end"], ordering("cnt", key), n)
+    return top_counts(counts, ["window_end"], n, key)
 
 
 def top_items_of(events: DataFrame, n: int = DEFAULT_TOP_N, behavior: str = DEFAULT_BEHAVIOR,
@@ -103,9 +103,9 @@ def hot_items_by_behavior(spark: SparkSession, folder: str, n: int = DEFAULT_TOP
                           behaviors: tuple[str, ...] = windows.BEHAVIOR_KINDS) -> DataFrame:
     """Top items per window, separately for each behaviour."""
     events = behavior_log(spark, folder)
-    rows = events.where(F.col("behavior").isin(*behaviors) & F.col("item_id").isNotNull())
+    rows = events.where(F.col("behavior").isNotNull() & F.col("behavior").isin(*behaviors) & F.col("item_id").isNotNull())
     counts = windows.sliding_counts(rows, ["behavior", "item_id"])
-    return (top_n(counts, ["behavior", "window_end"], ordering(), n)
+    return (top_counts(counts, ["behavior", "window_end"], n)
             .select("behavior", "window_end", "row_num", "item_id", "cnt"))
 
 
@@ -114,7 +114,7 @@ def hot_categories(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) ->
     events = behavior_log(spark, folder)
     rows = events.where(windows.is_behavior() & F.col("category_id").isNotNull())
     counts = windows.sliding_counts(rows, ["category_id"])
-    return (top_n(counts, ["window_end"], ordering("cnt", "category_id"), n)
+    return (top_counts(counts, ["window_end"], n, "category_id")
             .select("window_end", "row_num", "category_id", "cnt"))
 
 
@@ -131,7 +131,7 @@ def most_active_users(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N)
     events = behavior_log(spark, folder)
     rows = events.where(windows.is_behavior() & F.col("user_id").isNotNull())
     counts = windows.sliding_counts(rows, ["user_id"])
-    return (top_n(counts, ["window_end"], ordering("cnt", "user_id"), n)
+    return (top_counts(counts, ["window_end"], n, "user_id")
             .select("window_end", "row_num", "user_id", "cnt"))
 
 

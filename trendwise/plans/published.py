@@ -9,7 +9,7 @@ from trendwise.operators import merging
 from trendwise.operators.changelog import ranking_changelog
 from trendwise.plans.hot_items import rank_windows, top_items_of
 from trendwise.settings import DEFAULT_TOP_N
-from trendwise.sources.tables import (PUBLISHED_TOP_ITEMS_SCHEMA, behavior_log, published_top_items,
+from trendwise.sources.tables import (PUBLISHED_TOP_ITEMS_SCHEMA, behavior_log, published_top_items, stored,
                                      view_counts_partial)
 
 
@@ -50,7 +50,7 @@ def published_changelog(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N
 def upsert_published_top_items(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The published ranking with every freshly computed window replaced whole."""
     current = merging.latest_version(published_top_items(spark, folder)).drop("published_at")
-    fresh = top_items_of(behavior_log(spark, folder), n)
+    fresh = stored(top_items_of(behavior_log(spark, folder), n), "fresh_top_items")
     return merging.upsert_windows(current, fresh)
 
 
