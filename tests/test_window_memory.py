@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import T0
 from trendwise.operators.ranking import ordering, top_counts, top_n
-from trendwise.plans import published
+from trendwise.plans import hot_items, published
 
 # Each counts per sliding window; none may hold a table of all windows of all keys.
 COUNTING = [
     published.upsert_published_top_items,
+    hot_items.top_items_changelog,
 ]
 
 
