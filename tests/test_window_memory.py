@@ -13,6 +13,7 @@ from trendwise.plans import hot_items, published
 COUNTING = [
     published.upsert_published_top_items,
     hot_items.top_items_changelog,
+    hot_items.rising_items,
 ]
 
 

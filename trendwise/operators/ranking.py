@@ -139,5 +139,5 @@ def rising(compared: DataFrame, n: int, key: str = "item_id") -> DataFrame:
     (ties: smaller key first).
     """
     grown = compared.withColumn("growth", F.col("cnt") - F.col("previous_cnt")).where((F.col("cnt") > 0) & (F.col("growth") > 0))
-    ranked = top_n(grown, ["window_end"], [F.col("growth").desc(), F.col(key).asc()], n)
+    ranked = top_counts(grown, ["window_end"], n, key, "growth")
     return ranked.select("window_end", "row_num", key, "cnt", "previous_cnt", "growth")

@@ -126,12 +126,12 @@ def compared_counts(rows: DataFrame, keys: list[str], lag_s: int, spec: WindowSp
     """
     lag = lag_s // spec.slide_s
     panes = pane_counts(rows, keys, {"cnt": None}, spec).repartition(*keys)
-    spread = panes.select(*keys, "cnt", "_pane", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes + lag)).alias("_end"))
-    age = F.col("_end") - F.col("_pane")
-    summed = spread.groupBy(*keys, "_end").agg(
-        F.sum(F.when(age <= spec.panes, F.col("cnt")).otherwise(0)).alias("cnt"),
-        F.sum(F.when(age > lag, F.col("cnt")).otherwise(0)).alias("previous_cnt"))
-    return summed.select(*keys, epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"), "cnt", "previous_cnt")
+    # A pane counts as present in the windows that hold it and as past in those ``lag`` slides later.
+    spans = panes.select(*keys, F.explode(F.array(*[
+        F.struct((F.col("_pane") + 1 + later).alias("_from"), (F.col("_pane") + 1 + later + spec.panes).alias("_to"),
+                 (F.col("cnt") if not later else F.lit(0).cast("long")).alias("cnt"),
+                 (F.col("cnt") if later else F.lit(0).cast("long")).alias("previous_cnt")) for later in (0, lag)])).alias("_span"))
+    return spans_to_windows(spans.select(*keys, "_span.*"), keys, ["cnt", "previous_cnt"], spec)
 
 
 def window_counts(events: DataFrame, behavior: str = DEFAULT_BEHAVIOR,
