@@ -14,6 +14,7 @@ COUNTING = [
     published.upsert_published_top_items,
     hot_items.top_items_changelog,
     hot_items.rising_items,
+    hot_items.bot_filtered_top_items,
 ]
 
 

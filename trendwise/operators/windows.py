@@ -118,6 +118,21 @@ def sliding_counts(rows: DataFrame, keys: list[str],
     return panes_to_windows(panes, keys, list(measures), spec)
 
 
+def counts_less(rows: DataFrame, removed: DataFrame, key: str, measure: str, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """``key, window_end, cnt, measure``: sliding counts of ``rows`` less those in ``removed``.
+
+    ``removed`` has ``key, window_end, measure``. Both are summed together, which spares a
+    join of the windows of every key.
+    """
+    none = F.lit(0).cast("long")
+    panes = pane_counts(rows, [key], {"cnt": None}, spec).select(
+        key, "cnt", none.alias(measure), (F.col("_pane") + 1).alias("_from"), F.lit(spec.panes).alias("_windows"))
+    end = floor_div(F.unix_seconds("window_end"), spec.slide_s)
+    taken = removed.select(key, (-F.col(measure)).alias("cnt"), measure, end.alias("_from"), F.lit(1).alias("_windows"))
+    both = panes.unionByName(taken).repartition(key).withColumn("_to", F.col("_from") + F.col("_windows"))
+    return spans_to_windows(both, [key], ["cnt", measure], spec)
+
+
 def compared_counts(rows: DataFrame, keys: list[str], lag_s: int, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """``keys, window_end, cnt, previous_cnt``: counts beside those of the window ``lag_s`` seconds earlier.
 

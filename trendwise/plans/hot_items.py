@@ -13,7 +13,7 @@ from trendwise.operators import ranking, windows
 from trendwise.operators.changelog import ranking_changelog
 from trendwise.operators.ranking import ordering, top_counts, top_n
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_TOP_N, DEFAULT_WINDOWS, WindowSpec
-from trendwise.sources.tables import behavior_log
+from trendwise.sources.tables import behavior_log, stored
 
 RANKED = ["item_id", "window_end", "cnt", "row_num"]
 
@@ -233,15 +233,12 @@ def bot_filtered_top_items(spark: SparkSession, folder: str, n: int = DEFAULT_TO
     events = behavior_log(spark, folder)
     user_counts = windows.sliding_counts(
         events.where(windows.is_behavior() & F.col("user_id").isNotNull()), ["user_id"], spec=spec)
-    bots = user_counts.where(F.col("cnt") > max_user_views).select("user_id", "window_end")
+    bots = stored(user_counts.where(F.col("cnt") > max_user_views).select("user_id", "window_end"), "bots")
     bot_rows = windows.views(events).join(bots.select("user_id").distinct(), ["user_id"], "left_semi")
     bot_pairs = windows.sliding_counts(bot_rows, ["user_id", "item_id"], spec=spec)
-    removed = (bot_pairs.join(bots, ["user_id", "window_end"], "left_semi")
-               .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("bot_views")))
-    clean = (windows.window_counts(events, spec=spec).join(removed, ["item_id", "window_end"], "left")
-             .withColumn("bot_views", F.coalesce("bot_views", F.lit(0)))
-             .withColumn("cnt", F.col("cnt") - F.col("bot_views"))
-             .where(F.col("cnt") > 0))
+    removed = stored(bot_pairs.join(bots, ["user_id", "window_end"], "left_semi")
+                     .groupBy("item_id", "window_end").agg(F.sum("cnt").alias("bot_views")), "bot_views")
+    clean = windows.counts_less(windows.views(events), removed, "item_id", "bot_views", spec).where(F.col("cnt") > 0)
     return (rank_windows(clean, n)
             .select("window_end", "row_num", "item_id", "cnt", "bot_views"))
 
