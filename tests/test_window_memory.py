@@ -15,6 +15,7 @@ COUNTING = [
     hot_items.top_items_changelog,
     hot_items.rising_items,
     hot_items.bot_filtered_top_items,
+    hot_items.most_active_users,
 ]
 
 
