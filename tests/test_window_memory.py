@@ -16,6 +16,7 @@ COUNTING = [
     hot_items.rising_items,
     hot_items.bot_filtered_top_items,
     hot_items.most_active_users,
+    hot_items.hot_items_by_behavior,
 ]
 
 
