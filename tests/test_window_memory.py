@@ -17,6 +17,7 @@ COUNTING = [
     hot_items.bot_filtered_top_items,
     hot_items.most_active_users,
     hot_items.hot_items_by_behavior,
+    hot_items.top_items_list,
 ]
 
 
