@@ -18,6 +18,7 @@ COUNTING = [
     hot_items.most_active_users,
     hot_items.hot_items_by_behavior,
     hot_items.top_items_list,
+    hot_items.top_items,
 ]
 
 
