@@ -19,6 +19,7 @@ COUNTING = [
     hot_items.hot_items_by_behavior,
     hot_items.top_items_list,
     hot_items.top_items,
+    hot_items.item_top5_history,
 ]
 
 
