@@ -20,6 +20,7 @@ COUNTING = [
     hot_items.top_items_list,
     hot_items.top_items,
     hot_items.item_top5_history,
+    hot_items.top_items_report,
 ]
 
 
