@@ -21,6 +21,7 @@ COUNTING = [
     hot_items.top_items,
     hot_items.item_top5_history,
     hot_items.top_items_report,
+    hot_items.top5_entries_exits,
 ]
 
 
