@@ -22,6 +22,7 @@ COUNTING = [
     hot_items.item_top5_history,
     hot_items.top_items_report,
     hot_items.top5_entries_exits,
+    hot_items.item_behavior_window_counts,
 ]
 
 
