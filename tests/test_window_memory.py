@@ -23,6 +23,7 @@ COUNTING = [
     hot_items.top_items_report,
     hot_items.top5_entries_exits,
     hot_items.item_behavior_window_counts,
+    hot_items.hot_items_per_category,
 ]
 
 
