@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import T0
 from trendwise.operators.ranking import ordering, top_counts, top_n
-from trendwise.plans import hot_items, published
+from trendwise.plans import hot_items, published, stream_analysis
 
 # Each counts per sliding window; none may hold a table of all windows of all keys.
 COUNTING = [
@@ -24,6 +24,7 @@ COUNTING = [
     hot_items.top5_entries_exits,
     hot_items.item_behavior_window_counts,
     hot_items.hot_items_per_category,
+    stream_analysis.stream_batch_ranking_diff,
 ]
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwise.functions.time import epoch_to_time, floor_div, is_event_time
-from trendwise.operators.ranking import ordering, rank_within, top_n
+from trendwise.operators.ranking import rank_within, top_counts
+from trendwise.operators.windows import spans_to_windows
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_TOP_N, DEFAULT_WINDOWS, WindowSpec
 from trendwise.sources.lines import parse_lines
 from trendwise.sources.tables import stored
@@ -111,13 +112,18 @@ def batch_and_stream_counts(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS
     panes = views.groupBy("seq", "threshold_s", "item_id",
                           floor_div(F.col("epoch_s"), spec.slide_s).alias("_pane")).agg(
         F.count(F.lit(1)).alias("cnt"))
-    ends = panes.repartition("item_id").select("threshold_s", "item_id", "cnt", F.explode(
-        F.sequence(F.col("_pane") + 1, F.col("_pane") + spec.panes)).alias("_end"))
-    kept = F.col("threshold_s").isNull() | (F.col("_end") * spec.slide_s > F.col("threshold_s"))
-    summed = ends.groupBy("item_id", "_end").agg(
-        F.sum("cnt").alias("cnt"), F.sum(F.when(kept, F.col("cnt")).otherwise(0)).alias("stream_cnt"))
-    return summed.select("item_id", epoch_to_time(F.col("_end") * spec.slide_s).alias("window_end"),
-                         "cnt", "stream_cnt")
+    first, closed = F.col("_pane") + 1, floor_div(F.col("threshold_s"), spec.slide_s) + 1
+    after = F.col("_pane") + 1 + spec.panes
+
+    def span(start: Column, end: Column, kept: Column) -> Column:
+        return F.struct(start.alias("_from"), end.alias("_to"), F.col("cnt").alias("cnt"), kept.alias("stream_cnt"))
+
+    # A late pane is in no count of the stream up to the first window that was still open.
+    opened = F.when(closed.isNotNull(), F.least(closed, after))
+    spans = panes.repartition("item_id").select("item_id", F.explode(
+        F.when(opened > first, F.array(span(first, opened, F.lit(0).cast("long")), span(opened, after, F.col("cnt"))))
+        .otherwise(F.array(span(first, after, F.col("cnt"))))).alias("_span"))
+    return spans_to_windows(spans.select("item_id", "_span.*"), ["item_id"], ["cnt", "stream_cnt"], spec)
 
 
 def stream_counts(lines: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS, behavior: str = DEFAULT_BEHAVIOR,
@@ -175,7 +181,7 @@ def stream_ranking(lines: DataFrame, n: int = DEFAULT_TOP_N, spec: WindowSpec =
                    behavior: str = DEFAULT_BEHAVIOR) -> DataFrame:
     """Top ``n`` per window of the stream's counts."""
     counts = stream_counts(lines, spec, behavior)
-    return top_n(counts, ["window_end"], ordering(), n).select("item_id", "window_end", "cnt", "row_num")
+    return top_counts(counts, ["window_end"], n).select("item_id", "window_end", "cnt", "row_num")
 
 
 def batch_and_stream_rankings(lines: DataFrame, n: int = DEFAULT_TOP_N, spec: WindowSpec = DEFAULT_WINDOWS,
@@ -183,7 +189,7 @@ def batch_and_stream_rankings(lines: DataFrame, n: int = DEFAULT_TOP_N, spec: Wi
     """Top ``n`` per window of all accepted views (batch) and of the stream's counts, from one pass."""
     both = batch_and_stream_counts(lines, spec, behavior)
     columns = ["item_id", "window_end", "cnt", "row_num"]
-    batch = top_n(both.select("item_id", "window_end", "cnt"), ["window_end"], ordering(), n).select(*columns)
-    stream = top_n(both.where(F.col("stream_cnt") > 0).select("item_id", "window_end", F.col("stream_cnt").alias("cnt")),
-                   ["window_end"], ordering(), n).select(*columns)
+    batch = top_counts(both.select("item_id", "window_end", "cnt"), ["window_end"], n).select(*columns)
+    stream = top_counts(both.where(F.col("stream_cnt") > 0).select("item_id", "window_end", F.col("stream_cnt").alias("cnt")),
+                        ["window_end"], n).select(*columns)
     return batch, stream
