@@ -25,6 +25,7 @@ COUNTING = [
     hot_items.item_behavior_window_counts,
     hot_items.hot_items_per_category,
     stream_analysis.stream_batch_ranking_diff,
+    published.published_changelog,
 ]
 
 
