@@ -26,6 +26,7 @@ COUNTING = [
     hot_items.hot_items_per_category,
     stream_analysis.stream_batch_ranking_diff,
     published.published_changelog,
+    hot_items.window_counts,
 ]
 
 
