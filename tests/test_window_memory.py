@@ -27,6 +27,7 @@ COUNTING = [
     stream_analysis.stream_batch_ranking_diff,
     published.published_changelog,
     hot_items.window_counts,
+    hot_items.top_cutoff_ties,
 ]
 
 
