@@ -28,6 +28,7 @@ COUNTING = [
     published.published_changelog,
     hot_items.window_counts,
     hot_items.top_cutoff_ties,
+    hot_items.window_totals,
 ]
 
 
