@@ -105,3 +105,23 @@ class FileStepRankingStream(StepwiseCounting, WindowRankingStream):
     def counts_stream(self) -> DataFrame:
         return self._counted(self._parsed(self.files_per_trigger), F.col("file_mtime"), F.col("file_name"),
                              F.concat_ws(":", "file_name", F.col("line_no").cast("string")))
+
+
+@dataclass
+class TopicStepRankingStream(StepwiseCounting, TopicWindowRankingStream):
+    """The rankings of a topic, ``step_s`` seconds of broker time being one step.
+
+    A stretch of broker time that arrives in two micro-batches counts as two steps.
+    """
+
+    publish: str = "per_batch"
+    step_s: int = 3600
+
+    def counts_stream(self) -> DataFrame:
+        parsed = parse_lines(kafka.decode_records(self.records()))
+        near = kafka.near_broker_time(epoch_to_time("_event.epoch_s"), self.max_ahead_of_broker) if self.max_ahead_of_broker else None
+        step = epoch_to_time(floor_div(F.unix_seconds("broker_time"), self.step_s) * self.step_s)
+        label = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
+        markers = parse_lines(read_landed_lines(self.spark, self.control))
+        return self._counted(parsed, step, F.lit("topic"), label, near).unionByName(
+            self._counted(markers, F.col("file_mtime"), F.col("file_name"), F.col("file_name")))
