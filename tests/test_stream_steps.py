@@ -23,3 +23,24 @@ def test_files_taken_together_keep_their_own_lateness(spark, scratch, stops):
     assert job.table("counts").exceptAll(expected).isEmpty() and expected.exceptAll(job.table("counts")).isEmpty()
     assert job.table("ranking").exceptAll(lateness.stream_ranking(_all_lines(spark))).isEmpty()
     assert job.rejects().count() == 2 and job.table("counts").where(F.col("cnt") < 1).isEmpty()
+
+
+VIEWS = sum(line.count(",") == 4 and line[0] != "x" and ",pv," in line for lines in MIXED_FILES for line in lines)
+
+
+@pytest.fixture(scope="module")
+def job(spark, tmp_path_factory):
+    """A job that was stopped after the third file and whose input has ended."""
+    folder = str(tmp_path_factory.mktemp("stream"))
+    job = FileStepRankingStream(spark, f"{folder}/landing", f"{folder}/job", ("counts", "ranking", "lists", "reports"))
+    for start, stop in ((0, 3), (3, len(MIXED_FILES))):
+        land_files(f"{folder}/landing", MIXED_FILES[start:stop], start=start)
+        job.run_available()
+    job.close_input()
+    return job
+
+
+def test_a_repeated_micro_batch_writes_nothing(job):
+    before = {name: job.table(name).count() for name in ("counts", "ranking")}
+    job._write_batch(job.spark.createDataFrame([], "step_time timestamp, step_name string, epoch_s bigint, item_id bigint"), 0)
+    assert before == {name: job.table(name).count() for name in before} and before["ranking"] > 0
