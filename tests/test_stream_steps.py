@@ -44,3 +44,8 @@ def test_a_repeated_micro_batch_writes_nothing(job):
     before = {name: job.table(name).count() for name in ("counts", "ranking")}
     job._write_batch(job.spark.createDataFrame([], "step_time timestamp, step_name string, epoch_s bigint, item_id bigint"), 0)
     assert before == {name: job.table(name).count() for name in before} and before["ranking"] > 0
+
+
+def test_no_window_comes_twice_after_stops(job):
+    assert job.table("ranking").groupBy("window_end", "row_num").count().where("count > 1").isEmpty()
+    assert job.table("ranking").exceptAll(lateness.stream_ranking(_all_lines(job.spark))).isEmpty()
