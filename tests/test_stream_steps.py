@@ -49,3 +49,12 @@ def test_a_repeated_micro_batch_writes_nothing(job):
 def test_no_window_comes_twice_after_stops(job):
     assert job.table("ranking").groupBy("window_end", "row_num").count().where("count > 1").isEmpty()
     assert job.table("ranking").exceptAll(lateness.stream_ranking(_all_lines(job.spark))).isEmpty()
+
+
+def test_a_long_delay_counts_every_view(spark, scratch):
+    land_files(f"{scratch}/landing", MIXED_FILES)
+    job = FileStepRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts",), delay="2 days")
+    job.run_available()
+    assert job.table("counts").isEmpty()
+    job.close_input()
+    assert job.table("counts").agg(F.sum("cnt")).first()[0] == 12 * VIEWS
