@@ -64,3 +64,7 @@ def test_lists_hold_the_ranked_rows_in_order(job):
     lists = {row.window_end: [(item.item_id, item.cnt) for item in row.top] for row in job.table("lists").collect()}
     ranked = job.table("ranking").orderBy("window_end", "row_num").collect()
     assert [(row.item_id, row.cnt) for row in ranked] == [item for end in sorted(lists) for item in lists[end]]
+
+
+def test_ranking_lacks_no_row_of_the_model(job):
+    assert lateness.stream_ranking(_all_lines(job.spark)).exceptAll(job.table("ranking")).isEmpty()
