@@ -68,3 +68,8 @@ def test_lists_hold_the_ranked_rows_in_order(job):
 
 def test_ranking_lacks_no_row_of_the_model(job):
     assert lateness.stream_ranking(_all_lines(job.spark)).exceptAll(job.table("ranking")).isEmpty()
+
+
+def test_counted_and_late_views_add_up(job):
+    late = lateness.late_views(_all_lines(job.spark)).count()
+    assert late > 0 and job.table("counts").agg(F.sum("cnt")).first()[0] + late == 12 * VIEWS
