@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tests.conftest import T0
 from trendwise.operators.ranking import ordering, top_counts, top_n
 from trendwise.plans import hot_items, published, stream_analysis
+from trendwise.sources.lines import ingest_lines
+from trendwise.sources.tables import behavior_lines
+
+
+def report_of_lines(spark, folder):
+    """Leaderboards of raw log lines."""
+    return hot_items.reports_of(hot_items.top_items_of(ingest_lines(behavior_lines(spark, folder)).events))
+
 
 # Each counts per sliding window; none may hold a table of all windows of all keys.
 COUNTING = [
@@ -29,6 +37,7 @@ COUNTING = [
     hot_items.window_counts,
     hot_items.top_cutoff_ties,
     hot_items.window_totals,
+    report_of_lines,
 ]
 
 
