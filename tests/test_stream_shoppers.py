@@ -90,6 +90,17 @@ def test_purchases_are_credited_to_the_last_view(spark, scratch, seed):
     assert {row[5] > 0 for row in found} == {True, False}
 
 
+def batches_for_waiting_files(job, landing: str) -> int:
+    """Micro-batches that a job needs for nine files that landed before it started."""
+    land_files(landing, [[f"{user},{item},1,{behavior},{at}" for user, item, behavior, at in rows] for rows in made_up_files(5)])
+    job.run_available()
+    return job.tables._commit_log().count()
+
+
+def test_visits_of_waiting_files_take_one_micro_batch(spark, scratch):
+    assert batches_for_waiting_files(SessionStream(spark, f"{scratch}/landing", f"{scratch}/job"), f"{scratch}/landing") == 1
+
+
 @pytest.mark.parametrize("cuts", [[60], [7, 20, 21, 45, 60]])
 def test_resends_count_once(spark, scratch, cuts):
     """Made-up records of two partitions, one of them an hour behind; a resend may itself be sent again."""

@@ -47,15 +47,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, reader: SparkSession | None = None) -> DataFrame:
     """``df`` written once below the shared folder and read back.
 
     Every reader then sees the same rows, and a lost executor costs no
-    recomputation of what led to them.
+    recomputation of what led to them. ``reader`` is the session that goes on with
+    them, if not that of ``df``: a stream's own session plans without adaptive execution.
     """
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 def behavior_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ the outputs, so a repeated micro-batch changes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,17 +35,47 @@ STEP = ["step_time", "step_name"]
 PROGRESS_SCHEMA = "place int, latest_s bigint"
 
 
-class StepwiseCounting:
-    """Counts windows over rows of ``step_time, step_name, epoch_s, item_id``.
+class Stepwise:
+    """What is late at each step, and how far event time has come, for jobs that take many steps per micro-batch."""
 
-    ``epoch_s`` is null for input that isn't an event, ``item_id`` for events that aren't counted.
-    """
+    open_schema: ClassVar[str] = COUNTS_SCHEMA
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.publish != "per_batch":
             raise ValueError("counting by steps publishes per batch")
-        self.tables.schemas |= {"open": COUNTS_SCHEMA, "progress": PROGRESS_SCHEMA}
+        self.tables.schemas |= {"open": self.open_schema, "progress": PROGRESS_SCHEMA}
+
+    def _steps(self, rows: DataFrame) -> DataFrame:
+        """Each new step with ``late_s``, the greatest event time up to the last but one before it."""
+        new = rows.groupBy(*STEP).agg(F.max("latest_s").alias("latest_s")).withColumn("place", F.lit(2))
+        earlier = self.tables.read_last("progress")
+        known = new.unionByName(earlier, allowMissingColumns=True)
+        # One row per step: few enough for one task.
+        together = Window.partitionBy(F.lit(0))
+        order = together.orderBy("place", F.col("step_time").asc_nulls_last(), "step_name")
+        back = together.orderBy(F.desc("place"), F.col("step_time").desc_nulls_first(), F.desc("step_name"))
+        return known.withColumn("late_s", F.max("latest_s").over(order.rowsBetween(Window.unboundedPreceding, -2))).withColumn(
+            "from_end", F.row_number().over(back))
+
+    @staticmethod
+    def _reached(steps: DataFrame) -> tuple[int | None, bool]:
+        """``late_s`` of the step to come, and whether the input has ended."""
+        seen, ended = steps.agg(F.max(F.when(F.col("from_end") > 1, F.col("latest_s"))),
+                                F.max(F.coalesce(F.col("step_name") == END_OF_INPUT_FILE, F.lit(False)))).first()
+        return seen, bool(ended)
+
+    @staticmethod
+    def _progress(steps: DataFrame) -> DataFrame:
+        """What the next micro-batch must know of all steps so far."""
+        return steps.groupBy(F.when(F.col("from_end") > 1, 0).otherwise(1).alias("place")).agg(F.max("latest_s").alias("latest_s"))
+
+
+class StepwiseCounting(Stepwise):
+    """Counts windows over rows of ``step_time, step_name, epoch_s, item_id``.
+
+    ``epoch_s`` is null for input that isn't an event, ``item_id`` for events that aren't counted.
+    """
 
     def _counted(self, parsed: DataFrame, time: Column, name: Column, label: Column, known: Column | None = None) -> DataFrame:
         reason, behavior, epoch_s = F.col("_event.reason"), F.col("_event.behavior"), F.col("_event.epoch_s")
@@ -59,10 +90,9 @@ class StepwiseCounting:
             return
         slide, windows = self.spec.slide_s, self.spec.panes
         panes = stored(rows.groupBy(*STEP, "item_id", floor_div(F.col("epoch_s"), slide).alias("_pane")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.max("epoch_s").alias("latest_s")), "step_panes")
+            F.count(F.lit(1)).alias("cnt"), F.max("epoch_s").alias("latest_s")), "step_panes", self.spark)
         steps = stored(self._steps(panes), "steps")
-        seen, ended = steps.agg(F.max(F.when(F.col("from_end") > 1, F.col("latest_s"))),
-                                F.max(F.coalesce(F.col("step_name") == END_OF_INPUT_FILE, F.lit(False)))).first()
+        seen, ended = self._reached(steps)
         delay = parse_duration(self.delay)
         first_open = floor_div(F.col("late_s") - delay, slide) + 1
         views = panes.where("item_id IS NOT NULL AND _pane IS NOT NULL").drop("latest_s").join(
@@ -72,25 +102,12 @@ class StepwiseCounting:
         end = floor_div(F.unix_seconds("window_end"), slide)
         before = self.tables.read_last("open").select("item_id", "cnt", end.alias("_from"), (end + 1).alias("_to"))
         counts = stored(spans_to_windows(new.unionByName(before).repartition("item_id"), ["item_id"], ["cnt"], self.spec), "step_counts")
-        closed = F.lit(bool(ended)) if ended or seen is None else F.col("window_end") <= epoch_to_time(F.lit(seen - delay).cast("long"))
+        closed = F.lit(ended) if ended or seen is None else F.col("window_end") <= epoch_to_time(F.lit(seen - delay).cast("long"))
         derived = self._derived(counts.where(closed))
-        progress = steps.groupBy(F.when(F.col("from_end") > 1, 0).otherwise(1).alias("place")).agg(F.max("latest_s").alias("latest_s"))
-        self.tables.write(batch_id, derived | {"open": counts.where(~closed), "progress": progress})
+        self.tables.write(batch_id, derived | {"open": counts.where(~closed), "progress": self._progress(steps)})
         if self.console:
             self._print(derived)
 
-    def _steps(self, panes: DataFrame) -> DataFrame:
-        """Each new step with ``late_s``, the greatest event time up to the last but one before it."""
-        new = panes.groupBy(*STEP).agg(F.max("latest_s").alias("latest_s")).withColumn("place", F.lit(2))
-        earlier = self.tables.read_last("progress")
-        known = new.unionByName(earlier, allowMissingColumns=True)
-        # One row per step: few enough for one task.
-        together = Window.partitionBy(F.lit(0))
-        order = together.orderBy("place", F.col("step_time").asc_nulls_last(), "step_name")
-        back = together.orderBy(F.desc("place"), F.col("step_time").desc_nulls_first(), F.desc("step_name"))
-        return known.withColumn("late_s", F.max("latest_s").over(order.rowsBetween(Window.unboundedPreceding, -2))).withColumn(
-            "from_end", F.row_number().over(back))
-
 
 @dataclass
 class FileStepRankingStream(StepwiseCounting, WindowRankingStream):
