@@ -101,6 +101,10 @@ def test_visits_of_waiting_files_take_one_micro_batch(spark, scratch):
     assert batches_for_waiting_files(SessionStream(spark, f"{scratch}/landing", f"{scratch}/job"), f"{scratch}/landing") == 1
 
 
+def test_purchases_of_waiting_files_take_one_micro_batch(spark, scratch):
+    assert batches_for_waiting_files(PurchaseAttributionStream(spark, f"{scratch}/landing", f"{scratch}/job"), f"{scratch}/landing") == 1
+
+
 @pytest.mark.parametrize("cuts", [[60], [7, 20, 21, 45, 60]])
 def test_resends_count_once(spark, scratch, cuts):
     """Made-up records of two partitions, one of them an hour behind; a resend may itself be sent again."""
