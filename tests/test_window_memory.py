@@ -71,3 +71,17 @@ def test_top_counts_equals_top_n_with_ties_and_null_groups(spark):
     counts = spark.createDataFrame(rows, "window_end int, item_id int, cnt int")
     some, plain = top_counts(counts, ["window_end"], 5), top_n(counts, ["window_end"], ordering(), 5)
     assert some.count() == 16 and some.exceptAll(plain).isEmpty()
+
+
+def test_full_ranking_shuffles_its_rows_once(spark, folder, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        spark.conf.set(threshold, "-1")         # as for tables too large to be broadcast
+        ranks = hot_items.window_ranks(spark, folder)
+        capsys.readouterr()
+        ranks.explain()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert ranks.count() == hot_items.window_counts(spark, folder).count()

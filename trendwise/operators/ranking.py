@@ -53,7 +53,10 @@ def top_counts(counts: DataFrame, group: list[str], n: int, key: str = "item_id"
 
 def rank_within(rows: DataFrame, group: str, order: list[Column], rank: str = "row_num",
                 partitions: int | None = None) -> DataFrame:
-    """Number every row 1, 2, ... within ``group`` by ``order``, skew-safe."""
+    """Number every row 1, 2, ... within ``group`` by ``order``, skew-safe.
+
+    The rows are shuffled once; the offsets, a row for every task and group in it, are broadcast.
+    """
     spark = rows.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(group).asc()] + order
@@ -66,7 +69,7 @@ def rank_within(rows: DataFrame, group: str, order: list[Column], rank: str = "r
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select("_task", group, "_first",
                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    return (positioned.join(offsets, ["_task", group])
+    return (positioned.join(F.broadcast(offsets), ["_task", group])
             .withColumn(rank, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
             .drop("_task", "_pos", "_first", "_before"))
 
