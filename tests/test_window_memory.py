@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import T0
 from trendwise.operators.ranking import ordering, top_counts, top_n
+from trendwise.operators.windows import sliding_counts, views
 from trendwise.plans import hot_items, published, stream_analysis
 from trendwise.sources.lines import ingest_lines
-from trendwise.sources.tables import behavior_lines
+from trendwise.sources.tables import behavior_lines, behavior_log
 
 
 def report_of_lines(spark, folder):
@@ -85,3 +86,13 @@ def test_full_ranking_shuffles_its_rows_once(spark, folder, capsys):
         spark.conf.set(threshold, before)
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert ranks.count() == hot_items.window_counts(spark, folder).count()
+
+
+def test_items_are_ranked_by_category_where_they_are_counted(spark, folder, capsys):
+    ranked = hot_items.hot_items_per_category(spark, folder, 2)
+    capsys.readouterr()
+    ranked.explain()
+    assert not re.search(r"hashpartitioning\([^)]*window_end", capsys.readouterr().out)
+    counts = sliding_counts(views(behavior_log(spark, folder)), ["category_id", "item_id"])
+    plain = top_n(counts, ["window_end", "category_id"], ordering(), 2).select(*ranked.columns)
+    assert sorted(ranked.collect()) == sorted(plain.collect())

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from trendwise.functions.time import epoch_to_time, floor_div, is_event_time
 from trendwise.settings import DEFAULT_BEHAVIOR, DEFAULT_WINDOWS, WindowSpec
+from trendwise.sources.tables import stored
+
+STRETCH = 48                # slides; four hours with the default windows
+PANES_PER_TASK = 250_000    # a pane gives up to ``size / slide`` rows to sort
 
 
 def is_behavior(behavior: str = DEFAULT_BEHAVIOR) -> Column:
@@ -118,6 +122,22 @@ def sliding_counts(rows: DataFrame, keys: list[str],
     return panes_to_windows(panes, keys, list(measures), spec)
 
 
+def sliding_counts_by_stretch(rows: DataFrame, group: str, key: str, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """``group, _stretch, key, window_end, cnt``: sliding counts, placed for comparing a group's keys.
+
+    All windows of a group that end in the same :data:`STRETCH` are in one task, so ranking them
+    moves no row again, and a group with very many rows still takes many tasks. The number
+    of tasks follows from the panes, which keeps the rows that one task sorts bounded.
+    """
+    panes = stored(pane_counts(rows, [group, key], {"cnt": None}, spec), "group_panes")
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), panes.count() // PANES_PER_TASK)
+    first, last = F.col("_pane") + 1, F.col("_pane") + spec.panes
+    begin = F.col("_stretch") * STRETCH
+    spans = panes.select(group, key, "cnt", "_pane", F.explode(F.sequence(floor_div(first, STRETCH), floor_div(last, STRETCH))).alias("_stretch")).select(
+        group, "_stretch", key, "cnt", F.greatest(first, begin).alias("_from"), F.least(last + 1, begin + STRETCH).alias("_to"))
+    return spans_to_windows(spans.repartition(parts, group, "_stretch"), [group, "_stretch", key], ["cnt"], spec)
+
+
 def counts_less(rows: DataFrame, removed: DataFrame, key: str, measure: str, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """``key, window_end, cnt, measure``: sliding counts of ``rows`` less those in ``removed``.
 

@@ -121,8 +121,8 @@ def hot_categories(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) ->
 def hot_items_per_category(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The most viewed items of each category in every window."""
     rows = windows.views(behavior_log(spark, folder)).where(F.col("category_id").isNotNull())
-    counts = windows.sliding_counts(rows, ["category_id", "item_id"])
-    return (top_n(counts, ["window_end", "category_id"], ordering(), n)
+    counts = windows.sliding_counts_by_stretch(rows, "category_id", "item_id")
+    return (top_n(counts, ["category_id", "_stretch", "window_end"], ordering(), n)
             .select("window_end", "category_id", "row_num", "item_id", "cnt"))
 
 
