@@ -73,3 +73,16 @@ def test_ranking_lacks_no_row_of_the_model(job):
 def test_counted_and_late_views_add_up(job):
     late = lateness.late_views(_all_lines(job.spark)).count()
     assert late > 0 and job.table("counts").agg(F.sum("cnt")).first()[0] + late == 12 * VIEWS
+
+
+def test_closed_windows_are_ranked_once_for_all_outputs(spark, scratch, capsys):
+    """Lists and reports are made from the stored ranking and do not rank the counts again."""
+    job = FileStepRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts", "ranking", "lists", "reports"), n=2)
+    counts = spark.sql("SELECT id AS item_id, timestamp'2024-01-01 01:00:00' AS window_end, id % 3 + 1 AS cnt FROM range(9)")
+    derived = job._derived(counts)
+    for name in ("ranking", "lists", "reports"):
+        capsys.readouterr()
+        derived[name].explain()
+        assert "row_number" not in capsys.readouterr().out
+    assert [(row.item_id, row.row_num) for row in derived["ranking"].orderBy("row_num").collect()] == [(2, 1), (5, 2)]
+    assert [(item.item_id, item.cnt) for item in derived["lists"].first().top] == [(2, 3), (5, 3)]

@@ -155,11 +155,15 @@ class WindowRankingStream:
     def counts_stream(self) -> DataFrame:
         return windowed_view_counts(self.events_stream(), self.behavior, self.spec, self.delay)
 
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        """The top ``n`` of the windows that a micro-batch has closed."""
+        return rank_batch(counts, self.n)
+
     def _derived(self, counts: DataFrame) -> dict[str, DataFrame]:
         out: dict[str, DataFrame] = {}
         if "counts" in self.tables.schemas:
             out["counts"] = counts
-        ranked = rank_batch(counts, self.n)
+        ranked = self._ranked(counts)
         if "ranking" in self.tables.schemas:
             out["ranking"] = ranked
         if "changelog" in self.tables.schemas:

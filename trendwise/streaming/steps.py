@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trendwise.functions.parsing import guard_accepted
 from trendwise.functions.time import epoch_to_time, floor_div, is_event_time
+from trendwise.operators.ranking import top_counts
 from trendwise.operators.windows import spans_to_windows
 from trendwise.settings import parse_duration
 from trendwise.sources import kafka
@@ -85,6 +86,11 @@ class StepwiseCounting(Stepwise):
         return parsed.select(time.alias("step_time"), name.alias("step_name"), F.when(event, epoch_s).alias("epoch_s"),
                              F.when(event & (behavior == F.lit(self.behavior)), F.col("_event.item_id")).alias("item_id"))
 
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        """Ranked once for all outputs: many files close windows of very many items."""
+        ranked = top_counts(counts, ["window_end"], self.n)
+        return stored(ranked.select("item_id", "window_end", "cnt", "row_num"), "step_ranking")
+
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.tables.committed(batch_id):
             return
