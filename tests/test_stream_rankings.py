@@ -82,6 +82,18 @@ def test_provisional_messages_add_up_to_the_streamed_ranking(spark, scratch, fil
     assert retracted > 0 and len(messages) == len({(r.seq, r.is_add, r.window_end, r.row_num) for r in messages})
 
 
+def test_files_taken_together_give_each_its_own_messages(spark, scratch):
+    messages = []
+    for name, step in (("together", len(OVERTAKING)), ("in three parts", 3)):
+        job = ProvisionalRankingStream(spark, f"{scratch}/{name}", f"{scratch}/job {name}", n=2)
+        for start in range(0, len(OVERTAKING), step):
+            land_files(f"{scratch}/{name}", OVERTAKING[start:start + step], start=start)
+            job.run_available()
+        messages.append(sorted(job.table("changelog").collect()))
+        assert job.tables._commit_log().count() == -(-len(OVERTAKING) // step)
+    assert messages[0] == messages[1] and {row.seq for row in messages[0]} >= {1, 2, 3, 4, 5}
+
+
 def land_records(spark, path, chunks):
     """Made-up topic records, one landed file per chunk."""
     for chunk, values in chunks:

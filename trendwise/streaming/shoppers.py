@@ -13,39 +13,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwise.functions.parsing import guard_accepted
-from trendwise.functions.time import TIME_LIMIT_S, epoch_to_time, is_event_time
+from trendwise.functions.time import TIME_LIMIT_S, epoch_to_time
 from trendwise.settings import parse_duration
 from trendwise.sources.tables import stored
-from trendwise.streaming.files import END_OF_INPUT_FILE
 from trendwise.streaming.hot_items import WindowRankingStream
-from trendwise.streaming.steps import STEP, Stepwise
-
-
-class StepwiseEvents(Stepwise):
-    """Hands the events of each micro-batch, with their file's ``late_s``, to :meth:`_settled`."""
-
-    def counts_stream(self) -> DataFrame:
-        """All lines; ``epoch_s`` is null for those that are no events."""
-        reason, behavior, epoch_s = F.col("_event.reason"), F.col("_event.behavior"), F.col("_event.epoch_s")
-        if not self.quarantine:
-            behavior = guard_accepted(reason, behavior, F.concat_ws(":", "file_name", F.col("line_no").cast("string")))
-        return self._parsed(self.files_per_trigger).select(
-            F.col("file_mtime").alias("step_time"), F.col("file_name").alias("step_name"), "line_no", "_event.user_id", "_event.item_id",
-            behavior.alias("behavior"), F.when(reason.isNull() & is_event_time(epoch_s), epoch_s).alias("epoch_s"))
-
-    def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self.tables.committed(batch_id):
-            return
-        rows = stored(rows, "step_events", self.spark)
-        steps = stored(self._steps(rows.withColumnRenamed("epoch_s", "latest_s")), "steps")
-        seen, ended = self._reached(steps)
-        events = rows.where((F.col("step_name") != END_OF_INPUT_FILE) & F.col("epoch_s").isNotNull()).join(
-            F.broadcast(steps.where("place = 2").select(*STEP, "late_s")), STEP)
-        # Up to this time events of the files to come are late.
-        late = 2 * TIME_LIMIT_S if ended else -TIME_LIMIT_S if seen is None else seen - parse_duration(self.delay)
-        late_s = F.coalesce(F.col("late_s") - parse_duration(self.delay), F.lit(-TIME_LIMIT_S))
-        self.tables.write(batch_id, self._settled(events.withColumn("late_s", late_s), late) | {"progress": self._progress(steps)})
+from trendwise.streaming.steps import StepwiseEvents
 
 
 @dataclass

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwise.functions.parsing import guard_accepted
-from trendwise.functions.time import epoch_to_time, floor_div, is_event_time
+from trendwise.functions.time import TIME_LIMIT_S, epoch_to_time, floor_div, is_event_time
 from trendwise.operators.ranking import top_counts
 from trendwise.operators.windows import spans_to_windows
 from trendwise.settings import parse_duration
@@ -33,7 +33,7 @@ from trendwise.streaming.hot_items import COUNTS_SCHEMA, TopicWindowRankingStrea
 
 # A step is a file, or a stretch of a topic; ``place`` orders what is known of earlier steps before new ones.
 STEP = ["step_time", "step_name"]
-PROGRESS_SCHEMA = "place int, latest_s bigint"
+PROGRESS_SCHEMA = "place int, latest_s bigint, steps bigint"
 
 
 class Stepwise:
@@ -48,8 +48,8 @@ class Stepwise:
         self.tables.schemas |= {"open": self.open_schema, "progress": PROGRESS_SCHEMA}
 
     def _steps(self, rows: DataFrame) -> DataFrame:
-        """Each new step with ``late_s``, the greatest event time up to the last but one before it."""
-        new = rows.groupBy(*STEP).agg(F.max("latest_s").alias("latest_s")).withColumn("place", F.lit(2))
+        """Each new step with its number ``seq`` and ``late_s``, the greatest event time up to the last but one before it."""
+        new = rows.groupBy(*STEP).agg(F.max("latest_s").alias("latest_s")).withColumns({"place": F.lit(2), "steps": F.lit(1).cast("long")})
         earlier = self.tables.read_last("progress")
         known = new.unionByName(earlier, allowMissingColumns=True)
         # One row per step: few enough for one task.
@@ -57,6 +57,7 @@ class Stepwise:
         order = together.orderBy("place", F.col("step_time").asc_nulls_last(), "step_name")
         back = together.orderBy(F.desc("place"), F.col("step_time").desc_nulls_first(), F.desc("step_name"))
         return known.withColumn("late_s", F.max("latest_s").over(order.rowsBetween(Window.unboundedPreceding, -2))).withColumn(
+            "seq", F.sum("steps").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
             "from_end", F.row_number().over(back))
 
     @staticmethod
@@ -69,7 +70,34 @@ class Stepwise:
     @staticmethod
     def _progress(steps: DataFrame) -> DataFrame:
         """What the next micro-batch must know of all steps so far."""
-        return steps.groupBy(F.when(F.col("from_end") > 1, 0).otherwise(1).alias("place")).agg(F.max("latest_s").alias("latest_s"))
+        return steps.groupBy(F.when(F.col("from_end") > 1, 0).otherwise(1).alias("place")).agg(
+            F.max("latest_s").alias("latest_s"), F.sum("steps").alias("steps"))
+
+
+class StepwiseEvents(Stepwise):
+    """Hands the events of each micro-batch, with their file's ``late_s``, to :meth:`_settled`."""
+
+    def counts_stream(self) -> DataFrame:
+        """All lines; ``epoch_s`` is null for those that are no events."""
+        reason, behavior, epoch_s = F.col("_event.reason"), F.col("_event.behavior"), F.col("_event.epoch_s")
+        if not self.quarantine:
+            behavior = guard_accepted(reason, behavior, F.concat_ws(":", "file_name", F.col("line_no").cast("string")))
+        return self._parsed(self.files_per_trigger).select(
+            F.col("file_mtime").alias("step_time"), F.col("file_name").alias("step_name"), "line_no", "_event.user_id", "_event.item_id",
+            behavior.alias("behavior"), F.when(reason.isNull() & is_event_time(epoch_s), epoch_s).alias("epoch_s"))
+
+    def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self.tables.committed(batch_id):
+            return
+        rows = stored(rows, "step_events", self.spark)
+        steps = stored(self._steps(rows.withColumnRenamed("epoch_s", "latest_s")), "steps")
+        seen, ended = self._reached(steps)
+        events = rows.where((F.col("step_name") != END_OF_INPUT_FILE) & F.col("epoch_s").isNotNull()).join(
+            F.broadcast(steps.where("place = 2").select(*STEP, "late_s")), STEP)
+        # Up to this time events of the files to come are late.
+        late = 2 * TIME_LIMIT_S if ended else -TIME_LIMIT_S if seen is None else seen - parse_duration(self.delay)
+        late_s = F.coalesce(F.col("late_s") - parse_duration(self.delay), F.lit(-TIME_LIMIT_S))
+        self.tables.write(batch_id, self._settled(events.withColumn("late_s", late_s), late) | {"progress": self._progress(steps)})
 
 
 class StepwiseCounting(Stepwise):
@@ -91,24 +119,34 @@ class StepwiseCounting(Stepwise):
         ranked = top_counts(counts, ["window_end"], self.n)
         return stored(ranked.select("item_id", "window_end", "cnt", "row_num"), "step_ranking")
 
+    def _panes(self, rows: DataFrame) -> DataFrame:
+        """Counts per step, item and slide-long pane, with each one's latest event."""
+        return stored(rows.groupBy(*STEP, "item_id", floor_div(F.col("epoch_s"), self.spec.slide_s).alias("_pane")).agg(
+            F.count(F.lit(1)).alias("cnt"), F.max("epoch_s").alias("latest_s")), "step_panes", self.spark)
+
+    def _in_time(self, panes: DataFrame, steps: DataFrame) -> DataFrame:
+        """``seq, item_id, cnt`` and the windows, ``_from`` to below ``_to``, that each count isn't late for."""
+        first_open = floor_div(F.col("late_s") - parse_duration(self.delay), self.spec.slide_s) + 1
+        views = panes.where("item_id IS NOT NULL AND _pane IS NOT NULL").drop("latest_s").join(
+            F.broadcast(steps.where("place = 2").select(*STEP, "seq", "late_s")), STEP)
+        return views.select("seq", "item_id", "cnt", F.greatest(F.col("_pane") + 1, first_open).alias("_from"),
+                            (F.col("_pane") + 1 + self.spec.panes).alias("_to")).where("_from < _to")
+
+    def _open_before(self) -> DataFrame:
+        """Counts of the windows that earlier micro-batches left open."""
+        end = floor_div(F.unix_seconds("window_end"), self.spec.slide_s)
+        return self.tables.read_last("open").select("item_id", "cnt", end.alias("_from"), (end + 1).alias("_to"))
+
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.tables.committed(batch_id):
             return
-        slide, windows = self.spec.slide_s, self.spec.panes
-        panes = stored(rows.groupBy(*STEP, "item_id", floor_div(F.col("epoch_s"), slide).alias("_pane")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.max("epoch_s").alias("latest_s")), "step_panes", self.spark)
+        panes = self._panes(rows)
         steps = stored(self._steps(panes), "steps")
         seen, ended = self._reached(steps)
-        delay = parse_duration(self.delay)
-        first_open = floor_div(F.col("late_s") - delay, slide) + 1
-        views = panes.where("item_id IS NOT NULL AND _pane IS NOT NULL").drop("latest_s").join(
-            F.broadcast(steps.where("place = 2").select(*STEP, "late_s")), STEP)
-        new = views.select("item_id", "cnt", F.greatest(F.col("_pane") + 1, first_open).alias("_from"),
-                           (F.col("_pane") + 1 + windows).alias("_to")).where("_from < _to")
-        end = floor_div(F.unix_seconds("window_end"), slide)
-        before = self.tables.read_last("open").select("item_id", "cnt", end.alias("_from"), (end + 1).alias("_to"))
-        counts = stored(spans_to_windows(new.unionByName(before).repartition("item_id"), ["item_id"], ["cnt"], self.spec), "step_counts")
-        closed = F.lit(ended) if ended or seen is None else F.col("window_end") <= epoch_to_time(F.lit(seen - delay).cast("long"))
+        spans = self._in_time(panes, steps).drop("seq").unionByName(self._open_before())
+        counts = stored(spans_to_windows(spans.repartition("item_id"), ["item_id"], ["cnt"], self.spec), "step_counts")
+        closed = F.lit(ended) if ended or seen is None else F.col("window_end") <= epoch_to_time(
+            F.lit(seen - parse_duration(self.delay)).cast("long"))
         derived = self._derived(counts.where(closed))
         self.tables.write(batch_id, derived | {"open": counts.where(~closed), "progress": self._progress(steps)})
         if self.console:
