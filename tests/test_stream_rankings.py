@@ -13,7 +13,7 @@ from trendwise.sources.tables import TOPIC_SCHEMA
 from trendwise.streaming.hot_items import TopicWindowRankingStream, WindowRankingStream
 from trendwise.streaming.ingest import TextLogIngestStream
 from trendwise.streaming.provisional import ProvisionalRankingStream
-from trendwise.streaming.sql_ranking import SqlRankingStream
+from trendwise.streaming.sql_ranking import SqlRankingStream, SqlStepRankingStream
 
 # Made-up files: item 3 overtakes the others late, item 1 falls out of the top two.
 OVERTAKING = [[f"{user},{item},1,pv,{T0 + 10 * seq + user}" for user, item in enumerate(items)] for seq, items in enumerate(
@@ -94,6 +94,18 @@ def test_files_taken_together_give_each_its_own_messages(spark, scratch):
     assert messages[0] == messages[1] and {row.seq for row in messages[0]} >= {1, 2, 3, 4, 5}
 
 
+@pytest.mark.parametrize("files", [MIXED_FILES, OVERTAKING])
+def test_sql_statement_ranks_files_taken_together(spark, scratch, files, capsys):
+    job = SqlStepRankingStream(spark, f"{scratch}/landing", f"{scratch}/sql", n=2, console=True)
+    for start in (0, 3):        # stopped and resumed once
+        land_files(f"{scratch}/landing", files[start:] if start else files[:3], start=start)
+        job.run_available()
+    assert job.tables._commit_log().count() == 2
+    job.close_input()
+    expected = ranking_of(spark, f"{scratch}/landing", f"{scratch}/job", n=2)
+    assert sorted(job.ranking().collect()) == expected and capsys.readouterr().out.count("result> True") == len(expected)
+
+
 def land_records(spark, path, chunks):
     """Made-up topic records, one landed file per chunk."""
     for chunk, values in chunks:
