@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import land_files
 from tests.test_streaming import MIXED_FILES, _all_lines
+from trendwise.sources.tables import no_rows
 from trendwise.streaming import lateness
+from trendwise.streaming.hot_items import LIST_SCHEMA
 from trendwise.streaming.steps import FileStepRankingStream
 
 
@@ -86,3 +88,21 @@ def test_closed_windows_are_ranked_once_for_all_outputs(spark, scratch, capsys):
         assert "row_number" not in capsys.readouterr().out
     assert [(row.item_id, row.row_num) for row in derived["ranking"].orderBy("row_num").collect()] == [(2, 1), (5, 2)]
     assert [(item.item_id, item.cnt) for item in derived["lists"].first().top] == [(2, 3), (5, 3)]
+
+
+def test_closing_the_input_takes_the_last_files_along(spark, scratch):
+    job = FileStepRankingStream(spark, f"{scratch}/landing", f"{scratch}/job", ("counts", "ranking"), files_per_trigger=None)
+    land_files(f"{scratch}/landing", MIXED_FILES[:3])
+    job.run_available()
+    land_files(f"{scratch}/landing", MIXED_FILES[3:], start=3)
+    job.close_input()
+    assert job.tables._commit_log().count() == 2
+    expected = lateness.stream_counts(_all_lines(spark))
+    assert job.table("counts").exceptAll(expected).isEmpty() and expected.exceptAll(job.table("counts")).isEmpty()
+
+
+def test_empty_tables_need_no_python_workers(spark, capsys):
+    empty = no_rows(spark, LIST_SCHEMA)
+    assert empty.isEmpty() and empty.schema.simpleString() == "struct<window_end:timestamp,top:array<struct<item_id:bigint,cnt:bigint>>>"
+    empty.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out

@@ -157,11 +157,13 @@ class StepwiseCounting(Stepwise):
 class FileStepRankingStream(StepwiseCounting, WindowRankingStream):
     """The rankings of log files in order of ``file_mtime``, then ``file_name``.
 
-    A file must land whole, and after all files before it in that order.
+    A file must land whole, and after all files before it in that order. Without
+    ``files_per_trigger`` a micro-batch takes all that wait, and :meth:`close_input`
+    can take the last files along with the end of the input.
     """
 
     publish: str = "per_batch"
-    files_per_trigger: int = 1000
+    files_per_trigger: int | None = 1000
 
     def counts_stream(self) -> DataFrame:
         return self._counted(self._parsed(self.files_per_trigger), F.col("file_mtime"), F.col("file_name"),
